@@ -1,0 +1,25 @@
+"""Submit independent Spark actions side by side, as MLlib's own tuners do."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MAX_CONCURRENT_ACTIONS = 6
+
+Result = TypeVar("Result")
+
+
+def run_together(
+    spark: SparkSession,
+    actions: Iterable[Callable[[], Result]],
+    at_once: int = MAX_CONCURRENT_ACTIONS,
+) -> list[Result]:
+    """Run the actions under the caller's job group and return their results in order."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
