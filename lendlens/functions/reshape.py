@@ -41,7 +41,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) ->
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a summary that ought to be small, and fail rather than run out of memory if not."""
-    fetched = rows.repartition(1).take(limit + 1)
+    fetched = rows.limit(limit + 1).collect()
     if len(fetched) > limit:
         raise ValueError(f"expected at most {limit} {what}")
     return fetched

@@ -134,15 +134,15 @@ def precision_recall_points(
     """Precision and recall at every distinct score, after the end point of precision 1."""
     amounts = {"tp": F.col("pos"), "fp": F.col("neg"), "point_no": F.lit(1)}
     points = running_totals(_steps(rows, by, score), by, [_falling()], **amounts)
-    precision = F.try_divide("tp", F.col("tp") + F.col("fp"))
+    tp, is_origin = F.col("tp"), F.col("point_no") == 0
     return _from_origin(points, by).select(
         *by,
         "point_no",
         "threshold",
         "tp",
         "fp",
-        F.coalesce(precision, F.lit(1.0)).alias("precision_score"),
-        F.try_divide("tp", "tp_total").alias("recall_score"),
+        F.when(is_origin, 1.0).otherwise(tp / (tp + F.col("fp"))).alias("precision_score"),
+        F.when(is_origin, 0.0).otherwise(F.try_divide(tp, "tp_total")).alias("recall_score"),
     )
 
 

@@ -117,12 +117,13 @@ class TrainingSet:
         for setting, effect in learner.caveats().items():
             warnings.warn(f"{setting} is {effect}", UnsupportedSettingWarning, stacklevel=2)
         inputs = self.inputs[:n_inputs]
-        estimator = learner.estimator(self.sizes).setParams(
-            labelCol=LABEL,
-            featuresCol=_VECTOR,
-            probabilityCol=_CLASS_SHARES,
-            predictionCol="",
-            rawPredictionCol="",
+        estimator = (
+            learner.estimator(self.sizes)
+            .setLabelCol(LABEL)
+            .setFeaturesCol(_VECTOR)
+            .setProbabilityCol(_CLASS_SHARES)
+            .setRawPredictionCol("")
+            .setPredictionCol("")
         )
         if learner.balanced:
             estimator.setWeightCol(_WEIGHT)

@@ -51,7 +51,7 @@ def value_slicer(
     return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE)
 
 
-def _slice_by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def slice_by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Slice any sort order by range partitioning.
 
     The source partition breaks ties, which spreads even identical rows. The bounds are sampled,
@@ -137,7 +137,7 @@ def number_rows(
     large = checkpoint(rows.groupBy(group).count().where(F.col("count") > limit).select(group))
     if large.isEmpty():
         return by_window(rows)
-    sliced = _slice_by_range(rows.join(F.broadcast(large), group, "left_semi"), [group, *order])
+    sliced = slice_by_range(rows.join(F.broadcast(large), group, "left_semi"), [group, *order])
     by_slices = running_totals(sliced, [group], order, **{name: F.lit(1)})
     ordinary = by_window(rows.join(F.broadcast(large), group, "left_anti"))
     return by_slices.select(*rows.columns, name).unionByName(ordinary)

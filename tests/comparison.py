@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -51,3 +53,11 @@ def rows_of(result: DataFrame) -> list[tuple]:
     """A small result as plain tuples, sorted with nulls first."""
     rows = map(tuple, result.collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def assert_stratified(rows: pd.DataFrame, shares: Mapping[str, float]) -> None:
+    """Each split holds its share of every class, to within one row."""
+    assert set(rows.split_name) <= set(shares)
+    for _, of_class in rows.groupby("target"):
+        for name, share in shares.items():
+            assert abs((of_class.split_name == name).sum() - share * len(of_class)) <= 1
