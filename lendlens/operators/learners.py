@@ -95,6 +95,8 @@ class RandomForest(DecisionTree):
             numTrees=self.n_trees,
             featureSubsetStrategy=_subset_strategy(self.feature_share),
             subsamplingRate=self.row_share,
+            # Otherwise every level walks each row down all of the trees again.
+            cacheNodeIds=True,
             **self._tree_params(sizes),
         )
 
