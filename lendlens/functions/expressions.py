@@ -15,6 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_array(elements: Iterable[str]) -> str:
+    """An array as SQL text. Wide expressions are far quicker to parse than to build by calls."""
+    return f"array({', '.join(elements)})"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

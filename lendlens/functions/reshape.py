@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Container, Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lendlens.functions.expressions import quoted
+from lendlens.functions.expressions import quoted, sql_array
 from lendlens.sources.schemas import column_role
 
 SERIES = "series"
@@ -68,8 +68,8 @@ def melt(table: DataFrame, key: str) -> DataFrame:
     cells = explode_together(
         column_name=text_array(list(columns)),
         data_type=text_array(list(columns.values())),
-        num_value=F.expr(f"array({', '.join(numbers)})"),
-        text_value=F.expr(f"array({', '.join(texts)})"),
+        num_value=F.expr(sql_array(numbers)),
+        text_value=F.expr(sql_array(texts)),
     )
     return table.select(key, cells)
 
@@ -96,37 +96,23 @@ class ColumnSet:
             for name, data_type in rows.dtypes
         ]
 
-    def _stack(
-        self, fields: Callable[[TableColumn], str], only: Container[int] | None = None
-    ) -> DataFrame:
+    def values(self, as_type: str = "double", only: Container[int] | None = None) -> DataFrame:
+        """A ``(series, value)`` row per cell, nulls included. Only the wanted columns are read."""
         stacks = []
         for table, rows in self.tables.items():
-            cells = [
-                f"struct({series} AS {SERIES}, {fields(column)})"
+            cells = {
+                str(series): f"CAST({quoted(column.name)} AS {as_type})"
                 for series, column in enumerate(self.columns)
                 if column.table == table and (only is None or series in only)
-            ]
+            }
             if cells:
-                stacks.append(rows.selectExpr(f"inline(array({', '.join(cells)}))"))
-        return union_all(stacks)
-
-    def values(self, as_type: str = "double", only: Container[int] | None = None) -> DataFrame:
-        """A ``(series, value)`` row per cell, nulls included. Only the wanted columns are read."""
-        if not self.columns:
+                exploded = rows.selectExpr(f"posexplode({sql_array(cells.values())})")
+                stacks.append(
+                    exploded.selectExpr(f"{sql_array(cells)}[pos] AS {SERIES}", f"col AS {VALUE}")
+                )
+        if not stacks:
             return small_table(self.spark, [], f"{SERIES} int, {VALUE} {as_type}")
-        return self._stack(lambda c: f"CAST({quoted(c.name)} AS {as_type}) AS {VALUE}", only)
-
-    def typed_values(self) -> DataFrame:
-        """A row per cell, with its value in ``whole``, ``real`` or ``text`` as its type demands."""
-
-        def slots(column: TableColumn) -> str:
-            own = {"bigint": "whole", "int": "real", "double": "real"}.get(column.data_type, "text")
-            return ", ".join(
-                f"CAST({quoted(column.name) if slot == own else 'NULL'} AS {data_type}) AS {slot}"
-                for slot, data_type in (("whole", "bigint"), ("real", "double"), ("text", "string"))
-            )
-
-        return self._stack(slots)
+        return union_all(stacks)
 
     def present_values(self, only: Container[int] | None = None) -> DataFrame:
         return self.values(only=only).where(F.col(VALUE).isNotNull())
@@ -143,7 +129,9 @@ class ColumnSet:
         """Add the table, name, type and role of each row's series."""
         return F.broadcast(self._catalog()).join(rows, SERIES)
 
-    def report(self, statistics: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
-        """Name one row of statistics per series. A series without one gets 0 in ``counts``."""
-        rows = self._catalog().join(F.broadcast(statistics), SERIES, "left").drop(SERIES)
+    def report(
+        self, statistics: DataFrame, counts: Sequence[str], on: Sequence[str] = (SERIES,)
+    ) -> DataFrame:
+        """Name one row of statistics per column. A column without one gets 0 in ``counts``."""
+        rows = self._catalog().join(F.broadcast(statistics), list(on), "left").drop(SERIES)
         return rows.fillna(0, list(counts))

@@ -13,10 +13,10 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.concurrency import run_together
 from lendlens.functions.expressions import quoted
 from lendlens.functions.reshape import SERIES, VALUE, ColumnSet
 from lendlens.operators.categories import Vocabulary
-from lendlens.operators.concurrency import run_together
 from lendlens.operators.pruning import ColumnChoice
 
 FEATURES = "features"

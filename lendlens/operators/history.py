@@ -7,7 +7,6 @@ applicant with a third of all rows to one row per task, and all joins are one to
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ from lendlens.functions.reshape import union_all
 from lendlens.operators import cleaning
 from lendlens.operators.balances import ACTIVE, CLOSED, LOOK_BACK_YEARS, within_look_back
 from lendlens.operators.scoping import KeyScope
-from lendlens.sources.schemas import APPLICANT
+from lendlens.sources.schemas import APPLICANT, BUREAU_LOAN
 from lendlens.sources.tables import CreditHistory
 
 # A refusal or cancellation counts as recent for this many days.
@@ -133,12 +132,15 @@ def attach(applications: DataFrame, *rollups: DataFrame, by: Sequence[str] = ())
 def history_for(history: CreditHistory, batch: DataFrame) -> CreditHistory:
     """Spare a small batch the cost of aggregating everybody else's history."""
     scope = KeyScope(batch, APPLICANT)
-    return replace(
-        history,
-        bureau=scope.prefilter(history.bureau),
-        previous=scope.prefilter(history.previous),
-        pos_cash=scope.prefilter(history.pos_cash),
-        installments=scope.prefilter(history.installments),
+    if not scope.is_small:
+        return history
+    loans = scope.restrict(history.bureau)
+    return CreditHistory(
+        bureau=loans,
+        bureau_balance=KeyScope(loans, BUREAU_LOAN).prefilter(history.bureau_balance),
+        previous=scope.restrict(history.previous),
+        pos_cash=scope.restrict(history.pos_cash),
+        installments=scope.restrict(history.installments),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.functions.expressions import sql_array
 from lendlens.operators.encoding import FEATURES
 from lendlens.operators.learners import Learner, UnsupportedSettingWarning
 from lendlens.operators.metrics import PROB
@@ -49,12 +50,12 @@ def all_inputs(names: Sequence[str]) -> list[ModelInput]:
 
 def pick_inputs(inputs: Sequence[ModelInput]) -> Column:
     """The given entries of the ``features`` array, in the given order."""
-    return F.expr(f"array({', '.join(f'{FEATURES}[{entry.position}]' for entry in inputs)})")
+    return F.expr(sql_array(f"{FEATURES}[{entry.position}]" for entry in inputs))
 
 
 def _filled(inputs: Sequence[ModelInput]) -> Column:
     values = (f"coalesce({FEATURES}[{entry.position}], {MISSING!r}D)" for entry in inputs)
-    return F.expr(f"array({', '.join(values)})")
+    return F.expr(sql_array(values))
 
 
 @dataclass(frozen=True)

@@ -7,13 +7,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlens.functions.expressions import equal_width_bin, quoted
+from lendlens.functions.expressions import equal_width_bin, quoted, sql_array
 from lendlens.functions.reshape import (
     SERIES,
     VALUE,
     ColumnSet,
     explode_together,
     text_array,
+    union_all,
     union_named,
 )
 from lendlens.operators.categories import count_categories, rank_categories
@@ -46,14 +47,14 @@ def count_nulls(tables: Tables) -> DataFrame:
     """Type, role, row count and null count of every column."""
 
     def of(table: DataFrame) -> DataFrame:
-        counts = ", ".join(f"count(*) - count({quoted(name)})" for name in table.columns)
+        counts = sql_array(f"count(*) - count({quoted(name)})" for name in table.columns)
         per_column = explode_together(
             column_name=text_array(table.columns),
             data_type=text_array([data_type for _, data_type in table.dtypes]),
             column_role=text_array([column_role(*column) for column in table.dtypes]),
             n_null=F.col("nulls"),
         )
-        totals = table.selectExpr("count(*) AS n_rows", f"array({counts}) AS nulls")
+        totals = table.selectExpr("count(*) AS n_rows", f"{counts} AS nulls")
         return totals.select(per_column, "n_rows")
 
     return union_named({name: of(table) for name, table in tables.items()}, "table_name")
@@ -72,30 +73,38 @@ def describe_tables(tables: Tables) -> DataFrame:
     )
 
 
+def _audit_values(values: DataFrame, held_as: str) -> DataFrame:
+    n, value = F.col("count"), F.col(VALUE)
+    size = F.length(value) if held_as == "string" else F.abs(value.cast("double"))
+    measures = {
+        "n_rows": F.sum(n),
+        "n_null": F.sum(F.when(value.isNull(), n)),
+        "n_distinct": F.count(value),
+        "total": F.sum(size * n).cast("double"),
+    }
+    if held_as == "double":
+        measures |= {"min_value": F.min(value), "max_value": F.max(value)}
+    if held_as == "string":
+        top = F.min(F.when(value.isNotNull(), F.struct((-n).alias("rarity"), value)))
+        measures |= {"top_value": top[VALUE], "top_count": -top["rarity"]}
+    counts = values.groupBy(SERIES, VALUE).count()
+    return counts.groupBy(SERIES).agg(*(measure.alias(name) for name, measure in measures.items()))
+
+
 def audit_columns(tables: Tables) -> DataFrame:
     """Per column of any type: nulls, exact distinct values, range, top value and a ``total``.
 
     The total, of absolute values or text lengths, lets two copies of a table be compared.
     """
     columns = ColumnSet(tables)
-    n, whole, real, text = map(F.col, ("count", "whole", "real", "text"))
-    size = F.coalesce(F.abs(whole.cast("double")), F.abs(real), F.length(text))
-    top = F.min(F.when(text.isNotNull(), F.struct((-n).alias("rarity"), text)))
-    statistics = (
-        columns.typed_values()
-        .groupBy(SERIES, whole, real, text)
-        .count()
-        .groupBy(SERIES)
-        .agg(
-            F.sum(n).alias("n_rows"),
-            F.sum(F.when(size.isNull(), n)).alias("n_null"),
-            F.count(size).alias("n_distinct"),
-            F.min(real).alias("min_value"),
-            F.max(real).alias("max_value"),
-            top["text"].alias("top_value"),
-            (-top["rarity"]).alias("top_count"),
-            F.sum(size * n).alias("total"),
-        )
+    families: dict[str, set[int]] = {"bigint": set(), "double": set(), "string": set()}
+    for series, column in enumerate(columns.columns):
+        held_as = "double" if is_number(column.data_type) else "string"
+        # Doubles cannot tell all 64-bit ids apart.
+        families["bigint" if column.data_type == "bigint" else held_as].add(series)
+    statistics = union_all(
+        _audit_values(columns.values(held_as, members), held_as)
+        for held_as, members in families.items()
     )
     return columns.report(statistics, counts=("n_rows", "n_null", "n_distinct", "total"))
 

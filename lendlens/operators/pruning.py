@@ -8,9 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from lendlens.concurrency import run_together
 from lendlens.functions.expressions import quoted
 from lendlens.operators.categories import FREQUENT_SHARE, Vocabulary, fit_vocabulary
-from lendlens.operators.concurrency import run_together
 from lendlens.operators.correlation import CorrelationMatrix, correlate
 from lendlens.sources.schemas import columns_in_role, require_columns
 

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlens.functions.reshape import SERIES, VALUE, ColumnSet
+from lendlens.functions.expressions import quoted, sql_array
+from lendlens.functions.reshape import (
+    SERIES,
+    VALUE,
+    ColumnSet,
+    explode_together,
+    text_array,
+    union_named,
+)
 from lendlens.operators.outliers import fences_around
 from lendlens.operators.profiling import COLUMN_ID, Tables
 from lendlens.operators.quantiles import QUARTILES
@@ -40,25 +48,34 @@ def estimate_quartiles(tables: Tables, rank_error: float = RANK_ERROR) -> DataFr
     return report.select(*COLUMN_ID, *statistics.drop(SERIES).columns)
 
 
+def _column_sketches(table: DataFrame) -> DataFrame:
+    # Hashing first gives all types one kind of sketch, and keeps it from skipping empty text.
+    names = [quoted(name) for name in table.columns]
+    hashes = (f"IF({name} IS NULL, NULL, xxhash64({name}))" for name in names)
+    per_group = table.withColumn("_merge", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_merge")
+    sketched = per_group.agg(
+        F.expr(sql_array(f"count({name})" for name in names)).alias("counts"),
+        F.expr(sql_array(f"hll_sketch_agg({h}, {HLL_REGISTER_BITS})" for h in hashes)).alias("hll"),
+    )
+    return sketched.select(
+        explode_together(
+            column_name=text_array(table.columns), n_values=F.col("counts"), sketch=F.col("hll")
+        )
+    )
+
+
 def estimate_distinct(tables: Tables) -> DataFrame:
     """Each column's exact number of values, and an estimate of how many are distinct."""
-    columns = ColumnSet(tables)
-    # Hashing first gives all types one sketch, and keeps it from skipping empty text.
-    sketch = F.hll_sketch_agg(F.xxhash64("whole", "real", "text"), HLL_REGISTER_BITS)
     statistics = (
-        columns.typed_values()
-        .dropna(how="all", subset=["whole", "real", "text"])
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy(SERIES, "merge_group")
-        .agg(F.count("*").alias("n_values"), sketch.alias("sketch"))
-        .groupBy(SERIES)
+        union_named({name: _column_sketches(table) for name, table in tables.items()}, "table_name")
+        .groupBy(*COLUMN_ID)
         .agg(
             F.sum("n_values").alias("n_values"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("est_distinct"),
         )
     )
     counts = ("n_values", "est_distinct")
-    return columns.report(statistics, counts).select(*COLUMN_ID, *counts)
+    return ColumnSet(tables).report(statistics, counts, on=COLUMN_ID).select(*COLUMN_ID, *counts)
 
 
 def heavy_keys(table: DataFrame, key: str, share: float = HEAVY_SHARE) -> DataFrame:

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlens.operators.concurrency import run_together
+from lendlens.concurrency import run_together
 from lendlens.operators.learners import Learner
 from lendlens.operators.metrics import PROB, exact_auc
 from lendlens.operators.models import ModelInput, RiskModel, TrainingSet

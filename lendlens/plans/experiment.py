@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlens.concurrency import run_together
 from lendlens.functions.reshape import small_table, text_array
-from lendlens.operators.concurrency import run_together
 from lendlens.operators.encoding import FEATURES, Encoding, count_missing
 from lendlens.operators.history import with_credit_ratio
 from lendlens.operators.learners import BoostedTrees, DecisionTree, Learner, RandomForest

@@ -111,7 +111,8 @@ def null_family_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw table's natural key really is unique."""
-    counts = {s.name: keys.count_keys(read_table(spark, data_dir, s), s.key) for s in RAW_TABLES}
+    tables = read_tables(spark, data_dir, RAW_TABLES)
+    counts = {s.name: keys.count_keys(tables[s.name], s.key) for s in RAW_TABLES}
     return union_named(counts, "table_name")
 
 

@@ -21,6 +21,9 @@ from lendlens.sources.filesystem import FileSystem
 _REVISION = "revision"
 _MANIFEST = "_manifest.json"
 
+# Reading a keyed table never has to overlay more updates than this.
+UPDATES_PER_COMPACTION = 100
+
 
 class NothingStoredError(LookupError):
     """A store was read before anything complete was written to it."""
@@ -50,21 +53,33 @@ class Revisions:
         self.spark = spark
         self.root = root
         self._files = FileSystem(spark, root)
+        self._last_used = 0
+
+    def _path(self, number: int) -> str:
+        return f"{self.root}/{_REVISION}={number}"
 
     def _numbers(self) -> list[int]:
         matches = (re.fullmatch(rf"{_REVISION}=(\d+)", n) for n in self._files.names(self.root))
         return [int(match[1]) for match in matches if match]
 
-    def commit(self, manifest: dict[str, Any], write: Callable[[str], None] | None = None) -> None:
-        """Let ``write`` fill a new folder, then make it visible by adding the manifest."""
-        path = f"{self.root}/{_REVISION}={max(self._numbers(), default=0) + 1}"
+    def _unused_number(self) -> int:
+        """Only the first write lists the folder, so a long-running stream does not slow down."""
+        self._last_used = (self._last_used or max(self._numbers(), default=0)) + 1
+        while self._files.exists(self._path(self._last_used)):
+            self._last_used += 1
+        return self._last_used
+
+    def commit(self, manifest: dict[str, Any], write: Callable[[str], None] | None = None) -> int:
+        """Let ``write`` fill a new folder, then make it visible. Returns the revision's number."""
+        number = self._unused_number()
         if write:
-            write(path)
-        self._files.create_text(f"{path}/{_MANIFEST}", json.dumps(manifest, indent=1))
+            write(self._path(number))
+        self._files.create_text(f"{self._path(number)}/{_MANIFEST}", json.dumps(manifest, indent=1))
+        return number
 
     def newest_first(self) -> Iterator[Revision]:
         for number in sorted(self._numbers(), reverse=True):
-            path = f"{self.root}/{_REVISION}={number}"
+            path = self._path(number)
             if self._files.exists(f"{path}/{_MANIFEST}"):
                 yield Revision(path, json.loads(self._files.read_text(f"{path}/{_MANIFEST}")))
 
@@ -81,9 +96,9 @@ class Revisions:
 class StoredTable(Revisions):
     """A table that each write replaces as a whole, together with the notes that describe it."""
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> int:
         manifest = {**notes, "schema": rows.schema.jsonValue()}
-        self.commit(manifest, rows.write.partitionBy(*partition_by).parquet)
+        return self.commit(manifest, rows.write.partitionBy(*partition_by).parquet)
 
     def read(self) -> DataFrame:
         revision = self.newest()
@@ -93,8 +108,11 @@ class StoredTable(Revisions):
 class KeyedTable:
     """A table with one row per key, where an update writes only the rows that change."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str):
+    def __init__(
+        self, spark: SparkSession, root: str, key: str, compact_every: int = UPDATES_PER_COMPACTION
+    ):
         self.key = key
+        self.compact_every = compact_every
         self._table = StoredTable(spark, root)
 
     def exists(self) -> bool:
@@ -105,29 +123,32 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Update or insert ``rows``, which hold each key at most once."""
-        self._table.write(rows, whole=not self.exists())
+        if self._table.write(rows, whole=False) % self.compact_every == 0:
+            self.compact()
 
     def compact(self) -> None:
         """Fold the updates into a new whole copy, so that reading is a plain scan again."""
         self.replace(self.read())
 
     def read(self) -> DataFrame:
-        """The last whole copy, overlaid with each key's newest update since."""
-        spark, schema = self._table.spark, self._table.newest().schema
-        paths = []
+        """The last whole copy, if there is one, overlaid with each key's newest update since."""
+        schema = self._table.newest().schema
+        reader = self._table.spark.read.schema(schema).option("basePath", self._table.root)
+        whole, update_paths = None, []
         for revision in self._table.newest_first():
-            paths.append(revision.path)
             if revision.manifest["whole"]:
+                whole = reader.parquet(revision.path)
                 break
-        whole = spark.read.schema(schema).parquet(paths.pop())
-        if not paths:
-            return whole
-        updates = spark.read.schema(schema).option("basePath", self._table.root).parquet(*paths)
-        untouched = whole.join(updates.select(self.key), self.key, "left_anti")
-        if len(paths) > 1:
+            update_paths.append(revision.path)
+        if not update_paths:
+            return whole.select(schema.names)
+        current = updates = reader.parquet(*update_paths)
+        if len(update_paths) > 1:
             age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_REVISION)))
-            updates = updates.withColumn("_age", age).where("_age = 1")
-        return untouched.select(schema.names).unionByName(updates.select(schema.names))
+            current = updates.withColumn("_age", age).where("_age = 1").drop("_age")
+        if whole is not None:
+            current = current.unionByName(whole.join(updates, self.key, "left_anti"))
+        return current.select(schema.names)
 
 
 class RunStore:

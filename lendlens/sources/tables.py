@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlens.concurrency import run_together
 from lendlens.sources import csv_files
 from lendlens.sources.conform import conform
 from lendlens.sources.filesystem import FileSystem
@@ -26,7 +28,10 @@ class CreditHistory:
 
 def _locate(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
     """The entry of ``data_dir`` that holds the table, in any letter case, and its format."""
-    entries = {name.lower(): name for name in FileSystem(spark, data_dir).names(data_dir)}
+    files = FileSystem(spark, data_dir)
+    if files.exists(f"{data_dir}/{table}.parquet"):
+        return f"{table}.parquet", "parquet"
+    entries = {name.lower(): name for name in files.names(data_dir)}
     for file_format in ("parquet", "csv"):
         if entry := entries.get(f"{table}.{file_format}"):
             return entry, file_format
@@ -43,16 +48,19 @@ def read_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataF
 
 
 def read_tables(
-    spark: SparkSession, data_dir: str, schemas: Iterable[TableSchema]
+    spark: SparkSession, data_dir: str, schemas: Sequence[TableSchema]
 ) -> dict[str, DataFrame]:
-    return {schema.name: read_table(spark, data_dir, schema) for schema in schemas}
+    """Several tables by name. Their files are listed and their schemas checked side by side."""
+    tables = run_together(spark, [partial(read_table, spark, data_dir, s) for s in schemas])
+    return {schema.name: table for schema, table in zip(schemas, tables)}
 
 
 def read_columns(
-    spark: SparkSession, data_dir: str, wanted: Iterable[tuple[TableSchema, Sequence[str]]]
+    spark: SparkSession, data_dir: str, wanted: Sequence[tuple[TableSchema, Sequence[str]]]
 ) -> dict[str, DataFrame]:
     """Some columns of each of several tables, by table name."""
-    return {s.name: read_table(spark, data_dir, s).selectExpr(*columns) for s, columns in wanted}
+    tables = read_tables(spark, data_dir, [schema for schema, _ in wanted])
+    return {schema.name: tables[schema.name].selectExpr(*columns) for schema, columns in wanted}
 
 
 def read_history(spark: SparkSession, data_dir: str) -> CreditHistory:

@@ -1,3 +1,6 @@
+import json
+from pathlib import Path
+
 import pytest
 
 from lendlens.operators import learners
@@ -30,6 +33,11 @@ def test_settings_survive_their_file_form():
     assert TrainingSettings.from_dict({}) == TrainingSettings()
 
 
+def test_the_shipped_settings_file_spells_out_the_defaults():
+    shipped = Path(__file__).parents[1] / "config" / "training.json"
+    assert TrainingSettings.from_dict(json.loads(shipped.read_text())) == TrainingSettings()
+
+
 def test_shares_become_the_counts_and_strategies_of_mllib(spark):
     forest = RandomForest(min_leaf_share=0.01, feature_share=1).estimator({0: 2000, 1: 450})
     assert (forest.getMinInstancesPerNode(), forest.getFeatureSubsetStrategy()) == (25, "1.0")

@@ -30,7 +30,7 @@ def test_a_stopped_write_leaves_the_last_table_readable(spark, table, tmp_path):
 
 def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, table, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), "id")
-    keyed.upsert(table([(1, "old"), (2, "old")], DDL))
+    keyed.replace(table([(1, "old"), (2, "old")], DDL))
     keyed.upsert(table([(2, None), (3, "new")], DDL))
     assert rows_of(keyed.read()) == [(1, "old"), (2, None), (3, "new")]
     for update in range(9):
@@ -43,6 +43,14 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, table, tmp_path):
     assert len({Path(name).parent for name in keyed.read().inputFiles()}) == 1
 
 
+def test_a_keyed_table_folds_its_updates_in_by_itself(spark, table, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), "id", compact_every=3)
+    for update in range(7):
+        keyed.upsert(table([(update % 4, f"update {update}")], DDL))
+        assert len({Path(name).parent for name in keyed.read().inputFiles()}) <= 3
+    assert rows_of(keyed.read()) == [(key, f"update {n}") for key, n in enumerate((4, 5, 6, 3))]
+
+
 def test_a_repeated_run_replaces_only_itself_even_with_no_rows(spark, table, tmp_path):
     runs = RunStore(spark, str(tmp_path))
     runs.write("002", table([(1, "a"), (2, "a")], DDL))
