@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -21,5 +22,4 @@ def run_together(
 ) -> list[Result]:
     """Run the actions under the caller's job group and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        return list(pool.map(operator.call, map(inheritable_thread_target(spark), actions)))

@@ -53,6 +53,11 @@ def equal_width_bin(value: Column, low: Column, high: Column, n_bins: int) -> Co
     return F.when(high > low, F.least(position, F.lit(n_bins - 1))).otherwise(0).cast("int")
 
 
+def correlation_from(products: Column, spread_x: Column, spread_y: Column) -> Column:
+    """A correlation from its parts: within [-1, 1] despite rounding, and null rather than NaN."""
+    return clamp(F.nanvl(F.try_divide(products, spread_x * spread_y), F.lit(None)), -1.0, 1.0)
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Aggregate: the correlation where both are present, or null if either is constant there.
 
@@ -60,5 +65,5 @@ def pearson(x: Column, y: Column) -> Column:
     """
     both = x.isNotNull() & y.isNotNull()
     varies = [F.min(F.when(both, side)) < F.max(F.when(both, side)) for side in (x, y)]
-    spread = F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x))
-    return F.when(all_of(varies), clamp(F.try_divide(F.regr_sxy(y, x), spread), -1.0, 1.0))
+    spreads = F.sqrt(F.regr_sxx(y, x)), F.sqrt(F.regr_syy(y, x))
+    return F.when(all_of(varies), correlation_from(F.regr_sxy(y, x), *spreads))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.comoments import PARTIAL_SCHEMA, partial_comoments
-from lendlens.functions.expressions import clamp, quoted
+from lendlens.functions.expressions import correlation_from, quoted
 
 
 class Correlation(NamedTuple):
@@ -38,7 +38,7 @@ def _merge_partials(partials: DataFrame) -> DataFrame:
         return F.when(varies, F.sqrt(F.sum(squares + n * F.col(f"gap_{side}") ** 2)))
 
     products = F.sum(F.col("products") + n * F.col("gap_a") * F.col("gap_b"))
-    pearson_r = clamp(F.try_divide(products, spread("a") * spread("b")), -1.0, 1.0)
+    pearson_r = correlation_from(products, spread("a"), spread("b"))
     return (
         partials.withColumns({"gap_a": gap("a"), "gap_b": gap("b")})
         .groupBy("a", "b")

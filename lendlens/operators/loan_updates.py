@@ -59,7 +59,8 @@ def refresh_bureau_features(
     """
     touched = checkpoint(touched_applicants(loans, reports))
     scope = KeyScope(touched, APPLICANT)
-    current = checkpoint(newest_reports(scope.restrict(loans).unionByName(reports)))
+    held = scope.restrict(loans, row_id=BUREAU_LOAN)
+    current = checkpoint(newest_reports(held.unionByName(reports)))
     rollup = bureau_rollup(current, KeyScope(current, BUREAU_LOAN).prefilter(bureau_balance))
     features.upsert(attach(scope.restrict(features.read().select(APPLICANT)), rollup))
     return touched

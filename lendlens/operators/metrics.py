@@ -1,20 +1,23 @@
 """Measure risk scores against 0/1 labels: curves, areas, thresholds and confusion counts.
 
 Every function takes scored rows and reports once per group of ``by``, so many models, splits or
-segments cost one job. Rows without a score are ignored. Rows are counted per distinct score
-before anything is ordered, and the ordering itself is spread over slices of the score range.
+segments cost one job. Rows without a score are ignored. One scan counts the rows per distinct
+score, and only those counts are ordered, spread over slices of the score range.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.expressions import holds, ratio_or_zero
-from lendlens.operators.ordering import SLICE, running_totals, sum_before, value_slicer, with_next
+from lendlens.operators import ordering
+from lendlens.operators.ordering import SLICE, running_totals, sum_before
 from lendlens.sources.schemas import LABEL
+from lendlens.sources.scratch import checkpoint
 
 PROB = "prob"
 
@@ -47,18 +50,19 @@ def _class_counts() -> list[Column]:
 
 def _steps(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     """Positives and negatives per distinct score, in slices numbered from the top score down."""
-    scored = _scored(rows, by, score)
-    counts = scored.groupBy(*by, "threshold").agg(*_class_counts())
-    return value_slicer(scored, "threshold").transform(counts).withColumn(SLICE, -F.col(SLICE))
+    counts = checkpoint(_scored(rows, by, score).groupBy(*by, "threshold").agg(*_class_counts()))
+    cuts = ordering.quantile_cuts(counts, "threshold")
+    binned = ordering.with_interval(counts, "threshold", cuts, "bin")
+    return ordering.in_slices(binned, by, -F.col("bin"))
 
 
 def _falling() -> Column:
     return -F.col("threshold")
 
 
-def _flagged_counts(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+def _flagged_counts(steps: DataFrame) -> DataFrame:
     """Add ``tp`` and ``fp`` at or above each threshold, with ``tp_total`` and ``fp_total``."""
-    return running_totals(steps, by, [_falling()], tp=F.col("pos"), fp=F.col("neg"))
+    return running_totals(steps, [_falling()], tp=F.col("pos"), fp=F.col("neg"))
 
 
 def _merge_steps(steps: DataFrame, by: Sequence[str], order: Column) -> DataFrame:
@@ -97,9 +101,11 @@ def binned_auc(rows: DataFrame, score: str = PROB, n_bins: int = AUC_BINS) -> Da
     between two cuts are wrongly taken for ties, so the error stays below ``1 / n_bins``.
     """
     scored = _scored(rows, (), score)
-    slicer = value_slicer(scored.where(F.col(LABEL) == 1), "threshold", n_bins, isolate_cuts=True)
-    bins = slicer.transform(scored).groupBy(SLICE).agg(*_class_counts())
-    return _area(_merge_steps(_with_ties(bins), (), -F.col(SLICE)), ())
+    cuts = ordering.quantile_cuts(scored.where(F.col(LABEL) == 1), "threshold", n_bins)
+    cuts += [math.nextafter(cut, math.inf) for cut in cuts]
+    binned = ordering.with_interval(scored, "threshold", cuts, "bin")
+    histogram = binned.groupBy("bin").agg(*_class_counts())
+    return _area(_merge_steps(_with_ties(histogram), (), -F.col("bin")), ())
 
 
 def _from_origin(points: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -113,10 +119,10 @@ def _from_origin(points: DataFrame, by: Sequence[str]) -> DataFrame:
 def roc_points(rows: DataFrame, by: Sequence[str] = (), score: str = PROB) -> DataFrame:
     """The ROC curve, without the inner points that lie between two equal steps."""
     step = F.struct("pos", "neg")
-    steps = with_next(_steps(rows, by, score), by, _falling(), step, "next_step")
+    steps = ordering.with_next(_steps(rows, by, score), _falling(), step, "next_step")
     is_first = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
-    corners = _flagged_counts(steps, by).where(is_first | ~holds(step == F.col("next_step")))
-    numbered = running_totals(corners, by, [_falling()], point_no=F.lit(1))
+    corners = _flagged_counts(steps).where(is_first | ~holds(step == F.col("next_step")))
+    numbered = running_totals(checkpoint(corners), [_falling()], point_no=F.lit(1))
     return _from_origin(numbered, by).select(
         *by,
         "point_no",
@@ -133,7 +139,7 @@ def precision_recall_points(
 ) -> DataFrame:
     """Precision and recall at every distinct score, after the end point of precision 1."""
     amounts = {"tp": F.col("pos"), "fp": F.col("neg"), "point_no": F.lit(1)}
-    points = running_totals(_steps(rows, by, score), by, [_falling()], **amounts)
+    points = running_totals(_steps(rows, by, score), [_falling()], **amounts)
     tp, is_origin = F.col("tp"), F.col("point_no") == 0
     return _from_origin(points, by).select(
         *by,
@@ -153,7 +159,7 @@ def best_threshold(
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     f_beta = ratio_or_zero((1 + beta**2) * tp, (1 + beta**2) * tp + beta**2 * fn + fp)
     candidates = (
-        _flagged_counts(_steps(rows, by, score), by)
+        _flagged_counts(_steps(rows, by, score))
         .withColumn("fn", F.col("tp_total") - tp)
         .withColumn("f_beta", f_beta)
     )

@@ -7,12 +7,13 @@ run inside each slice, and a table with one row per slice carries the totals acr
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lendlens.functions.expressions import quoted
 from lendlens.sources.scratch import checkpoint
 
 SLICE = "_slice"
@@ -33,52 +34,51 @@ def sum_before(amount: Column | str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
-def value_slicer(
-    rows: DataFrame, column: str, n_slices: int | None = None, isolate_cuts: bool = False
-) -> Bucketizer:
-    """A transformer that adds the slice of a double column, cut at its estimated quantiles.
+def in_slices(rows: DataFrame, group: Sequence[str], slice_no: Column) -> DataFrame:
+    """Mark each row's group and slice. Along a group's order, ``slice_no`` must never fall."""
+    # Packed into a struct, null group values join like any others.
+    packed = F.struct(*group or [F.lit(0)])
+    return rows.withColumns({_GROUP: packed, SLICE: slice_no.cast("int")})
 
-    The estimates only balance the work: totals are exact wherever the cuts fall. With
-    ``isolate_cuts``, the values equal to a cut form a slice of their own.
-    """
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = n_slices or min(4 * n_partitions, MAX_SLICES)
-    shares = [i / n_slices for i in range(1, n_slices)]
-    cuts = rows.approxQuantile(column, shares, 0.25 / n_slices)
-    if isolate_cuts:
-        cuts += [math.nextafter(cut, math.inf) for cut in cuts]
+
+def quantile_cuts(rows: DataFrame, column: str, n_parts: int | None = None) -> list[float]:
+    """Values that divide a column into about equal parts; by default, a few per shuffle task."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = n_parts or min(4 * n_tasks, MAX_SLICES)
+    return rows.approxQuantile(column, [i / n_parts for i in range(1, n_parts)], 0.25 / n_parts)
+
+
+def with_interval(rows: DataFrame, column: str, cuts: Iterable[float], name: str) -> DataFrame:
+    """Add the number of the interval between ``cuts`` that holds each value of a double column."""
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE)
+    return Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)
 
 
-def slice_by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def slice_by_range(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """Slice any sort order by range partitioning.
 
     The source partition breaks ties, which spreads even identical rows. The bounds are sampled,
     so the result is checkpointed for every reader to see the same slices.
     """
-    spread = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*order, SLICE)
-    return checkpoint(spread.withColumn(SLICE, F.spark_partition_id()))
-
-
-def _with_group(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Pack the group into one join key. Inside a struct, null equals null."""
-    return rows.withColumn(_GROUP, F.struct(*group or [F.lit(0)]))
+    placed = checkpoint(
+        rows.withColumn(SLICE, F.spark_partition_id())
+        .repartitionByRange(*group, *order, SLICE)
+        .withColumn(SLICE, F.spark_partition_id())
+    )
+    return in_slices(placed, group, F.col(SLICE))
 
 
 def running_totals(
-    sliced: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column
+    sliced: DataFrame, order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:
-    """Add ``<name>``, each amount's total up to this row, and ``<name>_total`` for its group.
-
-    Within a group, the slice column must never fall along ``order``.
-    """
-    rows = _with_group(sliced, group)
+    """Add ``<name>``, each amount's total up to this row, and ``<name>_total`` for its group."""
     inside = Window.partitionBy(SLICE, _GROUP).orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     across = Window.partitionBy(_GROUP)
     carried = (
-        rows.groupBy(SLICE, _GROUP)
+        sliced.groupBy(SLICE, _GROUP)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(
             SLICE,
@@ -88,28 +88,26 @@ def running_totals(
         )
     )
     return (
-        rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
         .join(carried, [SLICE, _GROUP])
         .withColumns({name: F.col(name) + F.col(f"_{name}_before") for name in amounts})
-        .drop(_GROUP, *(f"_{name}_before" for name in amounts))
+        .drop(*(f"_{name}_before" for name in amounts))
     )
 
 
-def with_next(
-    sliced: DataFrame, group: Sequence[str], order: Column, value: Column, name: str
-) -> DataFrame:
+def with_next(sliced: DataFrame, order: Column, value: Column, name: str) -> DataFrame:
     """Add the following row's non-null ``value`` by a unique ascending ``order``, like ``lead``."""
-    rows = _with_group(sliced, group)
     next_slices = (
-        rows.groupBy(SLICE, _GROUP)
+        sliced.groupBy(SLICE, _GROUP)
         .agg(F.min_by(value, order).alias("_head"))
         .withColumn("_head", F.lead("_head").over(Window.partitionBy(_GROUP).orderBy(SLICE)))
     )
+    inside = Window.partitionBy(SLICE, _GROUP).orderBy(order)
     return (
-        rows.withColumn(name, F.lead(value).over(Window.partitionBy(SLICE, _GROUP).orderBy(order)))
+        sliced.withColumn(name, F.lead(value).over(inside))
         .join(next_slices, [SLICE, _GROUP])
         .withColumn(name, F.coalesce(name, "_head"))
-        .drop(_GROUP, "_head")
+        .drop("_head")
     )
 
 
@@ -137,13 +135,13 @@ def number_rows(
     large = checkpoint(rows.groupBy(group).count().where(F.col("count") > limit).select(group))
     if large.isEmpty():
         return by_window(rows)
-    sliced = slice_by_range(rows.join(F.broadcast(large), group, "left_semi"), [group, *order])
-    by_slices = running_totals(sliced, [group], order, **{name: F.lit(1)})
+    sliced = slice_by_range(rows.join(F.broadcast(large), group, "left_semi"), [group], order)
+    by_slices = running_totals(sliced, order, **{name: F.lit(1)})
     ordinary = by_window(rows.join(F.broadcast(large), group, "left_anti"))
-    return by_slices.select(*rows.columns, name).unionByName(ordinary)
+    return by_slices.select(*map(quoted, rows.columns), name).unionByName(ordinary)
 
 
 def top_k(rows: DataFrame, k: int, order: Sequence[Column | str], name: str) -> DataFrame:
-    """The first ``k`` rows by ``order``, led by their rank. Each task passes on at most ``k``."""
+    """The first ``k`` rows by ``order``, led by their rank. The window sees only those rows."""
     best = rows.orderBy(*order).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")

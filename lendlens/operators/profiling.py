@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.expressions import equal_width_bin, quoted, sql_array
@@ -19,7 +19,7 @@ from lendlens.functions.reshape import (
 )
 from lendlens.operators.categories import count_categories, rank_categories
 from lendlens.operators.outliers import fences_around
-from lendlens.operators.quantiles import quartile_table
+from lendlens.operators.quantiles import magnitude_bins, quartile_table
 from lendlens.sources.schemas import column_role, is_number
 from lendlens.sources.scratch import checkpoint
 
@@ -135,22 +135,32 @@ def count_values(tables: Tables) -> DataFrame:
     )
 
 
-def describe_numeric(tables: Tables) -> DataFrame:
-    """Count, mean, spread and exact quartiles of numbers; text, keys and the label are errors."""
-    columns = _checked(tables, _is_measure, "numeric")
-    moments = (
-        columns.values()
+def _moments(bins: DataFrame) -> DataFrame:
+    """Combine the sizes, means and variances of a series' bins into its own."""
+    n, series = F.when(F.col("bin").isNotNull(), F.col("size")), Window.partitionBy(SERIES)
+    overall_mean = F.sum(n * F.col("mean")).over(series) / F.sum(n).over(series)
+    squares = n * (F.col("variance") + (F.col("mean") - F.col("overall_mean")) ** 2)
+    return (
+        bins.withColumn("overall_mean", overall_mean)
         .groupBy(SERIES)
         .agg(
-            F.count(VALUE).alias("n_values"),
-            F.count_if(F.col(VALUE).isNull()).alias("n_null"),
-            F.avg(VALUE).alias("mean_value"),
-            F.stddev_samp(VALUE).alias("std_value"),
-            F.min(VALUE).alias("min_value"),
-            F.max(VALUE).alias("max_value"),
+            F.sum(n).alias("n_values"),
+            F.sum(F.when(F.col("bin").isNull(), F.col("size"))).alias("n_null"),
+            F.first("overall_mean").alias("mean_value"),
+            F.sqrt(F.try_divide(F.sum(squares), F.sum(n) - 1)).alias("std_value"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
         )
     )
-    statistics = moments.join(F.broadcast(quartile_table(columns)), SERIES, "left")
+
+
+def describe_numeric(tables: Tables) -> DataFrame:
+    """Count, mean, spread and exact quartiles of numbers; text, keys and the label are errors."""
+    columns = _checked(tables, _is_measure, "numeric")
+    bins = checkpoint(
+        magnitude_bins(columns, F.avg(VALUE).alias("mean"), F.var_pop(VALUE).alias("variance"))
+    )
+    statistics = _moments(bins).join(F.broadcast(quartile_table(columns, bins)), SERIES, "left")
     counts = ("n_values", "n_null")
     return columns.report(statistics, counts).select(
         *COLUMN_ID, *counts, "mean_value", "std_value", "min_value", "q1", "q2", "q3", "max_value"

@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` gathers every distinct value of a column in one task. Here a first pass
 counts the values in bins of logarithmic width, which shows the bin that holds each wanted rank.
-Further passes subdivide only those bins until each holds a single value. Day offsets and counts
-mostly need one or two passes, and no double needs more than five.
+Further passes subdivide only those bins until each holds a single value. Day offsets, counts and
+amounts mostly need two passes in all, and no double needs more than five.
 """
 
 from __future__ import annotations
@@ -28,33 +28,19 @@ _SUBDIVISIONS = 2**16
 _LOG_OFFSET = 746
 
 
-def _magnitude_bin(value: Column) -> Column:
-    """A bin number that never falls as the value rises, for any range of values."""
-    magnitude = F.ceil((F.log(F.abs(value)) + _LOG_OFFSET) * _BINS_PER_LOG_UNIT)
-    return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
-
-
-def _count_bins(binned: DataFrame, *span: str) -> DataFrame:
-    """Size and extremes of each bin, and how many values of its span lie in earlier bins."""
-    bins = binned.groupBy(*span, "bin").agg(
-        F.count("*").alias("size"), F.min(VALUE).alias("low"), F.max(VALUE).alias("high")
-    )
-    return bins.withColumn("earlier", sum_before("size", Window.partitionBy(*span).orderBy("bin")))
-
+def _bin_extent() -> list[Column]:
+    return [F.count("*").alias("size"), F.min(VALUE).alias("low"), F.max(VALUE).alias("high")]
 
-def _wanted_bins(bins: DataFrame, shares: Sequence[float]) -> list[Row]:
-    """Fetch the bins that hold a neighbour of a quantile: at most two per series and share."""
-    first, last = F.col("first_rank"), F.col("first_rank") + F.col("size") - 1
-    positions = [(F.col("n_values") - 1) * share for share in shares]
-    wanted = any_of((F.ceil(p) >= first) & (F.floor(p) <= last) for p in positions)
-    return bins.where(wanted).select(SERIES, "n_values", "first_rank", "low", "high").collect()
 
+def magnitude_bins(columns: ColumnSet, *further: Column) -> DataFrame:
+    """The first pass: ``size``, ``low``, ``high`` and any ``further`` aggregates of each bin.
 
-def _coarse_bins(columns: ColumnSet) -> DataFrame:
-    binned = columns.present_values().withColumn("bin", _magnitude_bin(F.col(VALUE)))
-    return _count_bins(binned, SERIES).withColumns(
-        {"first_rank": F.col("earlier"), "n_values": F.sum("size").over(Window.partitionBy(SERIES))}
-    )
+    Bin numbers never fall as the value rises, whatever its range. Nulls are in the null bin.
+    """
+    value = F.col(VALUE)
+    magnitude = F.ceil((F.log(F.abs(value)) + _LOG_OFFSET) * _BINS_PER_LOG_UNIT)
+    bin_no = F.when(value > 0, magnitude).when(value < 0, -magnitude).when(value == 0, 0)
+    return columns.values().groupBy(SERIES, bin_no.alias("bin")).agg(*_bin_extent(), *further)
 
 
 def _finer_bins(columns: ColumnSet, open_bins: Sequence[Row]) -> DataFrame:
@@ -64,14 +50,27 @@ def _finer_bins(columns: ColumnSet, open_bins: Sequence[Row]) -> DataFrame:
         f"{SERIES} int, n_values bigint, span_rank bigint, span_low double, span_high double",
     )
     value, low, high = F.col(VALUE), F.col("span_low"), F.col("span_high")
-    binned = (
+    return (
         columns.present_values(only={found[SERIES] for found in open_bins})
         .join(F.broadcast(spans), SERIES)
         .where(value.between(low, high))
         .withColumn("bin", F.floor((value - low) / (high - low) * _SUBDIVISIONS))
+        .groupBy(SERIES, "n_values", "span_rank", "bin")
+        .agg(*_bin_extent())
     )
-    bins = _count_bins(binned, SERIES, "n_values", "span_rank")
-    return bins.withColumn("first_rank", F.col("span_rank") + F.col("earlier"))
+
+
+def _wanted_bins(bins: DataFrame, shares: Sequence[float]) -> list[Row]:
+    """Fetch the bins that hold a neighbour of a quantile: at most two per series and share.
+
+    The bins divide spans of the sorted values, each of which starts at its ``span_rank``.
+    """
+    span = Window.partitionBy(SERIES, "span_rank").orderBy("bin")
+    ranked = bins.withColumn("first_rank", F.col("span_rank") + sum_before("size", span))
+    first, last = F.col("first_rank"), F.col("first_rank") + F.col("size") - 1
+    positions = [(F.col("n_values") - 1) * share for share in shares]
+    wanted = any_of((F.ceil(p) >= first) & (F.floor(p) <= last) for p in positions)
+    return ranked.where(wanted).select(SERIES, "n_values", "first_rank", "low", "high").collect()
 
 
 def _interpolate(bins: Sequence[Row], share: float) -> float:
@@ -84,11 +83,16 @@ def _interpolate(bins: Sequence[Row], share: float) -> float:
 
 
 def exact_quantiles(
-    columns: ColumnSet, shares: Sequence[float] = QUARTILES
+    columns: ColumnSet, shares: Sequence[float] = QUARTILES, first_pass: DataFrame | None = None
 ) -> dict[int, tuple[float, ...]]:
-    """The quantiles of each series that has values, interpolated at rank ``(n - 1) * share``."""
+    """The quantiles of each series that has values, interpolated at rank ``(n - 1) * share``.
+
+    A caller that already has the columns' ``magnitude_bins`` hands them in as ``first_pass``.
+    """
+    coarse = magnitude_bins(columns) if first_pass is None else first_pass
+    one_span = {"span_rank": F.lit(0), "n_values": F.sum("size").over(Window.partitionBy(SERIES))}
+    bins = _wanted_bins(coarse.where(F.col("bin").isNotNull()).withColumns(one_span), shares)
     settled: dict[int, list[Row]] = defaultdict(list)
-    bins = _wanted_bins(_coarse_bins(columns), shares)
     while bins:
         open_bins = []
         for found in bins:
@@ -100,7 +104,8 @@ def exact_quantiles(
     }
 
 
-def quartile_table(columns: ColumnSet) -> DataFrame:
+def quartile_table(columns: ColumnSet, first_pass: DataFrame | None = None) -> DataFrame:
     """The exact ``q1``, ``q2`` and ``q3`` of each series that has values."""
-    rows = [(series, *quartiles) for series, quartiles in exact_quantiles(columns).items()]
+    quartiles = exact_quantiles(columns, QUARTILES, first_pass)
+    rows = [(series, *found) for series, found in quartiles.items()]
     return small_table(columns.spark, rows, f"{SERIES} int, q1 double, q2 double, q3 double")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lendlens.functions.expressions import any_of
 from lendlens.functions.reshape import collect_at_most, union_all
-from lendlens.operators.ordering import SLICE, running_totals
+from lendlens.operators.ordering import in_slices, running_totals
 from lendlens.sources.schemas import APPLICANT, LABEL
 
 SEED = 99
@@ -134,8 +134,8 @@ def sample_classes(
         if not 0 <= n <= available:
             raise ValueError(f"cannot draw {n} rows from the {available} of class {value}")
     drawn = rows.where(any_of(classes.among_first(sizes.items()).values()))
-    sliced = drawn.withColumn(SLICE, classes.block)
-    numbered = running_totals(sliced, [label], [classes.draw], draw_no=F.lit(1))
+    sliced = in_slices(drawn, [label], classes.block)
+    numbered = running_totals(sliced, [classes.draw], draw_no=F.lit(1))
     return numbered.select(*rows.columns, "draw_no")
 
 

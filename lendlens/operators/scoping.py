@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# 64-bit keys: a hash table of this many takes well under 100 MB on each executor.
+from lendlens.functions.expressions import quoted
+
+# 64-bit keys: a hash table of this many takes about 100 MB on each executor.
 BROADCAST_KEY_LIMIT = 2_000_000
 
+# In a shuffled join, the rows of one key are dealt out to up to this many tasks.
+SALTS = 4096
+
 
 class KeyScope:
     """A set of keys, counted once to decide whether it may be broadcast."""
@@ -17,10 +22,21 @@ class KeyScope:
         self.keys = rows.select(key)
         self.is_small = self.keys.count() <= broadcast_limit
 
-    def restrict(self, table: DataFrame) -> DataFrame:
-        """Exactly the rows in scope. Beyond the limit, adaptive execution splits hot keys."""
-        keys = F.broadcast(self.keys) if self.is_small else self.keys.distinct()
-        return table.join(keys, self.key, "left_semi").select(table.columns)
+    def restrict(self, table: DataFrame, row_id: str | None = None) -> DataFrame:
+        """Exactly the rows in scope.
+
+        If a key can have very many rows in ``table``, name their unique ``row_id``. A scope too
+        large to broadcast is then joined on the key and a salt drawn from that id.
+        """
+        if self.is_small:
+            kept = table.join(F.broadcast(self.keys), self.key, "left_semi")
+        elif row_id is None:
+            kept = table.join(self.keys.distinct(), self.key, "left_semi")
+        else:
+            salted = table.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS)))
+            in_scope = self.restrict(salted.select(self.key, "_salt").distinct())
+            kept = salted.join(in_scope, [self.key, "_salt"], "left_semi")
+        return kept.selectExpr(*map(quoted, table.columns))
 
     def prefilter(self, table: DataFrame) -> DataFrame:
         """Drop the rows out of scope if that needs no shuffle, else leave it to a later join."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.expressions import quoted, sql_array
@@ -18,7 +18,8 @@ from lendlens.operators.outliers import fences_around
 from lendlens.operators.profiling import COLUMN_ID, Tables
 from lendlens.operators.quantiles import QUARTILES
 
-RANK_ERROR = 0.0005
+# A KLL sketch of this size is off by less than 0.04% of the ranks in 99 of 100 cases.
+KLL_SIZE = 8192
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
@@ -29,31 +30,34 @@ _MERGE_GROUPS = 64
 HEAVY_SHARE = 0.01
 
 
-def estimate_quartiles(tables: Tables, rank_error: float = RANK_ERROR) -> DataFrame:
-    """Quartiles and fences in one pass; a quartile's rank is off by ``rank_error * n`` at most."""
+def _in_merge_groups(rows: DataFrame, *by: str) -> GroupedData:
+    return rows.withColumn("_merge", F.spark_partition_id() % _MERGE_GROUPS).groupBy(*by, "_merge")
+
+
+def estimate_quartiles(tables: Tables, sketch_size: int = KLL_SIZE) -> DataFrame:
+    """Each column's exact number of values, and estimates of its quartiles and fences."""
     columns = ColumnSet(tables)
-    quartiles = F.percentile_approx(VALUE, list(QUARTILES), round(1 / rank_error))
-    lower, upper = fences_around(quartiles[0], quartiles[2])
+    quartiles = F.kll_sketch_get_quantile_double(
+        F.kll_merge_agg_double("sketch"), F.lit(list(QUARTILES))
+    )
+    q1, q2, q3 = (F.col("quartiles")[i] for i in range(len(QUARTILES)))
+    lower, upper = fences_around(q1, q3)
+    estimates = {"q1": q1, "q2": q2, "q3": q3, "lower_fence": lower, "upper_fence": upper}
     statistics = (
-        columns.present_values()
+        _in_merge_groups(columns.present_values(), SERIES)
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double(VALUE, sketch_size).alias("sketch"))
         .groupBy(SERIES)
-        .agg(
-            F.count("*").alias("n_values"),
-            *(quartiles[i].alias(f"q{i + 1}") for i in range(len(QUARTILES))),
-            lower.alias("lower_fence"),
-            upper.alias("upper_fence"),
-        )
+        .agg(F.sum("n").alias("n_values"), quartiles.alias("quartiles"))
+        .withColumns(estimates)
     )
-    report = columns.report(statistics, counts=("n_values",))
-    return report.select(*COLUMN_ID, *statistics.drop(SERIES).columns)
+    return columns.report(statistics, ["n_values"]).select(*COLUMN_ID, "n_values", *estimates)
 
 
-def _column_sketches(table: DataFrame) -> DataFrame:
+def _distinct_sketches(table: DataFrame) -> DataFrame:
     # Hashing first gives all types one kind of sketch, and keeps it from skipping empty text.
     names = [quoted(name) for name in table.columns]
     hashes = (f"IF({name} IS NULL, NULL, xxhash64({name}))" for name in names)
-    per_group = table.withColumn("_merge", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_merge")
-    sketched = per_group.agg(
+    sketched = _in_merge_groups(table).agg(
         F.expr(sql_array(f"count({name})" for name in names)).alias("counts"),
         F.expr(sql_array(f"hll_sketch_agg({h}, {HLL_REGISTER_BITS})" for h in hashes)).alias("hll"),
     )
@@ -66,8 +70,9 @@ def _column_sketches(table: DataFrame) -> DataFrame:
 
 def estimate_distinct(tables: Tables) -> DataFrame:
     """Each column's exact number of values, and an estimate of how many are distinct."""
+    sketches = {name: _distinct_sketches(table) for name, table in tables.items()}
     statistics = (
-        union_named({name: _column_sketches(table) for name, table in tables.items()}, "table_name")
+        union_named(sketches, "table_name")
         .groupBy(*COLUMN_ID)
         .agg(
             F.sum("n_values").alias("n_values"),

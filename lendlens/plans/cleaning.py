@@ -17,6 +17,7 @@ from lendlens.sources.schemas import (
     APPLICATION_TRAIN,
     BUREAU,
     BUREAU_BALANCE,
+    BUREAU_LOAN,
     INSTALLMENTS_PAYMENTS,
     LABEL,
     POS_CASH_BALANCE,
@@ -40,7 +41,7 @@ def clean_application(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applicants' usable bureau loans, each with its state settled against its balances."""
     applicants = KeyScope(read_table(spark, data_dir, APPLICATION_TRAIN), APPLICANT)
-    loans = applicants.restrict(read_table(spark, data_dir, BUREAU))
+    loans = applicants.restrict(read_table(spark, data_dir, BUREAU), row_id=BUREAU_LOAN)
     return cleaning.clean_bureau_loans(loans, read_table(spark, data_dir, BUREAU_BALANCE))
 
 

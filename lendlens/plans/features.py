@@ -29,8 +29,9 @@ def _applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table of cleaned training applications with their 21 history features."""
-    applications = read_table(spark, data_dir, APPLICATION_TRAIN)
-    return history.build_mart(applications, read_history(spark, data_dir))
+    # A further column might be known only after the decision, so none becomes a feature unasked.
+    declared = read_table(spark, data_dir, APPLICATION_TRAIN).selectExpr(*APPLICATION_TRAIN.columns)
+    return history.build_mart(declared, read_history(spark, data_dir))
 
 
 def scoring_mart(spark: SparkSession, data_dir: str) -> DataFrame:

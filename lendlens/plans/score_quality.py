@@ -19,7 +19,6 @@ from lendlens.operators.ordering import top_k
 from lendlens.plans.features import training_mart
 from lendlens.plans.training import SCORING_THRESHOLD
 from lendlens.sources.schemas import APPLICATION_TRAIN, LABEL, columns_in_role
-from lendlens.sources.scratch import checkpoint
 from lendlens.sources.tables import read_table
 
 # Scores from 0 to 1 on which higher is safer, so one minus the score is a risk.
@@ -112,8 +111,7 @@ def top_features_by_auc(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     """The numeric features whose own AUC lies furthest from chance, in either direction."""
     mart = training_mart(spark, data_dir)
     numeric = columns_in_role(mart.dtypes, "numeric")
-    values = checkpoint(mart.select(LABEL, F.array(*numeric).alias("values")))
-    cells = values.select(LABEL, F.posexplode("values").alias(SERIES, VALUE))
+    cells = mart.select(LABEL, F.posexplode(F.array(*numeric)).alias(SERIES, VALUE))
     areas = (
         metrics.exact_auc(cells, [SERIES], VALUE)
         .where(F.col("auc").isNotNull())

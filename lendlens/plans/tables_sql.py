@@ -10,8 +10,9 @@ from lendlens.sources.schemas import TableSchema
 
 def table(schema: TableSchema) -> str:
     """A raw table as a subquery, with NaN read as null."""
+    # DuckDB answers isnan from Parquet statistics, which leave NaN out; isfinite reads the values.
     columns = (
-        f"if(isnan({name}), NULL, {name}) AS {name}" if data_type == "double" else name
+        f"if(isfinite({name}), {name}, NULL) AS {name}" if data_type == "double" else name
         for name, data_type in schema.types.items()
     )
     return f"(SELECT {', '.join(columns)} FROM {schema.name})"

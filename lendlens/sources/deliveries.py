@@ -14,6 +14,9 @@ from lendlens.sources.schemas import APPLICANT, BUREAU, BUREAU_LOAN
 
 LINE_ID = ("file_id", "line_no")
 
+# Lines are dealt out to the tasks in chunks, so that one huge file is not parsed by one task.
+_LINES_PER_CHUNK = 10_000
+
 # Possessive quantifiers keep matching linear, and off the stack, on very long lines.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WELL_FORMED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
@@ -28,10 +31,8 @@ def _fields(line: Column) -> Column:
     """A line's fields without their quotes, or null if its quoting is broken."""
 
     def unquoted(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
     as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
@@ -63,6 +64,7 @@ def _data_lines(files: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer("lines").alias("offset", "raw_line"))
         .where((F.col("offset") > 0) & (F.col("raw_line") != ""))
         .select("file_id", (F.col("offset") + 1).alias("line_no"), "raw_line", "width", "positions")
+        .repartition("file_id", F.floor(F.col("line_no") / _LINES_PER_CHUNK))
     )
 
 

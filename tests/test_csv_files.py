@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 
 from lendlens.sources.csv_files import read_csv, write_csv
@@ -40,6 +42,13 @@ def test_values_and_types_survive_a_round_trip(spark, table, tmp_path, columns):
     assert rows_of(loaded) == rows_of(written)
 
 
+def test_any_mix_of_control_characters_survives(spark, table, tmp_path):
+    texts = ["".join(text) for text in product('a,"\\ \r\n\0\ufeff', repeat=4)]
+    written = table(zip(texts, range(len(texts)), texts), "first string, id int, last string")
+    write_csv(written, str(tmp_path / "t"))
+    assert rows_of(read_csv(spark, str(tmp_path / "t"), dict(written.dtypes))) == rows_of(written)
+
+
 def test_empty_text_and_nan_come_back_as_null(spark, table, tmp_path):
     written = table([(1, "", float("nan"))], "id int, text string, x double")
     write_csv(written, str(tmp_path / "t"))

@@ -154,6 +154,8 @@ def test_days_employed_is_clamped_and_null_stays_null(spark):
 def test_a_scope_too_large_to_broadcast_restricts_alike(applicants, past):
     small, large = (KeyScope(applicants, APPLICANT, broadcast_limit=n) for n in (4, 3))
     assert small.is_small and not large.is_small
-    assert rows_of(large.restrict(past.bureau)) == rows_of(small.restrict(past.bureau))
+    in_scope = rows_of(small.restrict(past.bureau))
+    assert rows_of(large.restrict(past.bureau)) == in_scope
+    assert rows_of(large.restrict(past.bureau, row_id="sk_id_bureau")) == in_scope
     assert small.prefilter(past.bureau).count() == 7
     assert large.prefilter(past.bureau) is past.bureau

@@ -30,17 +30,18 @@ def test_large_and_small_groups_are_numbered_alike(table, many_partitions):
 
 def test_even_identical_rows_are_spread_over_slices(spark, many_partitions):
     copies = spark.range(0, 8000, 1, 8).selectExpr("1 + id * 0 AS x")
-    sizes = ordering.slice_by_range(copies, ["x"]).groupBy(ordering.SLICE).count()
+    sizes = ordering.slice_by_range(copies, [], ["x"]).groupBy(ordering.SLICE).count()
     assert max(row["count"] for row in sizes.collect()) <= 2000
 
 
 def test_totals_and_next_values_carry_across_slices(table):
     groups = {"a": range(0, 300, 3), None: range(200, 260), "lone": [5]}
     rows = table([(g, float(x)) for g, xs in groups.items() for x in xs], "g string, x double")
-    sliced = ordering.value_slicer(rows, "x").transform(rows)
+    binned = ordering.with_interval(rows, "x", ordering.quantile_cuts(rows, "x"), "bin")
+    sliced = ordering.in_slices(binned, ["g"], F.col("bin"))
     assert sliced.select(ordering.SLICE).distinct().count() > 10
-    ahead = ordering.with_next(sliced, ["g"], F.col("x"), F.col("x"), "next")
-    result = ordering.running_totals(ahead, ["g"], ["x"], sum=F.col("x"))
+    ahead = ordering.with_next(sliced, F.col("x"), F.col("x"), "next")
+    result = ordering.running_totals(ahead, ["x"], sum=F.col("x"))
     assert rows_of(result.select("g", "x", "next", "sum", "sum_total")) == [
         (g, x, [*groups[g], None][i + 1], sum(groups[g][: i + 1]), sum(groups[g]))
         for g in (None, "a", "lone")
