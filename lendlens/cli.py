@@ -68,6 +68,11 @@ def reports() -> dict[str, Report]:
     }
 
 
+def _load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the raw tables into a data folder of typed Parquet, and give control totals."""
+    return ingestion.load_raw_tables(spark, args.data, args.into)
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, evaluate and publish a model."""
     given = json.loads(Path(args.settings).read_text()) if args.settings else {}
@@ -154,6 +159,8 @@ def build_parser() -> ArgumentParser:
         sub.add_argument("--output", help="new folder for the result: CSV if it ends in .csv")
         return sub
 
+    command("load", _load, store=False).add_argument("--into", required=True, help="new folder")
+
     train = command("train", _train)
     train.add_argument("--settings", help="JSON file with n_features, model and hyperparameters")
     train.add_argument("--version", help="name of the version; a stopped one is finished")

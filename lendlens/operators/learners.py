@@ -20,8 +20,8 @@ from lendlens.operators.sampling import SEED
 # The deepest tree that MLlib grows; it stands in for "no limit".
 MAX_DEPTH = 30
 
-# A fitted model must fit in one process, so leaves grow once there are more rows than this.
-MAX_LEAVES_PER_TREE = 20_000
+# A model must fit in one process, so a deep tree's leaves grow once it has more rows than this.
+MAX_LEAVES_PER_TREE = 10_000
 
 ClassSizes = Mapping[int, int]
 
@@ -62,11 +62,13 @@ class DecisionTree(Learner):
     def _tree_params(self, sizes: ClassSizes) -> dict[str, Any]:
         if not 0 <= self.min_leaf_share < 1:
             raise ValueError(f"min_leaf_share must be a share of rows, not {self.min_leaf_share}")
-        leaf_share = max(self.min_leaf_share, 1 / MAX_LEAVES_PER_TREE)
+        depth, leaf_share = self.max_depth or MAX_DEPTH, self.min_leaf_share
+        if 2**depth > MAX_LEAVES_PER_TREE:
+            leaf_share = max(leaf_share, 1 / MAX_LEAVES_PER_TREE)
         return {
             "impurity": "entropy" if self.criterion == "log_loss" else self.criterion,
-            "maxDepth": self.max_depth or MAX_DEPTH,
-            "minInstancesPerNode": math.ceil(leaf_share * sum(sizes.values())),
+            "maxDepth": depth,
+            "minInstancesPerNode": max(1, math.ceil(leaf_share * sum(sizes.values()))),
             "minInfoGain": self.min_gain,
             "maxBins": self.max_bins,
             "seed": self.seed,

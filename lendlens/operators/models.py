@@ -27,9 +27,11 @@ from lendlens.sources.stores import Revisions
 # split can set the missing ones apart, and no outlier in a later batch is mistaken for it.
 MISSING = -1e300
 
-# Every level of a tree shuffles one set of histograms per partition, so partitions are large.
-ROWS_PER_PARTITION = 250_000
 MIN_PARTITIONS = 4
+MAX_ROWS_PER_PARTITION = 250_000
+
+# Each level of a tree shuffles a set of histograms per partition, at the cost of this many rows.
+_PARTITION_COST_IN_ROWS = 2000
 
 _VECTOR, _WEIGHT, _CLASS_SHARES = "_inputs", "_weight", "_class_shares"
 
@@ -58,6 +60,12 @@ def _filled(inputs: Sequence[ModelInput]) -> Column:
     return F.expr(sql_array(values))
 
 
+def _partition_count(n_rows: int) -> int:
+    """The square root balances the rows that each task counts against the histograms to merge."""
+    balanced = math.sqrt(n_rows / _PARTITION_COST_IN_ROWS)
+    return math.ceil(max(MIN_PARTITIONS, balanced, n_rows / MAX_ROWS_PER_PARTITION))
+
+
 @dataclass(frozen=True)
 class RiskModel:
     """A fitted classifier and the inputs that it reads."""
@@ -109,9 +117,8 @@ class TrainingSet:
             by_class(balanced_weights(self.sizes), "double").alias(_WEIGHT),
             _filled(inputs).alias(FEATURES),
         )
-        n_partitions = max(MIN_PARTITIONS, math.ceil(self.n_rows / ROWS_PER_PARTITION))
-        laid_out = needed.repartition(n_partitions, APPLICANT).sortWithinPartitions(APPLICANT)
-        self._rows = checkpoint(laid_out)
+        spread = needed.repartition(_partition_count(self.n_rows), APPLICANT)
+        self._rows = checkpoint(spread.sortWithinPartitions(APPLICANT))
 
     def fit(self, learner: Learner, n_inputs: int | None = None) -> RiskModel:
         """Fit on all inputs or the first ``n_inputs``, and warn of settings not honoured."""

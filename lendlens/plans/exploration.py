@@ -94,12 +94,6 @@ def data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.audit_columns(read_tables(spark, data_dir, RAW_TABLES)).drop("total")
 
 
-def load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals of every raw column as loaded, to reconcile a delivery with its source."""
-    audit = profiling.audit_columns(read_tables(spark, data_dir, RAW_TABLES))
-    return audit.select(*COLUMN_ID, "data_type", "n_rows", "n_null", "n_distinct", "total")
-
-
 def null_family_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mostly missing application measures are the externally sourced ones."""
     sparse = F.col("n_null") > MAX_NULL_SHARE * F.col("n_rows")

@@ -1,20 +1,46 @@
-"""Take in delivered bureau files, and bring the stored loans and features up to date."""
+"""Load the raw tables, take in delivered bureau files, and keep loans and features up to date."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlens.concurrency import run_together
 from lendlens.functions.reshape import union_all
-from lendlens.operators import loan_updates
-from lendlens.plans.features import bureau_features
+from lendlens.operators.history import attach, bureau_rollup
+from lendlens.operators.loan_updates import as_reports, merge_reports, refresh_bureau_features
+from lendlens.operators.profiling import COLUMN_ID, audit_columns
 from lendlens.sources import deliveries
 from lendlens.sources.deliveries import LINE_ID
 from lendlens.sources.model_store import new_version_name
-from lendlens.sources.schemas import APPLICANT, BUREAU, BUREAU_BALANCE, BUREAU_FILES, BUREAU_LOAN
+from lendlens.sources.schemas import (
+    APPLICANT,
+    APPLICATION_TRAIN,
+    BUREAU,
+    BUREAU_BALANCE,
+    BUREAU_FILES,
+    BUREAU_LOAN,
+    RAW_TABLES,
+)
 from lendlens.sources.scratch import checkpoint, new_folder
 from lendlens.sources.stores import KeyedTable, RunStore
-from lendlens.sources.tables import read_table
+from lendlens.sources.tables import read_table, read_tables
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str, target_dir: str) -> DataFrame:
+    """Copy the raw tables into a new data folder as typed Parquet, so that CSV is parsed only once.
+
+    Returns control totals of every column as stored, to reconcile with the source.
+    """
+    writes = [
+        partial(table.write.parquet, f"{target_dir}/{name}.parquet")
+        for name, table in read_tables(spark, data_dir, RAW_TABLES).items()
+    ]
+    run_together(spark, writes)
+    audit = audit_columns(read_tables(spark, target_dir, RAW_TABLES))
+    return audit.select(*COLUMN_ID, "data_type", "n_rows", "n_null", "n_distinct", "total")
 
 
 class BureauStore:
@@ -30,7 +56,19 @@ class BureauStore:
     def start_loans(self, data_dir: str) -> None:
         """Copy the raw loan table into the store, unless an earlier run has."""
         if not self.loans.exists():
-            self.loans.replace(loan_updates.as_reports(read_table(self.spark, data_dir, BUREAU)))
+            self.loans.replace(as_reports(read_table(self.spark, data_dir, BUREAU)))
+
+    def start_features(self, data_dir: str) -> None:
+        """Compute the applicants' features from the stored loans, unless an earlier run has."""
+        if not self.features.exists():
+            applicants = read_table(self.spark, data_dir, APPLICATION_TRAIN).select(APPLICANT)
+            balances = read_table(self.spark, data_dir, BUREAU_BALANCE)
+            self.features.replace(attach(applicants, bureau_rollup(self.loans.read(), balances)))
+
+    def refresh_features(self, data_dir: str, reports: DataFrame) -> DataFrame:
+        """Update the features for reports that are about to be merged; return who was touched."""
+        balances = read_table(self.spark, data_dir, BUREAU_BALANCE)
+        return refresh_bureau_features(self.features, self.loans.read(), balances, reports)
 
     def take_in(self, files: DataFrame, intake: str) -> DataFrame:
         """Store the files' accepted and rejected lines under ``intake``; return the accepted."""
@@ -49,15 +87,11 @@ def apply_deliveries(store: BureauStore, data_dir: str) -> DataFrame:
 
     The first run starts both tables from the raw data. Running again changes nothing.
     """
-    if not store.features.exists():
-        store.features.replace(bureau_features(store.spark, data_dir))
     store.start_loans(data_dir)
+    store.start_features(data_dir)
     reports = _take_in_all(store, data_dir)
-    balances = read_table(store.spark, data_dir, BUREAU_BALANCE)
-    touched = loan_updates.refresh_bureau_features(
-        store.features, store.loans.read(), balances, reports
-    )
-    loan_updates.merge_reports(store.loans, reports)
+    touched = store.refresh_features(data_dir, reports)
+    merge_reports(store.loans, reports)
     return touched
 
 
@@ -82,7 +116,7 @@ def bureau_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored loan table after merging all deliveries: each loan's newest report."""
     store = BureauStore(spark, new_folder(spark, "bureau"))
     store.start_loans(data_dir)
-    loan_updates.merge_reports(store.loans, _take_in_all(store, data_dir))
+    merge_reports(store.loans, _take_in_all(store, data_dir))
     return store.loans.read()
 
 

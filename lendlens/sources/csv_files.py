@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from lendlens.functions.expressions import quoted
 from lendlens.sources.conform import conform
@@ -19,8 +21,15 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A malformed value, or a file whose header differs from the others, stops the job.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": "true",
+    # As numpy and Arrow write it. "NaN" is understood as well.
+    "nanValue": "nan",
+    # A malformed value, or a file whose header differs from the others, stops the job.
+    "mode": "FAILFAST",
+    "enforceSchema": "false",
+}
 
 # One task reads a whole file when fields may hold line breaks, so exports stay moderate in size.
 ROWS_PER_FILE = 1_000_000
@@ -31,22 +40,30 @@ def write_csv(table: DataFrame, path: str) -> None:
     table.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def header_schema(spark: SparkSession, path: str, types: Mapping[str, str]) -> str:
+def header_schema(spark: SparkSession, path: str, types: Mapping[str, str]) -> StructType:
     """The declared types in the order of the files' header; undeclared columns are text.
 
     Spark binds a CSV schema by position, so this is what binds it by name.
     """
     header = spark.read.options(**READ_OPTIONS).csv(path).columns
-    return ", ".join(f"{quoted(name)} {types.get(name.lower(), 'string')}" for name in header)
+    fields = (f"{quoted(name)} {types.get(name.lower(), 'string')}" for name in header)
+    return StructType.fromDDL(", ".join(fields))
+
+
+def _has_line_breaks(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """Whether a field spans lines, which shows as a line with an odd number of quotes."""
+    if not any(field.dataType == StringType() for field in schema):
+        return False
+    n_quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(F.bit_get(n_quotes, F.lit(0)) == 1).isEmpty()
 
 
-def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str], line_breaks: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read a CSV file or folder with the declared ``types``, binding columns by header name.
 
     Empty fields and NaN become null, an absent column is an error and further columns are kept.
-    If no field holds a line break, pass ``line_breaks=False`` so that large files can be split.
+    Large files are split among tasks, unless a quick scan finds that a field spans lines.
     """
-    reader = spark.read.options(**READ_OPTIONS).option("multiLine", line_breaks)
-    return conform(reader.schema(header_schema(spark, path, types)).csv(path), types, path)
+    schema = header_schema(spark, path, types)
+    options = {**READ_OPTIONS, "multiLine": _has_line_breaks(spark, path, schema)}
+    return conform(spark.read.options(**options).schema(schema).csv(path), types, path)

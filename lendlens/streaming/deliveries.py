@@ -15,12 +15,19 @@ from lendlens.streaming.runner import StreamJob
 def bureau_upsert_job(
     spark: SparkSession, data_dir: str, root: str, files_per_batch: int | None = None
 ) -> StreamJob:
-    """The stored table is the state. A stale or replayed report loses against what it holds."""
+    """The stored table is the state: a stale or replayed report loses against what it holds.
+
+    If the store also has features, they are kept in step with the loans.
+    """
     store = BureauStore(spark, root)
     store.start_loans(data_dir)
+    keeps_features = store.features.exists()
 
     def write_batch(files: DataFrame, name: str) -> None:
-        merge_reports(store.loans, store.take_in(files, name))
+        reports = store.take_in(files, name)
+        if keeps_features:
+            store.refresh_features(data_dir, reports)
+        merge_reports(store.loans, reports)
 
     files = stream_table(spark, data_dir, BUREAU_FILES, files_per_batch)
     return StreamJob(root, files, write_batch, store.loans.read)

@@ -1,9 +1,12 @@
 import json
 
 import pandas as pd
+import pyarrow.csv
+import pyarrow.parquet as pq
 import pytest
 
 from lendlens import cli
+from lendlens.sources.schemas import RAW_TABLES
 
 SETTINGS = {
     "n_features": 5,
@@ -31,6 +34,17 @@ def test_train_score_and_read_the_predictions(run, tiny_dir, tmp_path, capsys):
     assert (latest.pred == (latest.prob > 0.25)).all()
 
 
+def test_csv_tables_with_upper_case_headers_are_loaded_unchanged(run, tiny_dir, tmp_path):
+    raw = {s.name: pq.read_table(f"{tiny_dir}/{s.name}.parquet") for s in RAW_TABLES}
+    for name, rows in raw.items():
+        upper_case = rows.rename_columns([column.upper() for column in rows.column_names])
+        pyarrow.csv.write_csv(upper_case, tmp_path / f"{name}.csv")
+    run("load", "--data", tmp_path, "--into", tmp_path / "typed")
+    for name, rows in raw.items():
+        loaded = pd.read_parquet(tmp_path / "typed" / f"{name}.parquet")
+        pd.testing.assert_frame_equal(loaded, rows.to_pandas().replace({"": None}))
+
+
 def test_a_report_can_be_filtered_and_written_as_csv(run, tiny_dir, tmp_path):
     output = tmp_path / "weights.csv"
     run("report", "class_weights", "--data", tiny_dir, "--where", "target = 1", "--output", output)

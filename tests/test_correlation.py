@@ -6,14 +6,8 @@ import pytest
 from lendlens.operators.correlation import correlate
 
 
-@pytest.fixture
-def small_batches(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
-def test_every_pair_is_correlated_over_its_own_rows(table, small_batches):
+def test_every_pair_is_correlated_over_its_own_rows(table, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     random = np.random.default_rng(2)
     base, noise = random.normal(size=(2, 500))
     half = random.random(500) < 0.5

@@ -42,13 +42,23 @@ def test_values_and_types_survive_a_round_trip(spark, table, tmp_path, columns):
     assert rows_of(loaded) == rows_of(written)
 
 
-def test_any_mix_of_control_characters_survives(spark, table, tmp_path):
-    texts = ["".join(text) for text in product('a,"\\ \r\n\0\ufeff', repeat=4)]
+@pytest.mark.parametrize("line_breaks", ["", "\r", "\r\n"])
+def test_any_mix_of_control_characters_survives(spark, table, tmp_path, line_breaks):
+    texts = ["".join(text) for text in product(f'a,"\\ \0\ufeff{line_breaks}', repeat=4)]
     written = table(zip(texts, range(len(texts)), texts), "first string, id int, last string")
     write_csv(written, str(tmp_path / "t"))
     assert rows_of(read_csv(spark, str(tmp_path / "t"), dict(written.dtypes))) == rows_of(written)
 
 
+@pytest.mark.parametrize(("note", "is_split"), [("a, b", True), ("a\nb", False)])
+def test_a_file_is_split_unless_a_field_spans_lines(spark, configure, tmp_path, note, is_split):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    (tmp_path / "t.csv").write_text("id,note\n" + "".join(f'{i},"{note}"\n' for i in range(500)))
+    loaded = read_csv(spark, str(tmp_path / "t.csv"), {"id": "int", "note": "string"})
+    assert rows_of(loaded) == [(i, note) for i in range(500)]
+    assert (loaded.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_empty_text_and_nan_come_back_as_null(spark, table, tmp_path):
     written = table([(1, "", float("nan"))], "id int, text string, x double")
     write_csv(written, str(tmp_path / "t"))

@@ -8,11 +8,9 @@ from tests.comparison import rows_of
 
 
 @pytest.fixture
-def many_partitions(spark):
+def many_partitions(configure):
     """Keep Spark from merging the tiny partitions of a test back into one."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 def test_large_and_small_groups_are_numbered_alike(table, many_partitions):

@@ -10,22 +10,17 @@ from lendlens.sources.stores import StoredTable
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(configure, capsys):
     """Explains a DataFrame as if no table were small enough to be broadcast by itself."""
 
     def explain(result) -> str:
         result.explain()
         return capsys.readouterr().out
 
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.maxMetadataStringLength": "1000",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield explain
-    for name in settings:
-        spark.conf.unset(name)
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+    )
+    return explain
 
 
 def test_the_mart_scans_each_history_once_and_shuffles_only_aggregates(spark, tiny_dir, plan_of):

@@ -69,6 +69,15 @@ def test_bureau_upserts_and_their_quarantine(spark, small_dir, tmp_path):
     assert_matches_sql(quarantine.drop("intake", "raw_line"), rejected, small_dir)
 
 
+def test_stored_bureau_features_follow_the_stream(spark, rough_dir, tmp_path):
+    store = BureauStore(spark, str(tmp_path))
+    store.start_loans(rough_dir)
+    store.start_features(rough_dir)
+    deliveries.bureau_upsert_job(spark, rough_dir, str(tmp_path), files_per_batch=2).catch_up()
+    features = f"SELECT * EXCLUDE (touched) FROM ({ingestion_sql.BUREAU_FEATURES_REFRESH_SQL})"
+    assert_matches_sql(store.features.read(), features, rough_dir)
+
+
 def test_a_lone_csv_file_can_be_streamed(spark, tmp_path):
     text = "STATUS,MONTHS_BALANCE,SK_ID_BUREAU\n1,-2,7\nC,-1,7\n"
     (tmp_path / "bureau_balance.csv").write_text(text)
