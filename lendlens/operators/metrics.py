@@ -40,8 +40,7 @@ def with_decision(
 
 
 def _scored(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
-    present = rows.where(F.col(score).isNotNull())
-    return present.select(*by, F.col(score).cast("double").alias("threshold"), LABEL)
+    return rows.select(*by, F.col(score).cast("double").alias("threshold"), LABEL)
 
 
 def _class_counts() -> list[Column]:
@@ -51,6 +50,8 @@ def _class_counts() -> list[Column]:
 def _steps(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     """Positives and negatives per distinct score, in slices numbered from the top score down."""
     counts = checkpoint(_scored(rows, by, score).groupBy(*by, "threshold").agg(*_class_counts()))
+    # Filtering only now keeps Spark from computing a model's score twice per row.
+    counts = counts.dropna(subset="threshold")
     cuts = ordering.quantile_cuts(counts, "threshold")
     binned = ordering.with_interval(counts, "threshold", cuts, "bin")
     return ordering.in_slices(binned, by, -F.col("bin"))
@@ -65,13 +66,15 @@ def _flagged_counts(steps: DataFrame) -> DataFrame:
     return running_totals(steps, [_falling()], tp=F.col("pos"), fp=F.col("neg"))
 
 
-def _merge_steps(steps: DataFrame, by: Sequence[str], order: Column) -> DataFrame:
-    """Merge steps, ordered from the top score down, and count the pairs that positives win."""
+def _merge_steps(
+    steps: DataFrame, by: Sequence[str], order: Column, counts: Sequence[str] = ()
+) -> DataFrame:
+    """Add up steps, ordered from the top score down, and count the pairs that positives win."""
     higher = sum_before("pos", Window.partitionBy(*by).orderBy(order)).cast("double")
     return (
         steps.withColumn("wins", F.col("wins") + higher * F.col("neg"))
         .groupBy(*by)
-        .agg(*(F.sum(name).alias(name) for name in ("pos", "neg", "wins")))
+        .agg(*(F.sum(name).alias(name) for name in ("pos", "neg", "wins", *counts)))
     )
 
 
@@ -79,19 +82,24 @@ def _with_ties(steps: DataFrame) -> DataFrame:
     return steps.withColumn("wins", 0.5 * F.col("pos") * F.col("neg"))
 
 
+def _group_totals(steps: DataFrame, by: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:
+    """Merge the steps of each slice, and then the slices of each group."""
+    slices = _merge_steps(_with_ties(steps), [*by, SLICE], _falling(), counts)
+    return _merge_steps(slices, by, F.col(SLICE), counts)
+
+
+def _auc() -> Column:
+    return F.try_divide("wins", F.col("pos").cast("double") * F.col("neg")).alias("auc")
+
+
 def _area(totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    return totals.select(
-        *by,
-        F.col("pos").alias("n_positive"),
-        F.col("neg").alias("n_negative"),
-        F.try_divide("wins", F.col("pos").cast("double") * F.col("neg")).alias("auc"),
-    )
+    sizes = F.col("pos").alias("n_positive"), F.col("neg").alias("n_negative")
+    return totals.select(*by, *sizes, _auc())
 
 
 def exact_auc(rows: DataFrame, by: Sequence[str] = (), score: str = PROB) -> DataFrame:
     """The share of positive-negative pairs in the right order, ties counting half."""
-    slices = _merge_steps(_with_ties(_steps(rows, by, score)), [*by, SLICE], _falling())
-    return _area(_merge_steps(slices, by, F.col(SLICE)), by)
+    return _area(_group_totals(_steps(rows, by, score), by), by)
 
 
 def binned_auc(rows: DataFrame, score: str = PROB, n_bins: int = AUC_BINS) -> DataFrame:
@@ -100,7 +108,7 @@ def binned_auc(rows: DataFrame, score: str = PROB, n_bins: int = AUC_BINS) -> Da
     The cuts are quantiles of the positives, and each cut value is a bin of its own. Only pairs
     between two cuts are wrongly taken for ties, so the error stays below ``1 / n_bins``.
     """
-    scored = _scored(rows, (), score)
+    scored = _scored(rows, (), score).dropna(subset="threshold")
     cuts = ordering.quantile_cuts(scored.where(F.col(LABEL) == 1), "threshold", n_bins)
     cuts += [math.nextafter(cut, math.inf) for cut in cuts]
     binned = ordering.with_interval(scored, "threshold", cuts, "bin")
@@ -175,6 +183,18 @@ def best_threshold(
     )
 
 
+def _with_rates(confusion: DataFrame) -> DataFrame:
+    tn, fp, fn, tp = map(F.col, ("tn", "fp", "fn", "tp"))
+    return confusion.withColumns(
+        {
+            "accuracy": ratio_or_zero(tp + tn, tp + tn + fp + fn),
+            "precision_score": ratio_or_zero(tp, tp + fp),
+            "recall_score": ratio_or_zero(tp, tp + fn),
+            "f1_score": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
+        }
+    )
+
+
 def confusion_report(
     rows: DataFrame,
     by: Sequence[str] = (),
@@ -189,31 +209,20 @@ def confusion_report(
         F.count_if(~flagged & positive).alias("fn"),
         F.count_if(flagged & positive).alias("tp"),
     )
-    tn, fp, fn, tp = map(F.col, ("tn", "fp", "fn", "tp"))
-    return counts.withColumns(
-        {
-            "accuracy": ratio_or_zero(tp + tn, tp + tn + fp + fn),
-            "precision_score": ratio_or_zero(tp, tp + fp),
-            "recall_score": ratio_or_zero(tp, tp + fn),
-            "f1_score": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
-        }
-    )
+    return _with_rates(counts)
 
 
 def performance_report(
-    rows: DataFrame, by: Sequence[str], score: str = PROB, threshold: float = DEFAULT_THRESHOLD
+    rows: DataFrame, by: Sequence[str] = (), score: str = PROB, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Sizes, AUC and the confusion report of each group. Null is a group value like any other."""
-    areas = exact_auc(rows, by, score).select(F.struct(*by).alias("_group"), "auc")
-    confusion = confusion_report(rows, by, score, threshold)
-    return (
-        confusion.withColumn("_group", F.struct(*by))
-        .join(areas, "_group")
-        .select(
-            *by,
-            F.expr("tn + fp + fn + tp AS n_rows"),
-            F.expr("fn + tp AS n_positive"),
-            "auc",
-            *confusion.drop(*by).columns,
-        )
-    )
+    flagged = (F.col("threshold") > threshold).cast("int")
+    counts = {
+        "tn": F.col("neg") * (1 - flagged),
+        "fp": F.col("neg") * flagged,
+        "fn": F.col("pos") * (1 - flagged),
+        "tp": F.col("pos") * flagged,
+    }
+    totals = _group_totals(_steps(rows, by, score).withColumns(counts), by, list(counts))
+    sizes = F.expr("pos + neg AS n_rows"), F.expr("pos AS n_positive")
+    return _with_rates(totals.select(*by, *sizes, _auc(), *counts))

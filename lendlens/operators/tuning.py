@@ -21,7 +21,6 @@ from lendlens.operators.metrics import PROB, exact_auc
 from lendlens.operators.models import ModelInput, RiskModel, TrainingSet
 from lendlens.operators.sampling import FOLDS, TRAIN, VALID, class_sizes, stack_folds
 from lendlens.sources.schemas import LABEL
-from lendlens.sources.scratch import checkpoint
 
 # The values to try for each of a learner's settings.
 Grid = Mapping[str, Sequence[Any]]
@@ -50,8 +49,7 @@ def score_all(models: Sequence[RiskModel], rows: DataFrame, keep: Sequence[str])
     outputs = [f"{PROB}_{i}" for i in range(len(models))]
     for model, output in zip(models, outputs):
         rows = model.score(rows, output)
-    scored = checkpoint(rows.select(*keep, LABEL, F.array(*outputs).alias("probs")))
-    return scored.select(*keep, LABEL, F.posexplode("probs").alias("model_no", PROB))
+    return rows.select(*keep, LABEL, F.posexplode(F.array(*outputs)).alias("model_no", PROB))
 
 
 class Tuner:

@@ -23,6 +23,10 @@ def test_unknown_kinds_and_settings_are_rejected():
         TrainingSettings.from_dict({"model": "svm"})
     with pytest.raises(ValueError, match="no setting n_estimators"):
         make_learner("tree", {"n_estimators": 5})
+    with pytest.raises(ValueError, match="share of rows, not 5"):
+        make_learner("tree", {"min_samples_leaf": 5})
+    with pytest.raises(ValueError, match="no training setting features"):
+        TrainingSettings.from_dict({"features": 5})
     with pytest.raises(ValueError, match="n_features"):
         TrainingSettings(n_features=0)
 
