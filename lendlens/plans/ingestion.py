@@ -12,9 +12,9 @@ from lendlens.functions.reshape import union_all
 from lendlens.operators.history import attach, bureau_rollup
 from lendlens.operators.loan_updates import as_reports, merge_reports, refresh_bureau_features
 from lendlens.operators.profiling import COLUMN_ID, audit_columns
+from lendlens.operators.scoping import KeyScope
 from lendlens.sources import deliveries
 from lendlens.sources.deliveries import LINE_ID
-from lendlens.sources.model_store import new_version_name
 from lendlens.sources.schemas import (
     APPLICANT,
     APPLICATION_TRAIN,
@@ -52,6 +52,7 @@ class BureauStore:
         self.features = KeyedTable(spark, f"{root}/features", APPLICANT)
         self.reports = RunStore(spark, f"{root}/reports", "intake")
         self.quarantine = RunStore(spark, f"{root}/quarantine", "intake")
+        self.applied_files = RunStore(spark, f"{root}/applied_files", "intake")
 
     def start_loans(self, data_dir: str) -> None:
         """Copy the raw loan table into the store, unless an earlier run has."""
@@ -78,23 +79,30 @@ class BureauStore:
         return self.reports.table(intake).read()
 
 
-def _take_in_all(store: BureauStore, data_dir: str) -> DataFrame:
-    return store.take_in(read_table(store.spark, data_dir, BUREAU_FILES), new_version_name())
-
-
 def apply_deliveries(store: BureauStore, data_dir: str) -> DataFrame:
-    """Update the stored features and loans from the delivered files; return who was touched.
+    """Update the stored features and loans from the files not yet applied; return who was touched.
 
-    The first run starts both tables from the raw data. Running again changes nothing.
+    The first run starts both tables from the raw data. Files are marked as applied last, so the
+    run after a stop repeats the same intake, and that is harmless at every step.
     """
     store.start_loans(data_dir)
     store.start_features(data_dir)
-    reports = _take_in_all(store, data_dir)
+    files = read_table(store.spark, data_dir, BUREAU_FILES)
+    if finished := store.applied_files.runs():
+        pending = files.select("file_id").join(store.applied_files.read_all(), "file_id", "anti")
+        files = KeyScope(checkpoint(pending), "file_id").restrict(files)
+    intake = f"run_{len(finished):06d}"
+    reports = store.take_in(files, intake)
     touched = store.refresh_features(data_dir, reports)
     merge_reports(store.loans, reports)
+    store.applied_files.write(intake, files.select("file_id", "file_name"))
     return touched
 
 
+def _take_in_all(store: BureauStore, data_dir: str) -> DataFrame:
+    return store.take_in(read_table(store.spark, data_dir, BUREAU_FILES), "all")
+
+
 def bureau_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line as stored: typed if accepted, or with the reason for its quarantine."""
     store = BureauStore(spark, new_folder(spark, "bureau"))

@@ -12,8 +12,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.functions.reshape import small_table
+from lendlens.operators.learners import DecisionTree
+from lendlens.plans.training import TrainingSettings
 from lendlens.sources.schemas import APPLICANT, BUREAU_FILES, RAW_TABLES, TableSchema, column_role
 
+# A model that fits in moments, for tests that are about everything around it.
+QUICK_SETTINGS = TrainingSettings(5, DecisionTree(max_depth=2), ranker=DecisionTree(max_depth=2))
+
 
 def raw_rows(spark: SparkSession, schema: TableSchema, columns: str, *rows: tuple) -> DataFrame:
     """A raw table with values in the named columns, and null in all others."""
@@ -22,6 +27,14 @@ def raw_rows(spark: SparkSession, schema: TableSchema, columns: str, *rows: tupl
     return small_table(spark, [[r.get(name) for name in schema.columns] for r in records], ddl)
 
 
+def linked_tables(source_dir: str, folder: Path, without: str) -> str:
+    """A data folder with the raw tables of another, except one that the test supplies itself."""
+    folder.mkdir()
+    for name in (f"{schema.name}.parquet" for schema in RAW_TABLES if schema.name != without):
+        (folder / name).symlink_to(Path(source_dir, name).resolve())
+    return str(folder)
+
+
 def write_parts(table: pa.Table, folder: Path, n_parts: int, only: range | None = None) -> None:
     """Deal a table's rows out at random to ``n_parts`` files, and write some or all of them."""
     folder.mkdir(parents=True, exist_ok=True)

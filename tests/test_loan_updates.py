@@ -1,3 +1,7 @@
+from pathlib import Path
+from unittest.mock import patch
+
+import pyarrow.parquet as pq
 import pytest
 
 from lendlens.operators import loan_updates
@@ -5,8 +9,8 @@ from lendlens.operators.history import attach, bureau_rollup
 from lendlens.plans import ingestion_sql
 from lendlens.plans.ingestion import BureauStore, apply_deliveries
 from lendlens.sources.schemas import APPLICANT, BUREAU, BUREAU_BALANCE, BUREAU_FILES
-from tests.comparison import assert_matches_sql, rows_of
-from tests.made_up import raw_rows
+from tests.comparison import assert_matches_sql, rows_of, run_sql
+from tests.made_up import linked_tables, raw_rows, write_parts
 
 COLUMNS = "sk_id_bureau sk_id_curr days_credit_update credit_active credit_currency"
 
@@ -61,10 +65,22 @@ def test_a_moved_loan_counts_only_for_its_new_holder(spark, table, store):
     assert rows_of(features) == [(1, 1, -5), (2, 0, None), (3, 1, -1), (4, 1, -5)]
 
 
-def test_applying_the_deliveries_again_changes_nothing(spark, tiny_dir, tmp_path):
-    store = BureauStore(spark, str(tmp_path))
-    for _ in range(2):
-        apply_deliveries(store, tiny_dir)
+def test_each_file_is_applied_once_despite_stops_and_repeats(spark, small_dir, tmp_path):
+    data_dir = linked_tables(small_dir, tmp_path / "data", without=BUREAU_FILES.name)
+    files = pq.read_table(f"{small_dir}/bureau_files.parquet")
+    store = BureauStore(spark, str(tmp_path / "store"))
+    write_parts(files, Path(data_dir, "bureau_files.parquet"), 2, only=range(1))
+    apply_deliveries(store, data_dir)
+
+    write_parts(files, Path(data_dir, "bureau_files.parquet"), 2, only=range(1, 2))
+    stop = patch.object(store.applied_files, "write", side_effect=InterruptedError)
+    with stop, pytest.raises(InterruptedError):
+        apply_deliveries(store, data_dir)
+    assert not apply_deliveries(store, data_dir).isEmpty()
+    assert apply_deliveries(store, data_dir).isEmpty()
+
     features = f"SELECT * EXCLUDE (touched) FROM ({ingestion_sql.BUREAU_FEATURES_REFRESH_SQL})"
-    assert_matches_sql(store.features.read(), features, tiny_dir)
-    assert_matches_sql(store.loans.read(), ingestion_sql.BUREAU_UPSERT_SQL, tiny_dir)
+    assert_matches_sql(store.features.read(), features, small_dir)
+    assert_matches_sql(store.loans.read(), ingestion_sql.BUREAU_UPSERT_SQL, small_dir)
+    n_lines = store.reports.read_all().count() + store.quarantine.read_all().count()
+    assert n_lines == run_sql(ingestion_sql.BUREAU_CSV_INGEST_SQL, small_dir).num_rows

@@ -1,6 +1,5 @@
 """The streams must end like their batch jobs, whatever the batching and despite a stop."""
 
-import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,25 +7,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lendlens.plans import features_sql, ingestion_sql
+from lendlens.plans import features_sql, ingestion_sql, scoring, training
 from lendlens.plans.ingestion import BureauStore
-from lendlens.sources.schemas import HISTORY_TABLES
+from lendlens.sources.model_store import ModelStore
 from lendlens.streaming import aggregates, applications, deliveries
 from tests.comparison import assert_matches_sql, rows_of
-from tests.made_up import write_parts
+from tests.made_up import QUICK_SETTINGS, linked_tables, write_parts
 
 
 def stream_with_a_stop(spark, make_job, table_name, source_dir, folder):
     """Deliver a table in three files, and lose the job just after it stored the second."""
-    data_dir, root = folder / "data", str(folder / "state")
-    data_dir.mkdir()
-    for schema in HISTORY_TABLES:
-        if schema.name != table_name:
-            shutil.copy(Path(source_dir, f"{schema.name}.parquet"), data_dir)
+    data_dir, root = linked_tables(source_dir, folder / "data", table_name), str(folder / "state")
     rows = pq.read_table(Path(source_dir, f"{table_name}.parquet"))
-    arrivals = data_dir / f"{table_name}.parquet"
+    arrivals = Path(data_dir, f"{table_name}.parquet")
     write_parts(rows, arrivals, 3, only=range(2))
-    job = make_job(spark, str(data_dir), root, files_per_batch=1)
+    job = make_job(spark, data_dir, root, files_per_batch=1)
     stored = []
 
     def write_then_stop(batch, name):
@@ -38,7 +33,7 @@ def stream_with_a_stop(spark, make_job, table_name, source_dir, folder):
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         replace(job, write_batch=write_then_stop).catch_up()
     write_parts(rows, arrivals, 3, only=range(2, 3))
-    return make_job(spark, str(data_dir), root).catch_up()
+    return make_job(spark, data_dir, root).catch_up()
 
 
 def test_balance_summaries(spark, tiny_dir, tmp_path):
@@ -59,6 +54,18 @@ def test_application_features(spark, tiny_dir, tmp_path):
     assert_matches_sql(result.drop("batch"), f"FROM {features_sql.SCORING_MART}", tiny_dir)
 
 
+def test_scores(spark, tiny_dir, tmp_path):
+    models = ModelStore(spark, str(tmp_path / "models"))
+    training.train(models, tiny_dir, QUICK_SETTINGS)
+
+    def job(_, *folders, **pace):
+        return applications.scoring_job(models, *folders, **pace)
+
+    result = stream_with_a_stop(spark, job, "application_test", tiny_dir, tmp_path)
+    batch = scoring.read_run(models, scoring.score(models, tiny_dir))
+    assert rows_of(result.drop("batch")) == rows_of(batch.drop("threshold"))
+
+
 def test_bureau_upserts_and_their_quarantine(spark, small_dir, tmp_path):
     job = deliveries.bureau_upsert_job
     result = stream_with_a_stop(spark, job, "bureau_files", small_dir, tmp_path)
@@ -78,6 +85,24 @@ def test_stored_bureau_features_follow_the_stream(spark, rough_dir, tmp_path):
     assert_matches_sql(store.features.read(), features, rough_dir)
 
 
+def test_a_running_stream_picks_up_new_files(spark, tiny_dir, tmp_path):
+    balances = pq.read_table(Path(tiny_dir, "bureau_balance.parquet"))
+    arrivals = tmp_path / "bureau_balance.parquet"
+    write_parts(balances, arrivals, 2, only=range(1))
+    write_parts(balances, tmp_path / "late", 2, only=range(1, 2))
+    job = aggregates.balance_summary_job(spark, str(tmp_path), str(tmp_path / "state"))
+    query = job.start(interval="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        (arrivals / "part-1.parquet").hardlink_to(tmp_path / "late" / "part-1.parquet")
+        # The first wait may end with a look at the folder that began before the file came.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.read(), features_sql.BUREAU_BALANCE_SUMMARY_SQL, tiny_dir)
+
+
 def test_a_lone_csv_file_can_be_streamed(spark, tmp_path):
     text = "STATUS,MONTHS_BALANCE,SK_ID_BUREAU\n1,-2,7\nC,-1,7\n"
     (tmp_path / "bureau_balance.csv").write_text(text)

@@ -7,17 +7,14 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from lendlens.operators.learners import DecisionTree
 from lendlens.operators.sampling import TRAINING_SHARES
 from lendlens.plans import scoring, training
-from lendlens.plans.training import Predictor, Preparation, TrainingSettings
+from lendlens.plans.training import Predictor, Preparation
 from lendlens.sources.model_store import ModelStore, Release
-from lendlens.sources.schemas import HISTORY_TABLES
 from lendlens.streaming.applications import compare_with_batch
 from tests import brute_force
 from tests.comparison import assert_stratified, rows_of
-
-QUICK = TrainingSettings(5, DecisionTree(max_depth=2), ranker=DecisionTree(max_depth=2))
+from tests.made_up import QUICK_SETTINGS, linked_tables
 
 
 @pytest.fixture(scope="module")
@@ -73,10 +70,9 @@ class TestProductionModel:
         with_inputs = whole.merge(batch.to_pandas())
         assert with_inputs.prob.corr(with_inputs.ext_source_2) < -0.25
 
-        pq.write_table(batch.slice(40, 7), tmp_path / "application_test.parquet")
-        for name in (f"{schema.name}.parquet" for schema in HISTORY_TABLES):
-            (tmp_path / name).symlink_to(Path(small_dir, name))
-        few = scoring.read_run(store, scoring.score(store, str(tmp_path), "few")).toPandas()
+        few_dir = linked_tables(small_dir, tmp_path / "few", without="application_test")
+        pq.write_table(batch.slice(40, 7), Path(few_dir, "application_test.parquet"))
+        few = scoring.read_run(store, scoring.score(store, few_dir, "few")).toPandas()
         assert len(few.merge(whole)) == 7
         assert {"few", "whole"} <= set(store.predictions.runs())
         kept = Preparation.load(store.version("v1")).columns
@@ -93,8 +89,8 @@ def test_a_stopped_run_publishes_nothing_and_goes_on_from_its_stored_steps(
     spark, tiny_dir, tmp_path, monkeypatch
 ):
     store = ModelStore(spark, str(tmp_path))
-    training.train(store, tiny_dir, QUICK, "v1")
-    with_fences = replace(QUICK, treat_outliers=True, threshold=0.3)
+    training.train(store, tiny_dir, QUICK_SETTINGS, "v1")
+    with_fences = replace(QUICK_SETTINGS, treat_outliers=True, threshold=0.3)
 
     def stop(*_):
         raise InterruptedError
@@ -105,7 +101,7 @@ def test_a_stopped_run_publishes_nothing_and_goes_on_from_its_stored_steps(
     assert store.published() == Release("v1", 0.4)
 
     with pytest.raises(ValueError, match="other settings"):
-        training.train(store, tiny_dir, QUICK, "v2")
+        training.train(store, tiny_dir, QUICK_SETTINGS, "v2")
     second = training.train(store, "raw tables are no longer needed", with_fences, "v2")
     assert store.published() == Release("v2", 0.3)
     assert store.auc_log.runs() == ["v1", "v2"]
