@@ -137,11 +137,11 @@ def count_outcomes(
     """
     names = [*requirements, "kept"]
     failures = [F.when(~holds(met), place) for place, met in enumerate(requirements.values())]
-    judged = table.select(
+    checked = table.select(
         F.coalesce(*failures, F.lit(len(requirements))).alias("place"),
         (F.lit(1) if weight is None else weight).alias("weight"),
     )
     counts = [F.sum(F.when(F.col("place") == i, F.col("weight"))) for i in range(len(names))]
-    totals = judged.agg(F.array(*counts).alias("counts"))
+    totals = checked.agg(F.array(*counts).alias("counts"))
     outcomes = totals.select(explode_together(outcome=text_array(names), n_rows=F.col("counts")))
     return outcomes.fillna(0, ["n_rows"])

@@ -122,7 +122,7 @@ class ColumnChoice:
         return [*self.nominal, *self.numeric]
 
     def outcomes(self) -> dict[str, str]:
-        """For every judged column, 'kept' or the rule that removed it."""
+        """For every assessed column, 'kept' or the rule that removed it."""
         return {
             **dict.fromkeys(self.kept, "kept"),
             **dict.fromkeys(self.single_category, "single_category"),

@@ -35,7 +35,8 @@ def _bin_extent() -> list[Column]:
 def magnitude_bins(columns: ColumnSet, *further: Column) -> DataFrame:
     """The first pass: ``size``, ``low``, ``high`` and any ``further`` aggregates of each bin.
 
-    Bin numbers never fall as the value rises, whatever its range. Nulls are in the null bin.
+    Bin numbers never fall as the value rises, and all doubles together fill fewer than 400,000
+    bins. Nulls are in the null bin.
     """
     value = F.col(VALUE)
     magnitude = F.ceil((F.log(F.abs(value)) + _LOG_OFFSET) * _BINS_PER_LOG_UNIT)

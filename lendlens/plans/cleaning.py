@@ -101,14 +101,14 @@ def status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def _bureau_outcomes(applications: DataFrame, history: CreditHistory) -> DataFrame:
     """Loans are counted per applicant before the join, so one with very many adds no skew."""
     rules = {**cleaning.bureau_report_requirements(), **cleaning.bureau_status_requirements()}
-    verdicts = (
+    outcomes = (
         _settled_loans(history.bureau, history.bureau_balance)
         .groupBy(APPLICANT, *(met.alias(name) for name, met in rules.items()))
         .count()
         .join(applications.select(APPLICANT, F.lit(True).alias("scope")), APPLICANT, "left")
     )
     requirements = {name: F.col(name) for name in ("scope", *rules)}
-    return cleaning.count_outcomes(verdicts, requirements, weight=F.col("count"))
+    return cleaning.count_outcomes(outcomes, requirements, weight=F.col("count"))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

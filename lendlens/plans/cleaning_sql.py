@@ -31,7 +31,7 @@ def balance_summary(n_years: int = 6) -> str:
         SELECT sk_id_bureau,
                months_balance AS month_latest_update,
                {STATE_OF_STATUS} AS status_ref,
-               count(*) FILTER (status IN ('1', '2', '3', '4', '5'))
+               count(if(status IN ('1', '2', '3', '4', '5'), status, NULL))
                    OVER (PARTITION BY sk_id_bureau) AS count_month_dpd
         FROM bureau_balance
         WHERE months_balance > -12 * {n_years}
@@ -62,9 +62,9 @@ def _fences(source: str, column: str) -> str:
 
 def _capped(training: str) -> str:
     return ", ".join(
-        f"""(SELECT CASE WHEN a.{name} < lower_fence THEN lower_fence
-                         WHEN a.{name} > upper_fence THEN upper_fence ELSE a.{name} END
-             FROM {_fences(training, name)}) AS {name}"""
+        f"""if(a.{name} IS NULL, NULL, least(
+                greatest(a.{name}, (SELECT lower_fence FROM {_fences(training, name)})),
+                (SELECT upper_fence FROM {_fences(training, name)}))) AS {name}"""
         for name in CAPPED_COLUMNS
     )
 
@@ -118,7 +118,7 @@ STATUS_RECONCILIATION_SQL = f"""
     GROUP BY ALL"""
 
 CLEANING_FUNNEL_SQL = f"""
-    WITH judged (table_name, outcome) AS (
+    WITH checked (table_name, outcome) AS (
         SELECT 'bureau', CASE
             WHEN sk_id_curr NOT IN (SELECT sk_id_curr FROM application_train) THEN 'scope'
             WHEN (credit_currency = 'currency 1') IS NOT TRUE THEN 'currency'
@@ -145,7 +145,7 @@ CLEANING_FUNNEL_SQL = f"""
         ('bureau_balance', ['look_back', 'kept']),
         ('pos_cash_balance', ['look_back', 'kept']),
         ('installments_payments', ['completeness', 'kept']))
-    SELECT table_name, outcome, count(judged.outcome) AS n_rows
+    SELECT table_name, outcome, count(checked.outcome) AS n_rows
     FROM (SELECT table_name, unnest(outcomes) AS outcome FROM possible)
-    LEFT JOIN judged USING (table_name, outcome)
+    LEFT JOIN checked USING (table_name, outcome)
     GROUP BY ALL"""

@@ -40,13 +40,13 @@ BUREAU_CSV_INGEST_SQL = rf"""
         FROM split
         JOIN (SELECT file_id, fields AS header FROM split WHERE line_no = 1) USING (file_id)
         WHERE line_no > 1 AND line <> ''),
-    judged AS (
+    checked AS (
         SELECT *, CASE WHEN fits IS NOT TRUE THEN 'bad_shape'
                        WHEN {_BAD_NUMBER} THEN 'bad_number'
                        WHEN sk_id_bureau IS NULL OR sk_id_curr IS NULL THEN 'missing_key'
                   END AS reject_reason
         FROM bound)
-    SELECT file_id, line_no, reject_reason, {_TYPED} FROM judged"""
+    SELECT file_id, line_no, reject_reason, {_TYPED} FROM checked"""
 
 _ACCEPTED = f"""(
     SELECT {_COLUMNS}, file_id, line_no FROM ({BUREAU_CSV_INGEST_SQL})

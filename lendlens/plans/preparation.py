@@ -39,7 +39,7 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, APPLICATION_TRAIN).select(APPLICANT, LABEL)
 
 
-def _judged_mart(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ColumnChoice]:
+def _assessed_mart(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ColumnChoice]:
     """The wide table, stored so that each pass reads only its own columns, and what to keep."""
     stored = StoredTable(spark, new_folder(spark, "mart"))
     stored.write(training_mart(spark, data_dir))
@@ -103,7 +103,7 @@ def drop_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """How keeping only applications without missing features would shift the class balance."""
-    mart, choice = _judged_mart(spark, data_dir)
+    mart, choice = _assessed_mart(spark, data_dir)
     per_class = (
         mart.select(LABEL, encoding.count_missing(F.array(*choice.numeric)).alias("n_missing"))
         .groupBy(LABEL)
@@ -113,6 +113,7 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("n_missing").alias("n_missing_values"),
         )
     )
+    # By now there is one row per class.
     both_classes = Window.partitionBy()
     return per_class.withColumns(
         {
@@ -208,7 +209,7 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring batch's model inputs, by a transform fitted on training data and stored."""
     store = Revisions(spark, new_folder(spark, "encoding"))
-    store.commit(asdict(Encoding.fit(*_judged_mart(spark, data_dir))))
+    store.commit(asdict(Encoding.fit(*_assessed_mart(spark, data_dir))))
     fitted = Encoding.from_dict(store.newest().manifest)
     inputs = explode_together(
         feature_no=F.sequence(F.lit(1), F.lit(len(fitted.names))),
@@ -220,7 +221,7 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, data_dir: str, n_features: int = N_FEATURES) -> DataFrame:
     """The production model's candidate inputs with their importance, and which are selected."""
-    mart, choice = _judged_mart(spark, data_dir)
+    mart, choice = _assessed_mart(spark, data_dir)
     fitted = Encoding.fit(mart, choice)
     ranking = FeatureRanking.fit(fitted.apply(mart, [APPLICANT, LABEL]), fitted.names)
     selected = {entry.position for entry in ranking.selected(n_features)}
