@@ -28,16 +28,14 @@ _NUMBER_PATTERNS = {
 
 
 def _fields(line: Column) -> Column:
-    """A line's fields without their quotes, or null if its quoting is broken."""
+    """A line's fields as written, or null if its quoting is broken."""
+    matches = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_FORMED), matches)
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
 
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_FORMED), F.transform(as_written, unquoted)
-    )
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _typed(text: Column, data_type: str) -> Column:
@@ -54,7 +52,7 @@ def _data_lines(files: DataFrame) -> DataFrame:
     return (
         files.where(F.col("file_name").endswith(".csv"))
         .select("file_id", F.split("csv_text", r"\r?\n").alias("lines"))
-        .withColumn("header", _fields(F.get("lines", 0)))
+        .withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquoted))
         .select(
             "file_id",
             "lines",
@@ -75,7 +73,7 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     the bureau columns, and a rejected one has its ``raw_line`` instead.
     """
     texts = [
-        F.get("fields", F.col("positions")[index] - 1).alias(name)
+        _unquoted(F.get("fields", F.col("positions")[index] - 1)).alias(name)
         for index, name in enumerate(BUREAU.columns)
     ]
     bound = (
