@@ -98,7 +98,7 @@ def _overlaps(
     earlier_items: Sequence[list[str] | None],
 ) -> Iterator[tuple]:
     """One ``_OVERLAP`` per text: what this automaton finds, united with the earlier passes."""
-    words = Words.split(texts, ALPHANUMERIC)
+    words = Words(texts, ALPHANUMERIC)
     hits = [[(span["start"], span["end"]) for span in spans or ()] for spans in earlier_spans]
     items = [set(ids or ()) for ids in earlier_items]
     for row, first, end, item_ids in automaton.occurrences(words):

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lendlens.llm.kernels.arrays import record_batch
+
 _ROWS_AT_ONCE = 1024
 
 
@@ -44,7 +46,7 @@ def map_small_groups(
         )
         results = (row for _, own in groupby(records, itemgetter(group)) for row in work(list(own)))
         for chunk in batched(results, _ROWS_AT_ONCE):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(schema)))
+            yield record_batch(chunk, schema)
 
     together = rows.repartition(group).sortWithinPartitions(group)
     return together.mapInArrow(run, from_arrow_schema(schema))

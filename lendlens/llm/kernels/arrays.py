@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -11,13 +11,29 @@ import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 
 # Texts are worked on in chunks of about this size, which bounds a task's temporary arrays.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
+
+# An odd number without a pattern in its bits: 2 ** 64 over the golden ratio.
+MULTIPLIER = 0x9E3779B97F4A7C15
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit numbers one to one."""
+    values = values ^ values >> np.uint64(32)
+    values *= np.uint64(MULTIPLIER)
+    values ^= values >> np.uint64(29)
+    return values
 
 
 def bounds_of(lengths: ArrayLike) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
+def as_binary(bounds: np.ndarray, data: bytes | np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """The item that each flat position belongs to."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -51,6 +67,10 @@ def without_spans[Text: (str, bytes)](text: Text, spans: list[tuple[int, int]])
     return text[:0].join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
 
+def record_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
 def text_chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
     """Consecutive rows and their whole texts, about ``n_bytes`` at a time."""
     before = bounds_of(pc.binary_length(texts).to_numpy())[:-1]

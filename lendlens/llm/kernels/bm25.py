@@ -27,7 +27,7 @@ class TermStatistics:
 
     def weigh(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(text, term, weight)`` in the order of texts and terms."""
-        words = Words.split(texts, ALPHANUMERIC)
+        words = Words(texts, ALPHANUMERIC)
         text, term, count = words.bag(TERM_BITS)
         holders = self.docs_with_term[term]
         rarity = np.log1p((self.n_docs - holders + 0.5) / (holders + 0.5))

@@ -52,7 +52,7 @@ class Similarity:
 
     def shingle_sets(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """Sorted 64-bit hashes. A text of too few words is one shingle, and one of none has none."""
-        words = Words.split(texts, SPACED)
+        words = Words(texts, SPACED)
         hashes, sets = words.hashes(), []
         for start, end in pairwise(words.bounds.tolist()):
             own = hashes[start:end]

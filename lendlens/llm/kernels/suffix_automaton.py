@@ -21,12 +21,12 @@ class ItemAutomaton:
     """
 
     def __init__(self, items: Sequence[tuple[str, bytes]], window_of: Callable[[int], int]):
-        words = Words.split([text for _, text in items], ALPHANUMERIC)
-        self._vocabulary = words.vocabulary
-        self._neighbours = pa.array(np.unique(self._pairs(words.codes)))
+        words = Words([text for _, text in items], ALPHANUMERIC)
+        self._vocabulary, codes = words.coded()
+        self._neighbours = pa.array(np.unique(self._pairs(codes)))
         self._moves: list[dict[int, int]] = [{}]
         self._link, self._longest = [-1], [0]
-        sequences = [words.codes[start:end].tolist() for start, end in pairwise(words.bounds)]
+        sequences = [codes[start:end].tolist() for start, end in pairwise(words.bounds)]
         for sequence in sequences:
             state = _ROOT
             for word in sequence:
@@ -84,8 +84,8 @@ class ItemAutomaton:
 
     def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, set[str]]]:
         """The text, first word, end word and items of every window that occurs in ``words``."""
-        known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()
-        codes = known[words.codes]
+        vocabulary, own_codes = words.coded()
+        codes = pc.index_in(vocabulary, self._vocabulary).fill_null(-1).to_numpy()[own_codes]
         # No match crosses two words that are neighbours in no item, so most text is never walked.
         opens = np.ones(len(codes) + 1, bool)
         opens[1:-1] = ~np.asarray(pc.is_in(pa.array(self._pairs(codes)), self._neighbours))

@@ -17,7 +17,15 @@ import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from lendlens.llm.kernels.arrays import bounds_of, owners, ranges, run_heads
+from lendlens.llm.kernels.arrays import (
+    MULTIPLIER,
+    as_binary,
+    bounds_of,
+    mixed,
+    owners,
+    ranges,
+    run_heads,
+)
 from lendlens.llm.kernels.loser_tree import merge_runs
 
 MAX_WINDOW = 255
@@ -27,7 +35,6 @@ SPAN = np.dtype([("start", "<u4"), ("length", "<u2")])
 _HEADER = np.dtype(
     [("shared", "u1"), ("right", "u1"), ("left", "u1"), ("anchor", "<u4"), ("doc_id", "<i8")]
 )
-_MULTIPLIER = 0x9E3779B97F4A7C15
 _PLACE_BITS = np.uint64(0xFFFF)
 _WINDOWS_AT_ONCE = 1 << 15
 
@@ -65,15 +72,15 @@ class Block:
         text = np.searchsorted(self.starts[1:-1], anchor, "right")
         last = np.minimum(np.append(first[1:], n_windows), self.starts[text + 1] - self.window) - 1
         first = np.maximum(first, self.starts[text])
-        return Suffixes(_mixed(head_hash), anchor, first, last, text).take(first <= last)
+        return Suffixes(mixed(head_hash), anchor, first, last, text).take(first <= last)
 
     def _anchors_from(self, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         def hash_step(before: np.ndarray, after: np.ndarray, step: int) -> np.ndarray:
-            return before * np.uint64(pow(_MULTIPLIER, step, 2**64)) + after
+            return before * np.uint64(pow(MULTIPLIER, step, 2**64)) + after
 
         reach = left_reach(self.window)
         stretch = self._bytes[start : start + _WINDOWS_AT_ONCE + self.window - 1]
-        hashes = _slide(stretch * np.uint64(_MULTIPLIER), self.window - reach, hash_step)
+        hashes = _slide(stretch * np.uint64(MULTIPLIER), self.window - reach, hash_step)
         placed = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
         lowest = _slide(placed, reach + 1, lambda before, after, _: np.minimum(before, after))
         first = np.flatnonzero(run_heads(lowest))
@@ -86,8 +93,8 @@ class Block:
         starts = ranges(suffixes.first, counts)
         hashes = np.zeros(len(starts), np.uint64)
         for offset in range(self.window):
-            hashes = (hashes + self._bytes[starts + offset]) * np.uint64(_MULTIPLIER)
-        return Suffixes(_mixed(hashes), starts, starts, starts, np.repeat(suffixes.text, counts))
+            hashes = (hashes + self._bytes[starts + offset]) * np.uint64(MULTIPLIER)
+        return Suffixes(mixed(hashes), starts, starts, starts, np.repeat(suffixes.text, counts))
 
     def sorted_runs(
         self, suffixes: Suffixes, bucket: np.ndarray
@@ -131,8 +138,7 @@ def repeated_spans(runs: Sequence[bytes], window: int) -> Iterator[tuple[int, np
     unpacked = list(zip(*map(_unpack, runs)))
     bounds = bounds_of([len(each) for each in unpacked[0]])
     headers, tails, lefts = map(np.concatenate, unpacked)
-    buffers = [None, *map(pa.py_buffer, (bounds_of(headers["right"] - headers["shared"]), tails))]
-    strings = pa.Array.from_buffers(pa.large_binary(), len(headers), buffers)
+    strings = as_binary(bounds_of(headers["right"] - headers["shared"]), tails)
     order, shared = merge_runs(bounds, headers["shared"].tolist(), strings.to_numpy(False))
 
     reach = left_reach(window)
@@ -200,11 +206,6 @@ def _slide(
     return values
 
 
-def _mixed(hashes: np.ndarray) -> np.ndarray:
-    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(_MULTIPLIER)
-    return hashes ^ hashes >> np.uint64(32)
-
-
 def _within(lengths: np.ndarray, width: int) -> np.ndarray:
     return np.arange(width, dtype=np.uint8) < lengths[:, None]
 

@@ -36,7 +36,7 @@ N_FEATURES = _FIRST_WORD_SLOT + (1 << WORD_BITS)
 def describe(texts: Sequence[bytes], metadata: np.ndarray) -> SparseRows:
     """One row of features per text. ``metadata`` has a row of hashes for each."""
     n = len(texts)
-    words = Words.split(texts, SPACED)
+    words = Words(texts, SPACED)
     row, slot, count = words.bag(WORD_BITS)
     share = count / words.counts[row]
     fixed_slots = np.hstack([np.tile(np.arange(N_DENSE), (n, 1)), N_DENSE + metadata])

@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
-import json
 import os
+import re
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import batched, islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 from xxhash import xxh32_hexdigest
 
+from lendlens.llm.kernels.arrays import bounds_of, ranges
 from lendlens.llm.kernels.words import VERBATIM, Words
 
 DEFAULT_FILE = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 256
+
+# Remembering words takes 24 bytes for each of 2 ** SLOT_BITS slots.
+SLOT_BITS = 22
+
+_SLOT = np.dtype([("hash", "u8"), ("start", "u4"), ("length", "u4")])
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]{0,8})")
+# The shortcut for plain words is taken only with a tokenizer that agrees with it on these.
+_PROBES = ("the", "McQueen,", "Ärgerß!?", "SÍàÿ).")
+# Byte-level vocabularies write the unprintable bytes as the characters from 256 on.
+_BYTE_STAND_INS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def tokenizer_path(name: str = DEFAULT_FILE) -> str:
@@ -33,48 +41,72 @@ def tokenizer_version(path: str) -> str:
 
 
 class Encoder:
-    """Encodes whole texts without special tokens, truncation or padding."""
+    """Encodes whole texts without added special tokens, truncation or padding.
+
+    A vocabulary that marks word ends drops white space, so a word's ids do not depend on its
+    neighbours. They are then remembered in a table of fixed size, under the word's 64-bit hash.
+    """
 
-    def __init__(self, path: str):
-        definition = Path(path).read_text(encoding="utf-8")
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, path: str, slot_bits: int = SLOT_BITS):
+        self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        # A vocabulary that marks word ends drops white space, so no token depends on another word.
-        self._by_word = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        self._remembered: dict[bytes, bytes] = {}
+        self._model = self._tokenizer.model
+        self._by_word = bool(getattr(self._model, "end_of_word_suffix", None))
+        self._encode_punctuation = lru_cache(4096)(self._encode_text)
+        agrees = all(self._encode_plain_word(word) == self._encode_text(word) for word in _PROBES)
+        self._encode_word = self._encode_plain_word if agrees else self._encode_text
+        self._shift = np.uint64(64 - slot_bits)
+        self._slots = np.zeros(1 << slot_bits, _SLOT)
+        self._ids = np.empty(2 << slot_bits, ID_TYPE)
+        self._n_ids = 0
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         if not self._by_word:
-            strings = [text.decode(errors="replace") for text in texts]
-            encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            return [np.array(each.ids, ID_TYPE) for each in encoded]
-        words = Words.split(texts, VERBATIM)
-        in_order = pa.array(self._recall(words.distinct()), pa.large_binary()).take(words.codes)
-        _, offsets, ids = in_order.buffers()
-        cuts = np.frombuffer(offsets, np.int64)[words.bounds] // ID_TYPE.itemsize
-        flat = np.frombuffer(ids, ID_TYPE, cuts[-1])
-        return [flat[start:end] for start, end in pairwise(cuts)]
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        """The packed ids of each word. Frequent words come early, so the first ones are kept."""
-        packed = list(map(self._remembered.get, words))
-        unknown = [i for i, ids in enumerate(packed) if ids is None]
-        for places in batched(unknown, _WORDS_PER_CALL):
-            for place, ids in zip(places, self._encode_words([words[i] for i in places])):
-                packed[place] = ids
-        room = MAX_REMEMBERED_WORDS - len(self._remembered)
-        self._remembered.update(
-            (words[i], packed[i]) for i in islice(unknown, room) if len(words[i]) <= 32
-        )
-        return packed
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        strings = [word.decode(errors="replace") for word in words]
-        encoded = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, ID_TYPE).tobytes()
-        cuts = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [ids[start:end] for start, end in pairwise(cuts.tolist())]
+            return [np.array(self._encode_text(t.decode(errors="replace")), ID_TYPE) for t in texts]
+        if 8 * self._n_ids > 7 * len(self._ids):
+            self._slots[:], self._n_ids = 0, 0
+        words = Words(texts, VERBATIM)
+        hashes = words.hashes()
+        found = self._slots.take(self._slot_of(hashes))
+        unknown = np.flatnonzero(found["hash"] != hashes)
+        new, first, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        if len(new):
+            found[unknown] = self._learn(new, words.spelled(unknown[first]))[which]
+        ids = self._ids[ranges(found["start"], found["length"])]
+        return [ids[start:end] for start, end in pairwise(bounds_of(found["length"])[words.bounds])]
+
+    def _slot_of(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> self._shift).view(np.int64)
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> np.ndarray:
+        ids, lengths = [], []
+        for word in words:
+            own = self._encode_word(word.decode(errors="replace"))
+            ids += own
+            lengths.append(len(own))
+        entries = np.empty(len(words), _SLOT)
+        entries["hash"], entries["length"] = hashes, lengths
+        entries["start"] = self._n_ids + bounds_of(entries["length"])[:-1]
+        end = self._n_ids + len(ids)
+        if end > len(self._ids):
+            self._ids = np.resize(self._ids, end)
+        self._ids[self._n_ids : end], self._n_ids = ids, end
+        self._slots[self._slot_of(hashes)] = entries
+        return entries
+
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_plain_word(self, word: str) -> list[int]:
+        """Hand Latin letters straight to the model: the steps before it cost twice what it does."""
+        if not (parts := _PLAIN_WORD.fullmatch(word)):
+            return self._encode_text(word)
+        letters, punctuation = parts[1].lower(), parts[2]
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTE_STAND_INS)
+        ids = [token.id for token in self._model.tokenize(letters)]
+        return ids + self._encode_punctuation(punctuation) if punctuation else ids
 
 
 @lru_cache(maxsize=1)

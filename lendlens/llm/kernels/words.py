@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from lendlens.llm.kernels.arrays import bounds_of, owners
+from lendlens.llm.kernels.arrays import as_binary, bounds_of, mixed, owners
 
 _BYTES = bytes(range(256))
 _SPACE = ord(" ")
@@ -27,39 +26,42 @@ SPACED = _alphabet(b" \t\n\v\f\r", fold_case=True)
 # Runs of ASCII letters, digits and anything beyond ASCII, with A-Z in lower case.
 ALPHANUMERIC = _alphabet(bytes(b for b in range(128) if not chr(b).isalnum()), fold_case=True)
 
+# By a word's length up to 8: the bits of a 64-bit load at its start that belong to it.
+_OWN_BITS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 
-@dataclass(frozen=True)
 class Words:
-    """All words of some texts in order, each as a ``code`` into the distinct ``vocabulary``."""
-
-    vocabulary: pa.Array
-    codes: np.ndarray
-    bounds: np.ndarray
-    _edges: np.ndarray
-    _text_starts: np.ndarray
-
-    @classmethod
-    def split(cls, texts: Sequence[bytes], alphabet: bytes) -> Words:
-        joined = np.frombuffer(b" ".join([b"", *texts, b""]).translate(alphabet), np.uint8)
-        inside = joined != _SPACE
-        edges = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
-        buffers = [None, *map(pa.py_buffer, (bounds_of(edges[:, 1] - edges[:, 0]), joined[inside]))]
-        coded = pa.Array.from_buffers(pa.large_binary(), len(edges), buffers).dictionary_encode()
-        text_starts = bounds_of([len(text) + 1 for text in texts])
-        bounds = np.searchsorted(edges.ravel(), text_starts) // 2
-        return cls(coded.dictionary, coded.indices.to_numpy(), bounds, edges, text_starts)
-
-    @property
-    def counts(self) -> np.ndarray:
-        """The number of words of each text."""
-        return np.diff(self.bounds)
-
-    def distinct(self) -> list[bytes]:
-        return self.vocabulary.to_numpy(zero_copy_only=False).tolist()
+    """All words of some texts in order. Those of text ``i`` start at number ``bounds[i]``."""
+
+    def __init__(self, texts: Sequence[bytes], alphabet: bytes):
+        self._joined = b" ".join([b"", *texts, b" " * 8]).translate(alphabet)
+        inside = np.frombuffer(self._joined, np.uint8) != _SPACE
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        self._starts, self._ends = edges[::2] + 1, edges[1::2] + 1
+        self._text_starts = 1 + bounds_of([len(text) + 1 for text in texts])
+        self.bounds = np.searchsorted(self._starts, self._text_starts)
+        self.counts = np.diff(self.bounds)
+
+    def spelled(self, numbers: np.ndarray) -> list[bytes]:
+        spans = zip(self._starts[numbers].tolist(), self._ends[numbers].tolist())
+        return [self._joined[start:end] for start, end in spans]
+
+    def coded(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words, and each word's position among them."""
+        offsets, letters = bounds_of(self._ends - self._starts), self._joined.translate(None, b" ")
+        encoded = as_binary(offsets, letters).dictionary_encode()
+        return encoded.dictionary, encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash for each word."""
-        return np.fromiter(map(xxh3_64_intdigest, self.distinct()), np.uint64)[self.codes]
+        """A 64-bit hash of each whole word. Two loads cover a word of up to 16 bytes."""
+        loads = np.ndarray(len(self._joined) - 7, "<u8", self._joined, strides=1)
+        lengths = self._ends - self._starts
+        first = loads[self._starts] & _OWN_BITS.take(lengths, mode="clip")
+        hashes = mixed(first) + lengths.view(np.uint64)
+        longer, longest = np.flatnonzero(lengths > 8), np.flatnonzero(lengths > 16)
+        hashes[longer] = mixed(hashes[longer]) ^ loads[self._ends[longer] - 8]
+        hashes[longest] = np.fromiter(map(xxh3_64_intdigest, self.spelled(longest)), np.uint64)
+        return mixed(hashes)
 
     def bag(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(text, slot, count)`` in order, with the words hashed into ``2 ** bits`` slots."""
@@ -69,5 +71,5 @@ class Words:
 
     def byte_span(self, text: int, first: int, end: int) -> tuple[int, int]:
         """Where a text's words from ``first`` up to ``end`` lie in that text."""
-        own, origin = self._edges[self.bounds[text] :], self._text_starts[text]
-        return int(own[first, 0] - origin), int(own[end - 1, 1] - origin)
+        before, origin = self.bounds[text], self._text_starts[text]
+        return self._starts[before + first] - origin, self._ends[before + end - 1] - origin

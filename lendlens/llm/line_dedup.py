@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from lendlens.llm.corpus import identified_texts
-from lendlens.llm.kernels.arrays import merge_spans, text_chunks, without_spans
+from lendlens.llm.kernels.arrays import merge_spans, record_batch, text_chunks, without_spans
 
 # A unit ends with the break that follows it, so removing it leaves no gap.
 UNIT_BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[ \t\r]*\n)+")}
@@ -105,12 +105,12 @@ class _Units:
                 for start, end in self._spans(text)
                 if (digest := self._digest(text[start:end]))
             ]
-            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_OCCURRENCES)))
+            yield record_batch(found, _OCCURRENCES)
 
     def rewrite(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in _decoded(batches):
             results = [(doc["doc_id"], *self._cut(text, doc["winners"] or ())) for doc, text in docs]
-            yield pa.RecordBatch.from_struct_array(pa.array(results, pa.struct(_RESULT)))
+            yield record_batch(results, _RESULT)
 
     def _cut(self, text: str, winners: list[int]) -> tuple:
         won = set(winners)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendlens.llm.corpus import identified_texts
-from lendlens.llm.kernels.arrays import text_chunks
+from lendlens.llm.kernels.arrays import record_batch, text_chunks
 from lendlens.llm.kernels.bm25 import N_TERMS, TERM_BITS, ShardIndex, TermStatistics
 from lendlens.llm.kernels.tokenizer import ID_TYPE, load_encoder
 from lendlens.llm.kernels.words import ALPHANUMERIC, Words
@@ -104,9 +104,9 @@ def _count_terms(texts: DataFrame) -> tuple[TermStatistics, int]:
         counters = np.zeros(n_counters, np.int64)
         for batch in batches:
             for _, chunk in text_chunks(batch["text"]):
-                words = Words.split(chunk, ALPHANUMERIC)
+                words = Words(chunk, ALPHANUMERIC)
                 np.add.at(counters, words.bag(TERM_BITS)[1], 1)
-                counters[N_TERMS:] += len(chunk), len(words.codes), sum(map(len, chunk))
+                counters[N_TERMS:] += len(chunk), words.bounds[-1], sum(map(len, chunk))
         used = np.flatnonzero(counters)
         yield pa.record_batch({"counter": used, "n": counters[used]})
 
@@ -158,7 +158,7 @@ def _pack_lane(
                     place = number * n_lanes + lane, offset
                     pieces.append((doc_ids[doc], start, n, lengths[doc], *place, *found_by, ids))
                     start, placed = start + n, placed + n
-            yield pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(_PIECES)))
+            yield record_batch(pieces, _PIECES)
 
 
 def _retrieval_order(
