@@ -27,7 +27,7 @@ def merge_runs(
     losers: list[int | None] = [None] * n_runs
 
     def climb(string: int, run: int) -> int | None:
-        """Play up from a run's leaf. While the tree fills, a string waits at the first free node."""
+        """Play up from a run's leaf. While the tree fills, a string waits at a free node."""
         node, known = (n_runs + run) >> 1, shared[string]
         while node:
             rival = losers[node]

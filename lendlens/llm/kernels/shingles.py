@@ -44,14 +44,16 @@ class Similarity:
 
     @cached_property
     def _word_weights(self) -> np.ndarray:
-        return np.random.default_rng(self.seed).integers(2**64, size=self.shingle_words, dtype="u8") | 1
+        random = np.random.default_rng(self.seed)
+        return random.integers(2**64, size=self.shingle_words, dtype=np.uint64) | 1
 
     @cached_property
     def _hash_functions(self) -> np.ndarray:
-        return np.random.default_rng(self.seed + 1).integers(2**32, size=(self.n_minima, 2), dtype="u4")
+        random = np.random.default_rng(self.seed + 1)
+        return random.integers(2**32, size=(self.n_minima, 2), dtype=np.uint32)
 
     def shingle_sets(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        """Sorted 64-bit hashes. A text of too few words is one shingle, and one of none has none."""
+        """Sorted 64-bit hashes. A text of too few words is one shingle; a blank one has none."""
         words = Words(texts, SPACED)
         hashes, sets = words.hashes(), []
         for start, end in pairwise(words.bounds.tolist()):
@@ -96,7 +98,8 @@ class Similarity:
                 on_right
                 & (~on_left | (ids > ids[row]))
                 & (labels != labels[row])
-                & (100 * np.minimum(sizes, sizes[row]) >= self.percent * np.maximum(sizes, sizes[row]))
+                & (100 * sizes >= self.percent * sizes[row])
+                & (100 * sizes[row] >= self.percent * sizes)
             )
             equal = signatures[others] == signatures[row]
             close = equal.sum(axis=(1, 2)) >= least_equal
@@ -108,7 +111,7 @@ class Similarity:
             yield tile[row]["tile"], ids[row], labels[row], partners.get(row, [])
 
     def confirm(self, tile: list[dict]) -> Iterator[tuple[int, int]]:
-        """Compare partners on their full sets. Yields just enough pairs of labels to connect them."""
+        """Compare partners on their full sets. Yields just enough links between their labels."""
         sets = self.shingle_sets([doc["text"] for doc in tile])
         known = {doc["doc_id"]: (doc["label"], own) for doc, own in zip(tile, sets)}
         parents = {doc["label"]: doc["label"] for doc in tile}

@@ -39,7 +39,8 @@ class ItemAutomaton:
         self._marked_suffix = [_ROOT] * len(self._link)
         for state in sorted(range(1, len(self._link)), key=self._longest.__getitem__):
             link = self._link[state]
-            self._marked_suffix[state] = link if link in self._windows else self._marked_suffix[link]
+            marked = link in self._windows
+            self._marked_suffix[state] = link if marked else self._marked_suffix[link]
 
     def _pairs(self, codes: np.ndarray) -> np.ndarray:
         return codes[:-1].astype(np.int64) << 32 | codes[1:]

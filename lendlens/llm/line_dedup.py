@@ -109,11 +109,11 @@ class _Units:
 
     def rewrite(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in _decoded(batches):
-            results = [(doc["doc_id"], *self._cut(text, doc["winners"] or ())) for doc, text in docs]
+            results = [(doc["doc_id"], *self._cut(text, doc["winners"])) for doc, text in docs]
             yield record_batch(results, _RESULT)
 
-    def _cut(self, text: str, winners: list[int]) -> tuple:
-        won = set(winners)
+    def _cut(self, text: str, winners: list[int] | None) -> tuple:
+        won = set(winners or ())
         lost = [
             (start, end)
             for start, end in self._spans(text)

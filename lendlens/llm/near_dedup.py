@@ -34,10 +34,20 @@ _SHINGLES_PER_DOC = 2000
 
 _BUCKET = ["pivot", "band"]
 _SKETCHES = pa.schema(
-    {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()}
+    {
+        "doc_id": pa.int64(),
+        "n_shingles": pa.int64(),
+        "digest": pa.binary(),
+        "signature": pa.binary(),
+    }
 )
 _SCREENED = pa.schema(
-    {"tile": pa.string(), "doc_id": pa.int64(), "label": pa.int64(), "partners": pa.list_(pa.int64())}
+    {
+        "tile": pa.string(),
+        "doc_id": pa.int64(),
+        "label": pa.int64(),
+        "partners": pa.list_(pa.int64()),
+    }
 )
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
@@ -98,7 +108,9 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity, block_docs: int
     # Once stored, the buckets meet the bands in a plain join, whose hot keys Spark splits.
     buckets = checkpoint(
         banded.groupBy("band", "minima")
-        .agg(F.min("doc_id").alias("pivot"), F.sum("weight").alias("total"), F.count("*").alias("n"))
+        .agg(
+            F.min("doc_id").alias("pivot"), F.sum("weight").alias("total"), F.count("*").alias("n")
+        )
         .where("n > 1")
     )
     return (

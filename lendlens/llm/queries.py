@@ -145,4 +145,5 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best matches among all embeddings for every fiftieth one."""
     vectors = read(spark, data_dir, "embeddings")
-    return top_k_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), N_NEIGHBOURS)
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_k_neighbours(vectors, queries, N_NEIGHBOURS)

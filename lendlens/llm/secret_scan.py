@@ -16,7 +16,7 @@ from lendlens.sources.scratch import checkpoint
 
 
 class Rule(NamedTuple):
-    """The secret is ``group`` of the pattern, which ends the match, if it also matches ``shape``."""
+    """The secret is the pattern's ``group``, which ends the match. It must have the ``shape``."""
 
     kind: str
     pattern: str
@@ -74,7 +74,8 @@ def scan_secrets(
     widely_held = (F.col("n_owners") >= example_owners) & (
         F.col("n_repositories") >= example_repositories
     )
-    verdict = F.when(widely_held, "example").when(F.col("n_owners") == 1, "live").otherwise("shared")
+    one_owner = F.col("n_owners") == 1
+    verdict = F.when(widely_held, "example").when(one_owner, "live").otherwise("shared")
     # Stored, both sides of each join below are plain shuffles, whose hot keys Spark splits.
     ownership = checkpoint(_ownership(found).withColumn("verdict", verdict))
     judged = found.join(ownership, "digest").where(

@@ -75,11 +75,11 @@ def remove_repeated_passages(
     def at_buckets(messages: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
         return messages.groupBy("bucket").applyInArrow(lambda own: step(own), messages.schema)
 
-    def at_blocks(messages: DataFrame, step: Callable[..., pa.Table], schema: pa.Schema) -> DataFrame:
+    def at_blocks(messages: DataFrame, step: Callable, schema: pa.Schema) -> DataFrame:
         together = blocks.cogroup(messages.groupBy("block"))
         return together.applyInArrow(lambda docs, own: step(docs, own), from_arrow_schema(schema))
 
-    heads = blocks.applyInArrow(lambda docs: sort.announce_heads(docs), from_arrow_schema(_MESSAGES))
+    heads = blocks.applyInArrow(lambda own: sort.announce_heads(own), from_arrow_schema(_MESSAGES))
     runs = at_blocks(at_buckets(heads, sort.count_heads), sort.sort_block, _MESSAGES)
     return at_blocks(at_buckets(runs, sort.merge_bucket), sort.cut, _RESULT)
 
@@ -124,7 +124,7 @@ class _MergeSort:
         keys, which = np.unique(self._head_keys(suffixes), return_inverse=True)
         answers = verdicts.sort_by("bucket")["payload"].to_pylist()
         sizes = np.unique(keys >> 32, return_counts=True)[1]
-        bits = [np.unpackbits(np.frombuffer(a, np.uint8), count=2 * n) for a, n in zip(answers, sizes)]
+        bits = [np.unpackbits(np.frombuffer(a, np.uint8))[: 2 * n] for a, n in zip(answers, sizes)]
         repeated, hot = np.concatenate(bits).astype(bool).reshape(-1, 2).T
         some_text = np.empty(len(keys), np.int64)
         some_text[which] = suffixes.text

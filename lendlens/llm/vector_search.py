@@ -63,7 +63,8 @@ def top_k_neighbours(
     floors = first.where(F.col("rank") == k).select(
         F.col("query_id").alias("vec_id"), F.struct("score", "vec_id").alias("floor")
     )
-    informed = asked.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", no_floor))
+    informed = asked.join(floors, "vec_id", "left")
+    informed = informed.withColumn("floor", F.coalesce("floor", no_floor))
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = first.unionByName(search(informed, first_shard=False))
     return found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
@@ -125,6 +126,8 @@ def _visit(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch
             floor_scores, floor_ids = (column.to_numpy()[:, None] for column in floors.flatten())
             scores, ids = floor_scores.repeat(k, axis=1), floor_ids.repeat(k, axis=1)
             tree.search(query_ids, _matrix(vectors, tree.width), scores, ids)
-            row, place = np.nonzero((scores > floor_scores) | (scores > NO_SCORE) & (ids < floor_ids))
-            columns = query_ids[row], place.astype(np.int32) + 1, ids[row, place], scores[row, place]
+            wins_tie = (scores > NO_SCORE) & (ids < floor_ids)
+            row, place = np.nonzero((scores > floor_scores) | wins_tie)
+            rank = place.astype(np.int32) + 1
+            columns = query_ids[row], rank, ids[row, place], scores[row, place]
             yield pa.record_batch(list(columns), ["query_id", "rank", "vec_id", "score"])

@@ -41,7 +41,7 @@ def near_duplicates(texts: Texts) -> dict[int, tuple[int, int]]:
     links = [
         (a, b)
         for (a, ours), (b, theirs) in combinations(sets.items(), 2)
-        if (common := len(ours & theirs)) and 100 * common >= 75 * (len(ours) + len(theirs) - common)
+        if ours & theirs and 100 * len(ours & theirs) >= 75 * len(ours | theirs)
     ]
     return {doc_id: (len(sets[doc_id]), root) for doc_id, root in roots(sets, links).items()}
 
@@ -90,7 +90,11 @@ def benchmark_hits(
 
 def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    rules = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    rules = [
+        ("assign", assignment, 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     found = [
         (kind, *match.span(group))
         for kind, pattern, group, least in rules
@@ -100,7 +104,7 @@ def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda span: span[1])
 
 
-def best_products(vectors: Mapping[int, list | None], query_ids: Iterable[int], k: int) -> list[tuple]:
+def best_products(vectors: Mapping[int, list | None], query_ids: Iterable[int], k: int) -> list:
     usable = {
         vec_id: [math.floor(256 * x) for x in vector]
         for vec_id, vector in vectors.items()

@@ -13,7 +13,7 @@ CLASHING_COLUMNS = (
 
 @pytest.fixture(scope="session")
 def documents(table):
-    """Builds documents from (doc_id, text[, source]) rows or a dict, with clashing extra columns."""
+    """Builds documents from a dict or (doc_id, text[, source]) rows, with clashing columns."""
 
     def build(rows):
         rows = rows.items() if isinstance(rows, dict) else rows

@@ -18,7 +18,12 @@ few_words = st.lists(st.sampled_from(["a", "A", "b", "é", "É", "a,b"]), max_si
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(few_words), st.lists(few_words, min_size=1), st.integers(1, 6), st.sampled_from([1, 0.5]))
+@given(
+    items=st.lists(few_words),
+    texts=st.lists(few_words, min_size=1),
+    width=st.integers(1, 6),
+    coverage=st.sampled_from([1, 0.5]),
+)
 def test_the_automaton_equals_brute_force(items, texts, width, coverage):
     automaton = ItemAutomaton(
         [(str(i), item.encode()) for i, item in enumerate(items)],
@@ -53,7 +58,8 @@ def test_the_query_equals_brute_force_without_a_shuffle(spark, small_dir):
 @pytest.mark.parametrize("automaton_bytes", [1 << 20, 100])
 def test_odd_rows_with_one_automaton_or_several(documents, table, automaton_bytes):
     item, long = words(14, "item"), prose(200_000, "long")
-    items = [(10, " ".join(item)), *[(9, "two words")] * 2, (8, None), (7, "?!"), (None, "nameless")]
+    items = [(10, " ".join(item)), (9, "two words"), (9, "two words")]
+    items += [(8, None), (7, "?!"), (None, "nameless")]
     texts = {
         1: f"Start: {', '.join(item[2:12])}! End",
         2: " ".join(item[:9]),

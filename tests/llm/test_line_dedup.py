@@ -29,7 +29,7 @@ def test_whole_lines_equal_brute_force(spark, tiny_dir, tiny_texts):
     assert outcome(remove_repeated_units(read(spark, tiny_dir), min_passage_chars=None)) == expected
 
 
-def test_the_query_empties_exact_copies_and_its_offsets_restore_the_text(spark, tiny_dir, tiny_texts):
+def test_the_query_empties_copies_and_its_offsets_restore_the_text(spark, tiny_dir, tiny_texts):
     first_with = {text: doc_id for doc_id, text in sorted(tiny_texts.items(), reverse=True)}
     rows = line_dedup(spark, tiny_dir).collect()
     assert len(rows) == len(tiny_texts) > len(first_with)
@@ -46,7 +46,8 @@ def test_the_query_empties_exact_copies_and_its_offsets_restore_the_text(spark,
 def test_a_passage_pasted_into_a_line_is_removed(documents):
     passage = "".join(f"{prose(15, i)}. " for i in range(5))
     parts = [f"{prose(20, 'before')}. ", passage, prose(20, "after")]
-    result = outcome(remove_repeated_units(documents({1: f"Hello. {passage}Bye", 2: "".join(parts)})))
+    docs = documents({1: f"Hello. {passage}Bye", 2: "".join(parts)})
+    result = outcome(remove_repeated_units(docs))
     assert result[1][1] == []
     assert result[2] == (parts[0] + parts[2], [tuple(accumulate(map(len, parts[:2])))])
 

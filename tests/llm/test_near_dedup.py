@@ -95,4 +95,4 @@ def test_components_of_a_chain_a_hub_and_loops(table):
     links = [*zip(chain, chain[1:]), *((500, i) for i in range(100, 300)), (7000, 7000)] * 2
     expected = brute_force.roots({node for link in links for node in link}, links)
     found = connected_components(table([*links, (None, 1)], "x long, y long")).collect()
-    assert sorted(map(tuple, found)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)

@@ -33,7 +33,8 @@ def assert_gapless(pieces, window):
     assert ends.max() <= window and in_order["length"].min() > 0
 
 
-AWKWARD = [*" \t\n\r\x0b\x1c\0\xa0́ΣİÉéßA7.,!'", "the", "'s", "'LL", "<|endoftext|>", "<|EndOfText|>"]
+AWKWARD = [*" \t\n\r\x0b\x1c\0\xa0́ΣİÉéßA7.,!'", "the", "'s", "'LL"]
+AWKWARD += ["<|endoftext|>", "<|EndOfText|>"]
 awkward_texts = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=20).map("".join)
 
 

@@ -77,7 +77,8 @@ def test_odd_rows(documents, table):
     good, junk = prose(200_000, "long"), " BUY!!! NOW$$$" * 400_000
     rows = [(i, prose(40, i) if i % 2 else junk[: 90 + i]) for i in range(60)]
     rows += [(1, rows[1][1]), (None, "no id"), (70, None), (71, ""), (72, good), (73, good + junk)]
-    labels = table([*((i, i % 2) for i in range(60)), (1, 1), (None, 0), (72, None), (70, 0)], LABELS)
+    odd_labels = [(1, 1), (None, 0), (72, None), (70, 0)]
+    labels = table([(i, i % 2) for i in range(60)] + odd_labels, LABELS)
     scored = fit_quality_model(documents(rows), labels, metadata=["lang"]).score(documents(rows))
     scores = scored.select("doc_id", "score").collect()
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score in scores)

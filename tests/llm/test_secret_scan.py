@@ -32,7 +32,8 @@ def test_the_query_equals_brute_force(spark, small_dir):
 
 
 def test_jumbled_fragments_are_found_and_masked_like_brute_force(documents):
-    fragments = [*"  ==:\"'\n😀é", "ToKen", "api_key", "paſſword", "passwd=", "abc123", "AKIA", ACCESS, HEX]
+    fragments = [*"  ==:\"'\n😀é", "ToKen", "api_key", "paſſword", "passwd=", "abc123", "AKIA"]
+    fragments += [ACCESS, HEX]
     draw = random.Random(4)
     texts = {i: "".join(draw.choices(fragments, k=i % 40)) for i in range(600)}
     for row in scan_secrets(documents(texts)).collect():
@@ -62,13 +63,15 @@ def test_ownership_separates_examples_from_live_credentials(documents):
 def test_odd_rows(documents):
     long = prose(200_000, "long")
     rows = [(1, ACCESS, "a"), (1, ACCESS, "a"), (1, f" {HEX}", None), (None, ACCESS, None)]
-    rows += [(2, None, "a"), (3, "", "a"), (4, f"{long} {HEX * 9000}", "a"), (5, f"{HEX} " * 3000, "a")]
+    rows += [(2, None, "a"), (3, "", "a")]
+    rows += [(4, f"{long} {HEX * 9000}", "a"), (5, f"{HEX} " * 3000, "a")]
     docs = documents(rows)
     result = scan_secrets(docs)
     assert result.columns == [*docs.columns, "masked_text"]
     outcome = [(row.doc_id, len(row.secrets), row.masked_text) for row in result.collect()]
     expected = [(1, 1, "<SECRET>")] * 2 + [(1, 1, " <SECRET>"), (None, 1, "<SECRET>")]
-    expected += [(2, 0, None), (3, 0, ""), (4, 1, f"{long} <SECRET>"), (5, 3000, "<SECRET> " * 3000)]
+    expected += [(2, 0, None), (3, 0, "")]
+    expected += [(4, 1, f"{long} <SECRET>"), (5, 3000, "<SECRET> " * 3000)]
     assert sorted(outcome, key=repr) == sorted(expected, key=repr)
 
 

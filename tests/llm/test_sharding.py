@@ -45,7 +45,8 @@ def test_a_hot_text_is_divided_and_the_layout_of_the_input_does_not_matter(docum
     docs = documents({i: "hot!" if i % 3 == 0 else f"{i:04}" for i in range(3000)})
     placed = shard_documents(docs, 10).select("doc_id", "shard", "slot")
     assert set(placed.toPandas().shard.value_counts()) == {300}
-    assert rows_of(shard_documents(docs.repartition(7), 10).select(placed.columns)) == rows_of(placed)
+    again = shard_documents(docs.repartition(7), 10)
+    assert rows_of(again.select(placed.columns)) == rows_of(placed)
 
 
 def test_odd_rows(documents):

@@ -66,7 +66,8 @@ def test_odd_rows(documents):
         9: long,
         2**62: edited(long, 900, "copy"),
     }
-    result = outcome(remove_repeated_passages(documents([*texts.items(), (1, passage), (None, long)])))
+    docs = documents([*texts.items(), (1, passage), (None, long)])
+    result = outcome(remove_repeated_passages(docs))
     assert result == brute_force.repeated_bytes(texts, 50)
     assert result[2] == ([(1, 51)], b"~~")
     assert not any(result[doc_id][0] for doc_id in (1, 3, 4, 5, 6, 9))

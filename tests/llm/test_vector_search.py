@@ -41,7 +41,8 @@ def test_odd_rows(table):
     }
     rows = table([*vectors.items(), (1, vectors[1]), (None, [9.0, 9.0])], DDL)
     rows = rows.withColumns(dict.fromkeys(["score", "rank", "shard", "vector"], F.lit("extra")))
-    assert rows_of(top_k_neighbours(rows, rows, 5)) == brute_force.best_products(vectors, vectors, 5)
+    expected = brute_force.best_products(vectors, vectors, 5)
+    assert rows_of(top_k_neighbours(rows, rows, 5)) == expected
 
 
 def test_empty_tables(table):
