@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from lendlens.functions.expressions import quoted
+from lendlens.sources import csv_records
 from lendlens.sources.conform import conform
 
 # RFC 4180: quotes are doubled, backslashes are ordinary and spaces belong to the value.
@@ -31,7 +34,7 @@ READ_OPTIONS = {
     "enforceSchema": "false",
 }
 
-# One task reads a whole file when fields may hold line breaks, so exports stay moderate in size.
+# Files of moderate size are the cheapest to read back: one task each, and no scan for line breaks.
 ROWS_PER_FILE = 1_000_000
 
 
@@ -50,20 +53,48 @@ def header_schema(spark: SparkSession, path: str, types: Mapping[str, str]) -> S
     return StructType.fromDDL(", ".join(fields))
 
 
-def _has_line_breaks(spark: SparkSession, path: str, schema: StructType) -> bool:
-    """Whether a field spans lines, which shows as a line with an odd number of quotes."""
-    if not any(field.dataType == StringType() for field in schema):
-        return False
-    n_quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(F.bit_get(n_quotes, F.lit(0)) == 1).isEmpty()
+def has_text(schema: StructType) -> bool:
+    """Only a text column can hold a line break."""
+    return any(field.dataType == StringType() for field in schema)
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read a CSV file or folder with the declared ``types``, binding columns by header name.
 
     Empty fields and NaN become null, an absent column is an error and further columns are kept.
-    Large files are split among tasks, unless a quick scan finds that a field spans lines.
+    A file too large for one task is split, even if its fields span lines. Only one that has such
+    fields and also stray quotes must be read from end to end, which affects no other file.
     """
     schema = header_schema(spark, path, types)
-    options = {**READ_OPTIONS, "multiLine": _has_line_breaks(spark, path, schema)}
-    return conform(spark.read.options(**options).schema(schema).csv(path), types, path)
+
+    def read(paths: list[str], whole_files: bool) -> DataFrame:
+        options = {**READ_OPTIONS, "multiLine": whole_files}
+        return spark.read.options(**options).schema(schema).csv(paths)
+
+    small, large = _files_by_size(spark, path) if has_text(schema) else (set(), set())
+    if not large:
+        return conform(read([path], whole_files=has_text(schema)), types, path)
+    broken = csv_records.files_with_line_breaks(spark, _paths(large))
+    irregular = broken and csv_records.irregular_files(spark, _paths(broken), schema.names)
+    parts = [
+        read(_paths(files), whole_files)
+        for files, whole_files in ((small | irregular, True), (large - broken, False))
+        if files
+    ]
+    if regular := broken - irregular:
+        parsed = F.from_csv("record", schema.toDDL(), READ_OPTIONS).alias("row")
+        parts.append(csv_records.records(spark, _paths(regular)).select(parsed).select("row.*"))
+    return conform(reduce(DataFrame.union, parts), types, path)
+
+
+def _files_by_size(spark: SparkSession, path: str) -> tuple[set[str], set[str]]:
+    """The URIs of the files that fit one task, and of those that do not."""
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    files = spark.read.format("binaryFile").load(path)
+    sizes = dict(files.select("_metadata.file_path", "length").collect())
+    small = {file for file, size in sizes.items() if size <= limit}
+    return small, sizes.keys() - small
+
+
+def _paths(uris: Iterable[str]) -> list[str]:
+    return sorted(map(unquote, uris))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lendlens.concurrency import run_together
 from lendlens.sources import csv_files
@@ -67,6 +68,11 @@ def read_history(spark: SparkSession, data_dir: str) -> CreditHistory:
     return CreditHistory(*read_tables(spark, data_dir, HISTORY_TABLES).values())
 
 
+def _may_span_lines(columns: StructType) -> bool:
+    """A stream cannot look ahead, so it splits files only if their text is one-character codes."""
+    return csv_files.has_text(StructType([c for c in columns if c.name.lower() != "status"]))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, schema: TableSchema, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -75,8 +81,9 @@ def stream_table(
     path = f"{data_dir}/{entry}"
     reader = spark.readStream.format(file_format)
     if file_format == "csv":
-        reader = reader.options(**csv_files.READ_OPTIONS)
-        reader = reader.schema(csv_files.header_schema(spark, path, schema.types))
+        columns = csv_files.header_schema(spark, path, schema.types)
+        options = {**csv_files.READ_OPTIONS, "multiLine": _may_span_lines(columns)}
+        reader = reader.options(**options).schema(columns)
     else:
         reader = reader.schema(spark.read.parquet(path).schema)
     if files_per_batch:

@@ -1,6 +1,8 @@
+from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendlens.sources.csv_files import read_csv, write_csv
 from lendlens.sources.schemas import BUREAU, POS_CASH_BALANCE, MissingColumnsError
@@ -30,8 +32,16 @@ AWKWARD = [
     "x" * 100_000,
 ]
 
+SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "1000"}
+
+
+@pytest.fixture(params=[{}, SMALL_TASKS], ids=["whole files", "split files"])
+def any_task_size(request, configure):
+    configure(request.param)
+
 
 @pytest.mark.parametrize("columns", [("text", "id", "x", "flag"), ("flag", "x", "id", "text")])
+@pytest.mark.usefixtures("any_task_size")
 def test_values_and_types_survive_a_round_trip(spark, table, tmp_path, columns):
     rows = [(2**62 + i, text, 0.1 + i / 3e300, i % 2 == 0) for i, text in enumerate(AWKWARD)]
     rows += [(1, None, 5e-324, None), (2, "a", 1.7976931348623157e308, True), (None,) * 4]
@@ -50,13 +60,48 @@ def test_any_mix_of_control_characters_survives(spark, table, tmp_path, line_bre
     assert rows_of(read_csv(spark, str(tmp_path / "t"), dict(written.dtypes))) == rows_of(written)
 
 
-@pytest.mark.parametrize(("note", "is_split"), [("a, b", True), ("a\nb", False)])
-def test_a_file_is_split_unless_a_field_spans_lines(spark, configure, tmp_path, note, is_split):
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    (tmp_path / "t.csv").write_text("id,note\n" + "".join(f'{i},"{note}"\n' for i in range(500)))
-    loaded = read_csv(spark, str(tmp_path / "t.csv"), {"id": "int", "note": "string"})
-    assert rows_of(loaded) == [(i, note) for i in range(500)]
-    assert (loaded.rdd.getNumPartitions() > 1) == is_split
+@pytest.mark.parametrize("line_breaks", ["", "\r", "\r\n"])
+def test_control_characters_survive_splitting(spark, table, configure, tmp_path, line_breaks):
+    configure(SMALL_TASKS)
+    texts = ["".join(text) for text in product(f'a,"\\ \0{line_breaks}', repeat=4)]
+    written = table(zip(texts, range(len(texts)), texts), "first string, id int, last string")
+    write_csv(written, str(tmp_path / "t"))
+    assert rows_of(read_csv(spark, str(tmp_path / "t"), dict(written.dtypes))) == rows_of(written)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("note", ["a, b", 'a\n"b"\r\n\nc', "long\n" * 500], ids=len)
+def test_a_large_file_is_parsed_by_several_tasks(spark, configure, tmp_path, note, ending):
+    configure({**SMALL_TASKS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    field = note.replace('"', '""')
+    lines = ["\ufeffID,note", *(f'{i},"{field}"' for i in range(300 if len(note) < 99 else 9)), ""]
+    (tmp_path / "a 5%.csv").write_bytes(ending.join([*lines, ""]).encode())
+    loaded = read_csv(spark, str(tmp_path), {"id": "int", "note": "string"})
+    assert rows_of(loaded) == [(i, note) for i in range(len(lines) - 2)]
+    assert len(set(loaded.select(F.spark_partition_id()).collect())) > 2
+
+
+def test_a_stray_quote_affects_no_other_file(spark, configure, tmp_path):
+    configure({**SMALL_TASKS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    fields = {"stray": ['5" disk'], "breaks": ['"a\nb"'], "both": ['5" disk', '"a\nb"']}
+    for name, notes in fields.items():
+        lines = "".join(f"{name},{note}\n" for note in notes * 301)
+        (tmp_path / f"{name}.csv").write_text(f"file,note\n{lines}")
+    loaded = read_csv(spark, str(tmp_path), {"file": "string", "note": "string"})
+    expected = [(name, note.strip('"')) for name, notes in fields.items() for note in notes * 301]
+    assert rows_of(loaded) == sorted(expected)
+    places = set(loaded.select("file", F.spark_partition_id()).collect())
+    tasks = Counter(name for name, _ in places)
+    assert tasks["both"] == 1 < min(tasks["stray"], tasks["breaks"])
+
+
+@pytest.mark.parametrize("text", ['a,b\ntwo,"x\ny"\n', 'b,a\n1,"x\ny"\n'])
+def test_a_split_file_is_checked_like_any_other(spark, configure, tmp_path, text):
+    configure(SMALL_TASKS)
+    (tmp_path / "1.csv").write_text("a,b\n" + '1,"x\ny"\n' * 400)
+    (tmp_path / "2.csv").write_text(text + '1,"x\ny"\n' * 300)
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+        read_csv(spark, str(tmp_path), {"a": "int", "b": "string"}).collect()
 
 
 def test_empty_text_and_nan_come_back_as_null(spark, table, tmp_path):
