@@ -24,7 +24,7 @@ MAX_SLICES = 8192
 # Groups up to this size are numbered by a plain window.
 WINDOW_ROW_LIMIT = 100_000
 
-# The limit above grows with the table so that no more groups than this can exceed it.
+# At most this many groups are sliced. Any other holds less than that share of the table.
 MAX_LARGE_GROUPS = 100_000
 
 
@@ -131,8 +131,8 @@ def number_rows(
 
     if largest_group is not None and largest_group <= window_limit:
         return by_window(rows)
-    limit = max(window_limit, rows.count() // MAX_LARGE_GROUPS)
-    large = checkpoint(rows.groupBy(group).count().where(F.col("count") > limit).select(group))
+    oversized = rows.groupBy(group).count().where(F.col("count") > window_limit)
+    large = checkpoint(oversized.orderBy(F.desc("count")).limit(MAX_LARGE_GROUPS).select(group))
     if large.isEmpty():
         return by_window(rows)
     sliced = slice_by_range(rows.join(F.broadcast(large), group, "left_semi"), [group], order)
