@@ -25,7 +25,7 @@ from lendlens.sources.schemas import (
     RAW_TABLES,
 )
 from lendlens.sources.scratch import checkpoint, new_folder
-from lendlens.sources.stores import KeyedTable, RunStore
+from lendlens.sources.stores import BatchLog, KeyedTable
 from lendlens.sources.tables import read_table, read_tables
 
 
@@ -50,9 +50,9 @@ class BureauStore:
         self.spark = spark
         self.loans = KeyedTable(spark, f"{root}/loans", BUREAU_LOAN)
         self.features = KeyedTable(spark, f"{root}/features", APPLICANT)
-        self.reports = RunStore(spark, f"{root}/reports", "intake")
-        self.quarantine = RunStore(spark, f"{root}/quarantine", "intake")
-        self.applied_files = RunStore(spark, f"{root}/applied_files", "intake")
+        self.reports = BatchLog(spark, f"{root}/reports", "intake")
+        self.quarantine = BatchLog(spark, f"{root}/quarantine", "intake")
+        self.applied_files = BatchLog(spark, f"{root}/applied_files", "intake")
 
     def start_loans(self, data_dir: str) -> None:
         """Copy the raw loan table into the store, unless an earlier run has."""
@@ -75,30 +75,36 @@ class BureauStore:
         """Store the files' accepted and rejected lines under ``intake``; return the accepted."""
         parsed = checkpoint(deliveries.parse_deliveries(files))
         self.quarantine.write(intake, deliveries.rejected_lines(parsed))
-        self.reports.write(intake, deliveries.accepted_reports(parsed))
-        return self.reports.table(intake).read()
+        return self.reports.write(intake, deliveries.accepted_reports(parsed))
 
 
-def apply_deliveries(store: BureauStore, data_dir: str) -> DataFrame:
-    """Update the stored features and loans from the files not yet applied; return who was touched.
+def merge_deliveries(store: BureauStore, data_dir: str) -> DataFrame | None:
+    """Merge the files not yet applied into the stored loans, which start as the raw ones.
 
-    The first run starts both tables from the raw data. Files are marked as applied last, so the
-    run after a stop repeats the same intake, and that is harmless at every step.
+    If the store has features, they are kept in step and who was touched is returned. Files are
+    marked as applied last, so the run after a stop repeats the same intake, and that is harmless
+    at every step.
     """
     store.start_loans(data_dir)
-    store.start_features(data_dir)
     files = read_table(store.spark, data_dir, BUREAU_FILES)
-    if finished := store.applied_files.runs():
+    if n_finished := store.applied_files.n_batches():
         pending = files.select("file_id").join(store.applied_files.read_all(), "file_id", "anti")
         files = KeyScope(checkpoint(pending), "file_id").restrict(files)
-    intake = f"run_{len(finished):06d}"
+    intake = f"run_{n_finished:06d}"
     reports = store.take_in(files, intake)
-    touched = store.refresh_features(data_dir, reports)
+    touched = store.refresh_features(data_dir, reports) if store.features.exists() else None
     merge_reports(store.loans, reports)
     store.applied_files.write(intake, files.select("file_id", "file_name"))
     return touched
 
 
+def apply_deliveries(store: BureauStore, data_dir: str) -> DataFrame:
+    """Update the stored loans and the training applicants' features; return who was touched."""
+    store.start_loans(data_dir)
+    store.start_features(data_dir)
+    return merge_deliveries(store, data_dir)
+
+
 def _take_in_all(store: BureauStore, data_dir: str) -> DataFrame:
     return store.take_in(read_table(store.spark, data_dir, BUREAU_FILES), "all")
 

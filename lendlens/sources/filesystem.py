@@ -9,7 +9,8 @@ class FileSystem:
     """The Hadoop file system behind ``root``: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -22,8 +23,11 @@ class FileSystem:
         """The sorted names of a folder's entries; none if the folder does not exist."""
         if not self.exists(folder):
             return []
+        # All paths cross over from the JVM in one call, not in three calls each.
         entries = self._hadoop.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))

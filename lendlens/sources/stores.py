@@ -10,7 +10,7 @@ import json
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,10 +20,14 @@ from lendlens.sources.filesystem import FileSystem
 
 _REVISION = "revision"
 _MANIFEST = "_manifest.json"
+_BATCH_NO = "_batch_no"
 
 # Reading a keyed table never has to overlay more updates than this.
 UPDATES_PER_COMPACTION = 100
 
+# A log folds this many pieces of one size into a single larger one.
+PIECES_PER_FOLD = 32
+
 
 class NothingStoredError(LookupError):
     """A store was read before anything complete was written to it."""
@@ -38,6 +42,7 @@ def checked_name(name: str) -> str:
 
 @dataclass(frozen=True)
 class Revision:
+    number: int
     path: str
     manifest: dict[str, Any]
 
@@ -55,7 +60,7 @@ class Revisions:
         self._files = FileSystem(spark, root)
         self._last_used = 0
 
-    def _path(self, number: int) -> str:
+    def path_of(self, number: int) -> str:
         return f"{self.root}/{_REVISION}={number}"
 
     def _numbers(self) -> list[int]:
@@ -65,7 +70,7 @@ class Revisions:
     def _unused_number(self) -> int:
         """Only the first write lists the folder, so a long-running stream does not slow down."""
         self._last_used = (self._last_used or max(self._numbers(), default=0)) + 1
-        while self._files.exists(self._path(self._last_used)):
+        while self._files.exists(self.path_of(self._last_used)):
             self._last_used += 1
         return self._last_used
 
@@ -73,15 +78,17 @@ class Revisions:
         """Let ``write`` fill a new folder, then make it visible. Returns the revision's number."""
         number = self._unused_number()
         if write:
-            write(self._path(number))
-        self._files.create_text(f"{self._path(number)}/{_MANIFEST}", json.dumps(manifest, indent=1))
+            write(self.path_of(number))
+        text = json.dumps(manifest, indent=1)
+        self._files.create_text(f"{self.path_of(number)}/{_MANIFEST}", text)
         return number
 
     def newest_first(self) -> Iterator[Revision]:
         for number in sorted(self._numbers(), reverse=True):
-            path = self._path(number)
+            path = self.path_of(number)
             if self._files.exists(f"{path}/{_MANIFEST}"):
-                yield Revision(path, json.loads(self._files.read_text(f"{path}/{_MANIFEST}")))
+                manifest = json.loads(self._files.read_text(f"{path}/{_MANIFEST}"))
+                yield Revision(number, path, manifest)
 
     def exists(self) -> bool:
         return any(self.newest_first())
@@ -123,7 +130,10 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Update or insert ``rows``, which hold each key at most once."""
-        if self._table.write(rows, whole=False) % self.compact_every == 0:
+        last = next(self._table.newest_first(), None)
+        n_updates = 1 + (last.manifest.get("n_updates", 0) if last else 0)
+        self._table.write(rows, whole=False, n_updates=n_updates)
+        if n_updates >= self.compact_every:
             self.compact()
 
     def compact(self) -> None:
@@ -165,28 +175,102 @@ class RunStore:
     def write(self, run: str, rows: DataFrame, **notes: Any) -> None:
         self.table(run).write(rows, **notes)
 
+    def _last_first(self) -> Iterator[tuple[str, Revision]]:
+        """The finished runs, by falling name. Each is opened only when it is asked for."""
+        prefix = f"{self.run_column}="
+        for name in reversed(FileSystem(self.spark, self.root).names(self.root)):
+            run = name.removeprefix(prefix)
+            if run != name and (revision := next(self.table(run).newest_first(), None)):
+                yield run, revision
+
     def runs(self) -> list[str]:
         """The finished runs, in the order of their names."""
-        prefix = f"{self.run_column}="
-        names = FileSystem(self.spark, self.root).names(self.root)
-        started = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-        return [run for run in started if self.table(run).exists()]
+        return sorted(run for run, _ in self._last_first())
+
+    def latest(self) -> str:
+        """The finished run whose name sorts last, whenever it was written."""
+        for run, _ in self._last_first():
+            return run
+        raise NothingStoredError(f"there is no run in {self.root}")
 
     def read(self, run: str) -> DataFrame:
-        return self._read([run])
+        return self._read([self.table(run).newest()])
 
     def read_all(self) -> DataFrame:
-        return self._read(self.runs())
+        return self._read([revision for _, revision in self._last_first()])
 
     def read_latest(self) -> DataFrame:
-        """The run whose name sorts last, whenever it was written. No other run is scanned."""
-        return self._read(self.runs()[-1:])
+        return self.read(self.latest())
 
-    def _read(self, runs: Sequence[str]) -> DataFrame:
-        if not runs:
+    def _read(self, revisions: Sequence[Revision]) -> DataFrame:
+        if not revisions:
             raise NothingStoredError(f"there is no run in {self.root}")
-        revisions = [self.table(run).newest() for run in runs]
-        columns = revisions[-1].schema.names
-        reader = self.spark.read.schema(revisions[-1].schema.add(self.run_column, "string"))
+        columns = revisions[0].schema.names
+        reader = self.spark.read.schema(revisions[0].schema.add(self.run_column, "string"))
         rows = reader.option("basePath", self.root).parquet(*(r.path for r in revisions))
         return rows.select(self.run_column, *columns)
+
+
+class _Piece(NamedTuple):
+    """A revision that holds ``n_batches`` of a log. It has a ``batch`` name until it is folded."""
+
+    revision: int
+    n_batches: int
+    batch: str | None
+
+
+class BatchLog:
+    """A table that a stream or a recurring job appends to, one named batch at a time.
+
+    The newest manifest lists all pieces of the table, so a read opens just that one. Equally
+    large pieces are folded together, so their number, and how often a row is rewritten, grow only
+    with the logarithm of the number of batches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, batch_column: str, fold_every: int = PIECES_PER_FOLD
+    ):
+        self.batch_column = batch_column
+        self.fold_every = fold_every
+        self._table = StoredTable(spark, root)
+
+    def _state(self) -> tuple[list[_Piece], StructType | None]:
+        for newest in self._table.newest_first():
+            own = _Piece(newest.number, *newest.manifest["piece"])
+            return [*map(_Piece._make, newest.manifest["earlier"]), own], newest.schema
+        return [], None
+
+    def _scan(self, pieces: Sequence[_Piece], schema: StructType) -> DataFrame:
+        paths = (self._table.path_of(piece.revision) for piece in pieces)
+        return self._table.spark.read.schema(schema).parquet(*paths)
+
+    def _add(
+        self, earlier: list[_Piece], rows: DataFrame, n_batches: int, batch: str | None, **notes
+    ) -> list[_Piece]:
+        number = self._table.write(rows, earlier=earlier, piece=(n_batches, batch), **notes)
+        return [*earlier, _Piece(number, n_batches, batch)]
+
+    def n_batches(self) -> int:
+        return sum(piece.n_batches for piece in self._state()[0])
+
+    def write(self, batch: str, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Append a batch and return it as stored. Writing the last one again replaces it."""
+        pieces, schema = self._state()
+        if pieces and pieces[-1].batch == batch:
+            pieces.pop()
+        while len(last := pieces[-self.fold_every :]) == self.fold_every:
+            if last[0].n_batches != last[-1].n_batches:
+                break
+            folded = self._scan(last, schema), last[0].n_batches * self.fold_every, None
+            pieces = self._add(pieces[: -self.fold_every], *folded)
+        number = F.lit(sum(piece.n_batches for piece in pieces)).cast("bigint")
+        named = rows.select(F.lit(batch).alias(self.batch_column), "*", number.alias(_BATCH_NO))
+        pieces = self._add(pieces, named, 1, batch, **notes)
+        return self._scan(pieces[-1:], rows.schema)
+
+    def read_all(self, skip: int = 0) -> DataFrame:
+        """All rows with the name of their batch, but for those of the first ``skip`` batches."""
+        pieces, schema = self._state()
+        if not pieces:
+            raise NothingStoredError(f"there is no batch in {self._table.root}")
+        return self._scan(pieces, schema).where(F.col(_BATCH_NO) >= skip).drop(_BATCH_NO)

@@ -17,7 +17,7 @@ from lendlens.plans.training import Predictor, Preparation
 from lendlens.sources.model_store import ModelStore
 from lendlens.sources.schemas import APPLICANT, APPLICATION_TEST
 from lendlens.sources.scratch import new_folder
-from lendlens.sources.stores import RunStore, StoredTable
+from lendlens.sources.stores import BatchLog, StoredTable
 from lendlens.sources.tables import read_history, stream_table
 from lendlens.streaming.runner import StreamJob
 
@@ -40,7 +40,7 @@ def application_features_job(
 ) -> StreamJob:
     """Append each arriving application to a table, cleaned and with its history features."""
     arrivals = _Arrivals(spark, data_dir, root, files_per_batch)
-    table = RunStore(spark, f"{root}/features", "batch")
+    table = BatchLog(spark, f"{root}/features", "batch")
 
     def write_batch(batch: DataFrame, name: str) -> None:
         table.write(name, arrivals.enrich(batch))
@@ -56,7 +56,7 @@ def scoring_job(
     version = models.version(release.version)
     preparation, predictor = Preparation.load(version), Predictor.load(version)
     arrivals = _Arrivals(models.spark, data_dir, root, files_per_batch)
-    table = RunStore(models.spark, f"{root}/predictions", "batch")
+    table = BatchLog(models.spark, f"{root}/predictions", "batch")
 
     def write_batch(batch: DataFrame, name: str) -> None:
         scored = predictor.score(preparation.replay(arrivals.enrich(batch)), APPLICANT)

@@ -1,11 +1,13 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from lendlens.sources import scratch
+from lendlens.sources.filesystem import FileSystem
 from lendlens.sources.model_store import ModelStore, Release
-from lendlens.sources.stores import KeyedTable, NothingStoredError, RunStore, StoredTable
+from lendlens.sources.stores import BatchLog, KeyedTable, NothingStoredError, RunStore, StoredTable
 from tests.comparison import rows_of
 
 DDL = "id bigint, value string"
@@ -51,6 +53,57 @@ def test_a_keyed_table_folds_its_updates_in_by_itself(spark, table, tmp_path):
     assert rows_of(keyed.read()) == [(key, f"update {n}") for key, n in enumerate((4, 5, 6, 3))]
 
 
+def test_a_compaction_that_stopped_is_made_up_for_by_the_next_update(spark, table, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), "id", compact_every=2)
+    keyed.upsert(table([(1, "a")], DDL))
+    stop = patch.object(keyed, "compact", side_effect=InterruptedError)
+    with stop, pytest.raises(InterruptedError):
+        keyed.upsert(table([(2, "b")], DDL))
+    keyed.upsert(table([(3, "c")], DDL))
+    assert len({Path(name).parent for name in keyed.read().inputFiles()}) == 1
+
+
+def manifests_opened(read) -> int:
+    original = FileSystem.read_text
+    with patch.object(FileSystem, "read_text", autospec=True, side_effect=original) as spy:
+        read()
+    return spy.call_count
+
+
+def test_a_log_folds_its_batches_and_is_read_through_one_manifest(spark, table, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "batch", fold_every=2)
+    for n in range(9):
+        if n in (0, 4):
+            log.write(f"b{n}", table([(n, "replaced by the replay")], DDL))
+        assert rows_of(log.write(f"b{n}", table([(n, "kept")], DDL))) == [(n, "kept")]
+        assert manifests_opened(log.read_all) == 1
+    assert rows_of(log.read_all()) == [(f"b{n}", n, "kept") for n in range(9)]
+    assert rows_of(log.read_all(skip=7).select("id")) == [(7,), (8,)]
+    assert log.n_batches() == 9
+    assert len({Path(name).parent for name in log.read_all().inputFiles()}) == 2
+
+
+def test_a_log_loses_nothing_if_a_write_stops_after_a_fold(spark, table, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "batch", fold_every=2)
+    log.write("a", table([(1, "a")], DDL))
+    log.write("b", table([], DDL))
+    with pytest.raises(Exception, match="stopped by the test"):
+        failing = "string(raise_error('stopped by the test')) AS value"
+        log.write("c", spark.range(1).selectExpr("id", failing))
+    assert rows_of(log.read_all()) == [("a", 1, "a")]
+    log.write("c", table([(3, "c")], DDL))
+    assert (rows_of(log.read_all()), log.n_batches()) == ([("a", 1, "a"), ("c", 3, "c")], 3)
+
+
+def test_the_latest_run_is_found_without_opening_the_others(spark, table, tmp_path):
+    runs = RunStore(spark, str(tmp_path))
+    for run in range(20):
+        runs.table(f"{run:03}").commit({})
+    runs.write("020", table([(1, "a")], DDL))
+    (tmp_path / "run_version=021" / "revision=1").mkdir(parents=True)
+    assert (runs.latest(), manifests_opened(runs.read_latest)) == ("020", 2)
+
+
 def test_a_repeated_run_replaces_only_itself_even_with_no_rows(spark, table, tmp_path):
     runs = RunStore(spark, str(tmp_path))
     runs.write("002", table([(1, "a"), (2, "a")], DDL))
