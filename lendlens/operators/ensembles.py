@@ -111,7 +111,7 @@ def _saved_nodes(spark: SparkSession, model: RiskModel) -> dict[tuple[int, int],
 
 def ensemble_of(spark: SparkSession, model: RiskModel) -> Ensemble:
     """A fitted model's trees. They add up to log-odds if boosted, else to the probability."""
-    nodes = _saved_nodes(spark, model)
+    nodes, sources = _saved_nodes(spark, model), model.sources
     n_trees = 1 + max(tree for tree, _ in nodes)
     boosted = isinstance(model.classifier, GBTClassificationModel)
     # Boosted trees predict half the log-odds. Their statistics start with the node's weight,
@@ -126,12 +126,17 @@ def ensemble_of(spark: SparkSession, model: RiskModel) -> Ensemble:
         if node.leftChild < 0:
             return node.impurityStats[1] / weight / n_trees
         left, right = nodes[tree, node.leftChild], nodes[tree, node.rightChild]
+        (cut,) = node.split.leftCategoriesOrThreshold
+        on_value = node.split.featureIndex < len(model.inputs)
+        if not on_value and cut == 1:
+            left, right = right, left
+        # A split on an indicator asks of its input whether there is any value at all.
         return Split(
-            feature=model.inputs[node.split.featureIndex].name,
-            threshold=math.nextafter(node.split.leftCategoriesOrThreshold[0], math.inf),
+            feature=model.inputs[sources[node.split.featureIndex]].name,
+            threshold=math.nextafter(cut, math.inf) if on_value else math.inf,
             yes=build(tree, left),
             no=build(tree, right),
-            missing_is_yes=True,
+            missing_is_yes=on_value,
             yes_share=weight_of(left.impurityStats) / weight,
         )
 

@@ -20,8 +20,8 @@ from lendlens.operators.sampling import SEED
 # The deepest tree that MLlib grows; it stands in for "no limit".
 MAX_DEPTH = 30
 
-# A model must fit in one process, so a deep tree's leaves grow once it has more rows than this.
-MAX_LEAVES_PER_TREE = 10_000
+# MLlib demands that a leaf may hold less than half of the training weight.
+_MAX_LEAF_SHARE = math.nextafter(0.5, 0)
 
 ClassSizes = Mapping[int, int]
 
@@ -35,13 +35,15 @@ class Learner(ABC):
     """What to fit. Subclass it to rank, sweep or tune any other MLlib classifier."""
 
     kind: ClassVar[str]
+    # Settings that are accepted but have no effect on the fit.
+    unsupported: ClassVar[frozenset[str]] = frozenset()
     balanced: bool = True
 
     @abstractmethod
     def estimator(self, sizes: ClassSizes) -> ProbabilisticClassifier:
         """The estimator for training rows with these class sizes."""
 
-    def caveats(self) -> dict[str, str]:
+    def caveats(self, sizes: ClassSizes) -> dict[str, str]:
         """The settings that are not honoured exactly, each with what happens instead."""
         return {}
 
@@ -64,13 +66,10 @@ class DecisionTree(Learner):
             raise ValueError(f"min_leaf_share must be a share of rows, not {self.min_leaf_share}")
 
     def _tree_params(self, sizes: ClassSizes) -> dict[str, Any]:
-        depth, leaf_share = self.max_depth or MAX_DEPTH, self.min_leaf_share
-        if 2**depth > MAX_LEAVES_PER_TREE:
-            leaf_share = max(leaf_share, 1 / MAX_LEAVES_PER_TREE)
         return {
             "impurity": "entropy" if self.criterion == "log_loss" else self.criterion,
-            "maxDepth": depth,
-            "minInstancesPerNode": max(1, math.ceil(leaf_share * sum(sizes.values()))),
+            "maxDepth": self.max_depth or MAX_DEPTH,
+            "minInstancesPerNode": max(1, math.ceil(self.min_leaf_share * sum(sizes.values()))),
             "minInfoGain": self.min_gain,
             "maxBins": self.max_bins,
             "seed": self.seed,
@@ -110,6 +109,7 @@ class BoostedTrees(Learner):
     """Gradient boosting for logistic loss. The defaults are those of the production model."""
 
     kind = "boosted"
+    unsupported = frozenset({"l1", "l2"})
     n_trees: int = 125
     learning_rate: float = 0.1
     max_depth: int = 5
@@ -121,28 +121,32 @@ class BoostedTrees(Learner):
     max_bins: int = 32
     seed: int = SEED
 
-    def estimator(self, sizes: ClassSizes) -> ProbabilisticClassifier:
+    def _leaf_share(self, sizes: ClassSizes) -> float:
+        """A child's weight is its summed curvature of the loss, which is p(1 - p) per row."""
         n_rows = sum(sizes.values())
-        # A child's weight is its summed curvature of the loss, which is p(1 - p) per row.
         rate = 0.5 if self.balanced else min(sizes.values()) / n_rows
-        leaf_rows = self.min_child_weight / (rate * (1 - rate))
+        return self.min_child_weight / (rate * (1 - rate)) / n_rows
+
+    def estimator(self, sizes: ClassSizes) -> ProbabilisticClassifier:
         return GBTClassifier(
             maxIter=self.n_trees,
             stepSize=self.learning_rate,
             maxDepth=self.max_depth,
-            minWeightFractionPerNode=min(leaf_rows / n_rows, math.nextafter(0.5, 0)),
+            minWeightFractionPerNode=min(self._leaf_share(sizes), _MAX_LEAF_SHARE),
             featureSubsetStrategy=_subset_strategy(self.feature_share),
             subsamplingRate=self.row_share,
             maxBins=self.max_bins,
             seed=self.seed,
         )
 
-    def caveats(self) -> dict[str, str]:
+    def caveats(self, sizes: ClassSizes) -> dict[str, str]:
         effects = {
             "min_child_weight": "approximated with the loss curvature at the base rate",
             "l1": "unsupported, as MLlib does not regularise leaf values",
             "l2": "unsupported, as MLlib does not regularise leaf values",
         }
+        if self._leaf_share(sizes) > _MAX_LEAF_SHARE:
+            effects["min_child_weight"] = "lowered to half the weight of these few training rows"
         return {name: effect for name, effect in effects.items() if getattr(self, name)}
 
 

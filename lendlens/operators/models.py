@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import warnings
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
+import numpy as np
+from pyspark import SparkContext
 from pyspark.ml import classification
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,15 +18,16 @@ from pyspark.sql import functions as F
 
 from lendlens.functions.expressions import sql_array
 from lendlens.operators.encoding import FEATURES
-from lendlens.operators.learners import Learner, UnsupportedSettingWarning
+from lendlens.operators.learners import ClassSizes, Learner, UnsupportedSettingWarning
 from lendlens.operators.metrics import PROB
 from lendlens.operators.sampling import balanced_weights, by_class, class_sizes
 from lendlens.sources.schemas import APPLICANT, LABEL
 from lendlens.sources.scratch import checkpoint
 from lendlens.sources.stores import Revisions
 
-# MLlib's trees reject missing values. This stand-in lies so far below all real inputs that one
-# split can set the missing ones apart, and no outlier in a later batch is mistaken for it.
+# MLlib's trees reject missing values. With this stand-in they take the lower branch of any split
+# on the value. Those splits lie at a few quantiles only, so an input that is ever missing in
+# training also gets a 0/1 indicator, which sets the missing rows apart however few they are.
 MISSING = -1e300
 
 MIN_PARTITIONS = 4
@@ -55,9 +58,21 @@ def pick_inputs(inputs: Sequence[ModelInput]) -> Column:
     return F.expr(sql_array(f"{FEATURES}[{entry.position}]" for entry in inputs))
 
 
-def _filled(inputs: Sequence[ModelInput]) -> Column:
-    values = (f"coalesce({FEATURES}[{entry.position}], {MISSING!r}D)" for entry in inputs)
-    return F.expr(sql_array(values))
+def _vector(positions: Sequence[int], flagged: Sequence[int]) -> Column:
+    """What a classifier reads: these features, then whether the ``flagged`` of them are missing."""
+    values = [f"coalesce({FEATURES}[{position}], {MISSING!r}D)" for position in positions]
+    values += [f"double({FEATURES}[{positions[i]}] IS NULL)" for i in flagged]
+    # MLlib looks for a number's splits in a sample of the rows, but always knows a binary one's.
+    indicators = [{"idx": i} for i in range(len(positions), len(values))]
+    attributes = {"ml_attr": {"attrs": {"binary": indicators}, "num_attrs": len(values)}}
+    vector = array_to_vector(F.expr(sql_array(values)))
+    return vector.alias(_VECTOR, metadata=attributes if flagged else {})
+
+
+def _with_columns[Stage](stage: Stage) -> Stage:
+    """Point an estimator or model at the input vector, and let it add nothing but class shares."""
+    named = stage.setFeaturesCol(_VECTOR).setProbabilityCol(_CLASS_SHARES)
+    return named.setRawPredictionCol("").setPredictionCol("")
 
 
 def _partition_count(n_rows: int) -> int:
@@ -68,10 +83,16 @@ def _partition_count(n_rows: int) -> int:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A fitted classifier and the inputs that it reads."""
+    """A fitted classifier and the inputs that it reads, of which ``flagged`` have indicators."""
 
     classifier: ProbabilisticClassificationModel
     inputs: list[ModelInput]
+    flagged: list[int]
+
+    @property
+    def sources(self) -> list[int]:
+        """For each of the classifier's features, the number of the input behind it."""
+        return [*range(len(self.inputs)), *self.flagged]
 
     @property
     def names(self) -> list[str]:
@@ -79,23 +100,35 @@ class RiskModel:
 
     def score(self, rows: DataFrame, output: str = PROB) -> DataFrame:
         """Add the probability of payment difficulty to encoded rows, all inside the JVM."""
-        vectors = rows.withColumn(_VECTOR, array_to_vector(_filled(self.inputs)))
+        vectors = rows.select("*", _vector([e.position for e in self.inputs], self.flagged))
         prob = vector_to_array(F.col(_CLASS_SHARES))[1]
         return self.classifier.transform(vectors).select(*rows.columns, prob.alias(output))
 
     def importances(self) -> list[float]:
-        """Each input's share of the gain from the model's splits."""
-        return self.classifier.featureImportances.toArray().tolist()
+        """Each input's share of the gain from the model's splits on it or on its indicator."""
+        return np.bincount(self.sources, self.classifier.featureImportances.toArray()).tolist()
+
+    def first_trees(self, n: int) -> RiskModel:
+        """A boosted model as it stood after ``n`` rounds."""
+        fitted, jvm = self.classifier._java_obj, SparkContext._jvm
+        trees, weights = fitted.trees()[:n], fitted.treeWeights()[:n]
+        shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+            fitted.uid(), trees, weights, fitted.numFeatures(), fitted.numClasses()
+        )
+        classifier = classification.GBTClassificationModel(shorter)
+        return replace(self, classifier=_with_columns(classifier))
 
     def save(self, store: Revisions, **notes: Any) -> None:
-        manifest = {**notes, "class": type(self.classifier).__name__, "inputs": self.inputs}
+        layout = {"inputs": self.inputs, "flagged": self.flagged}
+        manifest = {**notes, **layout, "class": type(self.classifier).__name__}
         store.commit(manifest, self.classifier.save)
 
     @classmethod
     def load(cls, store: Revisions) -> RiskModel:
         saved = store.newest()
         classifier = getattr(classification, saved.manifest["class"]).load(saved.path)
-        return cls(classifier, [ModelInput(*entry) for entry in saved.manifest["inputs"]])
+        inputs = [ModelInput(*entry) for entry in saved.manifest["inputs"]]
+        return cls(classifier, inputs, saved.manifest.get("flagged", []))
 
 
 class TrainingSet:
@@ -105,9 +138,15 @@ class TrainingSet:
     however they were stored.
     """
 
-    def __init__(self, rows: DataFrame, inputs: Sequence[ModelInput], what: str = "training rows"):
+    def __init__(
+        self,
+        rows: DataFrame,
+        inputs: Sequence[ModelInput],
+        what: str = "training rows",
+        sizes: ClassSizes | None = None,
+    ):
         self.inputs = list(inputs)
-        self.sizes = class_sizes(rows)
+        self.sizes = sizes or class_sizes(rows)
         if len(self.sizes) < 2:
             raise ValueError(f"the {what} hold fewer than two classes: {self.sizes}")
         self.n_rows = sum(self.sizes.values())
@@ -115,25 +154,22 @@ class TrainingSet:
             APPLICANT,
             F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES),
             by_class(balanced_weights(self.sizes), "double").alias(_WEIGHT),
-            _filled(inputs).alias(FEATURES),
+            pick_inputs(inputs).alias(FEATURES),
         )
         spread = needed.repartition(_partition_count(self.n_rows), APPLICANT)
         self._rows = checkpoint(spread.sortWithinPartitions(APPLICANT))
+        cells = self._rows.select(F.posexplode(FEATURES).alias("input", "value"))
+        ever_missing = cells.where(F.isnull("value")).select("input").distinct()
+        self._flagged = sorted(row.input for row in ever_missing.collect())
 
     def fit(self, learner: Learner, n_inputs: int | None = None) -> RiskModel:
         """Fit on all inputs or the first ``n_inputs``, and warn of settings not honoured."""
-        for setting, effect in learner.caveats().items():
+        for setting, effect in learner.caveats(self.sizes).items():
             warnings.warn(f"{setting} is {effect}", UnsupportedSettingWarning, stacklevel=2)
         inputs = self.inputs[:n_inputs]
-        estimator = (
-            learner.estimator(self.sizes)
-            .setLabelCol(LABEL)
-            .setFeaturesCol(_VECTOR)
-            .setProbabilityCol(_CLASS_SHARES)
-            .setRawPredictionCol("")
-            .setPredictionCol("")
-        )
+        flagged = [i for i in self._flagged if i < len(inputs)]
+        estimator = _with_columns(learner.estimator(self.sizes)).setLabelCol(LABEL)
         if learner.balanced:
             estimator.setWeightCol(_WEIGHT)
-        rows = self._rows.withColumn(_VECTOR, array_to_vector(F.slice(FEATURES, 1, len(inputs))))
-        return RiskModel(estimator.fit(rows), inputs)
+        rows = self._rows.select(LABEL, _WEIGHT, _vector(range(len(inputs)), flagged))
+        return RiskModel(estimator.fit(rows), inputs, flagged)

@@ -143,6 +143,17 @@ def class_sizes(rows: DataFrame, label: str = LABEL) -> dict[int, int]:
     return dict(sorted(collect_at_most(rows.groupBy(label).count(), MAX_CLASSES, "classes")))
 
 
+def proportional_sizes(sizes: Mapping[int, int], n_rows: int) -> dict[int, int]:
+    """Class sizes that add up to ``n_rows``, in about the same shares and none of them empty."""
+    if n_rows < len(sizes):
+        raise ValueError(f"{n_rows} rows cannot hold {len(sizes)} classes")
+    scaled, left = {}, sum(sizes.values())
+    for value in sorted(sizes, key=sizes.get):
+        scaled[value] = max(1, sizes[value] * (n_rows - sum(scaled.values())) // left)
+        left -= sizes[value]
+    return scaled
+
+
 def balanced_weights(sizes: Mapping[int, int]) -> dict[int, float]:
     """Row weights that give every class the same total, and all rows their count as total."""
     n_rows = sum(sizes.values())

@@ -11,24 +11,41 @@ from pyspark.sql import functions as F
 from lendlens.operators.encoding import FEATURES, count_missing
 from lendlens.operators.learners import Learner, RandomForest
 from lendlens.operators.models import ModelInput, TrainingSet, all_inputs, pick_inputs
+from lendlens.operators.sampling import class_sizes, proportional_sizes, sample_classes
 
 RANKING_FOREST = RandomForest()
 
+# Fully grown trees get larger with every row, and the forest has to fit in one process.
+MAX_RANKING_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class FeatureRanking:
     names: list[str]
     importances: list[float]
     n_complete: int
+    max_rows: int | None = None
 
     @classmethod
     def fit(
-        cls, encoded: DataFrame, names: Sequence[str], learner: Learner = RANKING_FOREST
+        cls,
+        encoded: DataFrame,
+        names: Sequence[str],
+        learner: Learner = RANKING_FOREST,
+        max_rows: int | None = MAX_RANKING_ROWS,
     ) -> FeatureRanking:
-        """Fit on the rows without a missing input, with class weights balanced on those rows."""
+        """Fit on the rows without a missing input, with class weights balanced on those rows.
+
+        Of more than ``max_rows`` such rows, that many are drawn by seed, keeping the class
+        shares. None lifts the bound. ``n_complete`` counts the rows that were fitted on.
+        """
         complete = encoded.where(count_missing(F.col(FEATURES)) == 0)
-        rows = TrainingSet(complete, all_inputs(names), "complete rows")
-        return cls(list(names), rows.fit(learner).importances(), rows.n_rows)
+        sizes = class_sizes(complete)
+        if max_rows is not None and sum(sizes.values()) > max_rows:
+            sizes = proportional_sizes(sizes, max_rows)
+            complete = sample_classes(complete, sizes)
+        rows = TrainingSet(complete, all_inputs(names), "complete rows", sizes)
+        return cls(list(names), rows.fit(learner).importances(), rows.n_rows, max_rows)
 
     def best(self, n: int | None = None) -> list[ModelInput]:
         """The ``n`` most important inputs, or all, best first; ties go by name."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.concurrency import run_together
-from lendlens.operators.learners import Learner
+from lendlens.operators.learners import BoostedTrees, Learner
 from lendlens.operators.metrics import PROB, exact_auc
 from lendlens.operators.models import ModelInput, RiskModel, TrainingSet
 from lendlens.operators.sampling import FOLDS, TRAIN, VALID, class_sizes, stack_folds
@@ -25,18 +25,24 @@ from lendlens.sources.schemas import LABEL
 # The values to try for each of a learner's settings.
 Grid = Mapping[str, Sequence[Any]]
 
+# A learner, and how many of the leading inputs it gets.
+Setup = tuple[Learner, int]
+
 
 @dataclass(frozen=True)
 class Trial:
+    """A setting and how well it did. One that the learner cannot try out has no AUCs."""
+
     learner: Learner
     n_inputs: int
-    train_auc: float
-    valid_auc: float
+    train_auc: float | None = None
+    valid_auc: float | None = None
 
 
-def best_trial(trials: Iterable[Trial]) -> Trial:
+def best_trial(trials: Iterable[Trial]) -> Trial | None:
     """The highest validation AUC; of equals, the first."""
-    return max(trials, key=lambda trial: trial.valid_auc)
+    measured = (trial for trial in trials if trial.valid_auc is not None)
+    return max(measured, key=lambda trial: trial.valid_auc, default=None)
 
 
 def valid_rank(trial: Trial, trials: Iterable[Trial]) -> int:
@@ -52,6 +58,10 @@ def score_all(models: Sequence[RiskModel], rows: DataFrame, keep: Sequence[str])
     return rows.select(*keep, LABEL, F.posexplode(F.array(*outputs)).alias("model_no", PROB))
 
 
+def _variants(learner: Learner, grid: Grid) -> list[Learner]:
+    return [replace(learner, **dict(zip(grid, values))) for values in product(*grid.values())]
+
+
 class Tuner:
     """Fits on ``train`` and measures on both splits. No setting is fitted twice."""
 
@@ -60,12 +70,30 @@ class Tuner:
             raise ValueError("the validation rows hold fewer than two classes")
         self._training = TrainingSet(train, inputs)
         self._folds = stack_folds({TRAIN: train, VALID: valid})
-        self._done: dict[tuple[Learner, int], Trial] = {}
-
-    def _run(self, setups: Sequence[tuple[Learner, int]]) -> list[Trial]:
+        self._done: dict[Setup, Trial] = {}
+
+    def _fit(self, setups: Sequence[Setup]) -> list[RiskModel]:
+        """Boosted models that differ only in their number of rounds are cut from one fit."""
+
+        def longest(learner: Learner, n_inputs: int) -> Setup:
+            if not isinstance(learner, BoostedTrees):
+                return learner, n_inputs
+            rounds = sorted((other.n_trees for other, _ in setups), reverse=True)
+            variants = ((replace(learner, n_trees=n), n_inputs) for n in rounds)
+            return next(variant for variant in variants if variant in setups)
+
+        sources = [longest(*setup) for setup in setups]
+        needed = list(dict.fromkeys(sources))
+        fits = (partial(self._training.fit, *setup) for setup in needed)
+        fitted = dict(zip(needed, run_together(self._folds.sparkSession, fits)))
+        return [
+            fitted[source] if source == setup else fitted[source].first_trees(setup[0].n_trees)
+            for setup, source in zip(setups, sources)
+        ]
+
+    def _run(self, setups: Sequence[Setup]) -> list[Trial]:
         if new := [setup for setup in dict.fromkeys(setups) if setup not in self._done]:
-            fits = (partial(self._training.fit, *setup) for setup in new)
-            scored = score_all(run_together(self._folds.sparkSession, fits), self._folds, ["fold"])
+            scored = score_all(self._fit(new), self._folds, ["fold"])
             areas = exact_auc(scored, ["model_no", "fold"]).collect()
             auc = {(row.model_no, row.fold): row.auc for row in areas}
             for i, setup in enumerate(new):
@@ -78,13 +106,20 @@ class Tuner:
 
     def grid(self, learner: Learner, grid: Grid) -> list[Trial]:
         """One trial per combination of the grid's values."""
-        variants = (replace(learner, **dict(zip(grid, v))) for v in product(*grid.values()))
-        return self._run([(variant, len(self._training.inputs)) for variant in variants])
+        n_inputs = len(self._training.inputs)
+        return self._run([(variant, n_inputs) for variant in _variants(learner, grid)])
 
     def stages(self, learner: Learner, grids: Iterable[Grid]) -> list[list[Trial]]:
-        """Search the grids one after another, each starting from the winner of the last."""
+        """Search the grids one after another, each starting from the winner of the last.
+
+        A grid of nothing but unsupported settings is not fitted and has no winner.
+        """
         results = []
         for grid in grids:
-            results.append(self.grid(learner, grid))
-            learner = best_trial(results[-1]).learner
+            if learner.unsupported.issuperset(grid):
+                n_inputs = len(self._training.inputs)
+                results.append([Trial(variant, n_inputs) for variant in _variants(learner, grid)])
+            else:
+                results.append(self.grid(learner, grid))
+                learner = best_trial(results[-1]).learner
         return results

@@ -27,7 +27,7 @@ from lendlens.operators.sampling import (
     assign_splits,
     in_splits,
 )
-from lendlens.operators.selection import FeatureRanking
+from lendlens.operators.selection import MAX_RANKING_ROWS, FeatureRanking
 from lendlens.operators.tuning import Grid, Trial, Tuner, best_trial, score_all, valid_rank
 from lendlens.plans.features import training_mart
 from lendlens.sources.schemas import APPLICANT, LABEL
@@ -77,12 +77,15 @@ FOREST_STAGES = (
     {"row_share": (0.6, 0.7, 0.8, 0.9, 1.0)},
 )
 BOOSTED_GRID = {"feature_share": (0.2, 0.4, 0.6, 0.8, 1.0)}
+UNTUNED_BOOSTER = BoostedTrees(max_depth=6, min_child_weight=1, l1=0, l2=1, feature_share=1)
 BOOSTED_STAGES = (
     {
         "n_trees": (50, 75, 100, 120, 150, 200),
         "learning_rate": (0.001, 0.005, 0.01, 0.03, 0.1, 0.3),
     },
     {"max_depth": (4, 5, 6), "min_child_weight": (3, 5, 7, 9)},
+    {"l1": (0.01, 0.1, 1, 2, 5, 10)},
+    {"l2": (0.01, 0.1, 1, 2, 5, 10)},
     {"row_share": (0.6, 0.7, 0.8, 0.9, 1.0)},
     BOOSTED_GRID,
 )
@@ -91,7 +94,7 @@ BOOSTED_STAGES = (
 SEARCHES: Mapping[str, tuple[int, Learner, Sequence[Grid]]] = {
     "tree": (TUNED_TREE.n_features, DecisionTree(), [TREE_GRID]),
     "forest": (RANDOM_FOREST.n_features, RandomForest(), FOREST_STAGES),
-    "boosted": (BOOSTED_TREES.n_features, BoostedTrees(), BOOSTED_STAGES),
+    "boosted": (BOOSTED_TREES.n_features, UNTUNED_BOOSTER, BOOSTED_STAGES),
 }
 
 _SQL_TYPES = {str: "string", float: "double", int: "int"}
@@ -100,25 +103,34 @@ _SQL_TYPES = {str: "string", float: "double", int: "int"}
 class Experiment:
     """A folder that holds one dataset, and keeps its ranking and models once they are fitted."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self, spark: SparkSession, root: str, max_ranking_rows: int | None = MAX_RANKING_ROWS
+    ):
         self.spark = spark
         self.root = root
+        self.max_ranking_rows = max_ranking_rows
+        self.mart = StoredTable(spark, f"{root}/mart")
         self._encoded = StoredTable(spark, f"{root}/encoded")
 
     @classmethod
-    def prepare(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> Experiment:
+    def prepare(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        root: str | None = None,
+        max_ranking_rows: int | None = MAX_RANKING_ROWS,
+    ) -> Experiment:
         """Open the experiment in ``root``, building its dataset first if it has none yet."""
-        experiment = cls(spark, root or new_folder(spark, "experiment"))
+        experiment = cls(spark, root or new_folder(spark, "experiment"), max_ranking_rows)
         if not experiment._encoded.exists():
             experiment._build_dataset(data_dir)
         return experiment
 
     def _build_dataset(self, data_dir: str) -> None:
-        mart = StoredTable(self.spark, f"{self.root}/mart")
-        mart.write(with_credit_ratio(training_mart(self.spark, data_dir)))
-        choice = ColumnChoice.fit(mart.read())
+        self.mart.write(with_credit_ratio(training_mart(self.spark, data_dir)))
+        choice = ColumnChoice.fit(self.mart.read())
         pruned = StoredTable(self.spark, f"{self.root}/pruned")
-        pruned.write(choice.apply(mart.read()), columns=asdict(choice))
+        pruned.write(choice.apply(self.mart.read()), columns=asdict(choice))
         splits = assign_splits(pruned.read(), EXPERIMENT_SHARES)
         encoding = Encoding.fit(in_splits(splits, TRAIN), choice, keep_flags=True)
         encoded = encoding.apply(splits, [APPLICANT, LABEL, SPLIT])
@@ -129,25 +141,32 @@ class Experiment:
         """Key, label, split and encoded features of every application."""
         return self._encoded.read()
 
+    @cached_property
+    def encoding(self) -> Encoding:
+        return Encoding.from_dict(self._encoded.newest().manifest["encoding"])
+
     @cached_property
     def names(self) -> list[str]:
-        return Encoding.from_dict(self._encoded.newest().manifest["encoding"]).unique_names
+        return self.encoding.unique_names
 
     def ranking(self) -> FeatureRanking:
         store = Revisions(self.spark, f"{self.root}/ranking")
-        if not store.exists():
-            store.commit(asdict(FeatureRanking.fit(in_splits(self.rows, TRAIN), self.names)))
+        bound = self.max_ranking_rows
+        if not store.exists() or store.newest().manifest.get("max_rows") != bound:
+            train = in_splits(self.rows, TRAIN)
+            store.commit(asdict(FeatureRanking.fit(train, self.names, max_rows=bound)))
         return FeatureRanking(**store.newest().manifest)
 
     def model(self, candidate: Candidate) -> RiskModel:
         """The candidate fitted on the train split; loaded if it was fitted like this before."""
         store = Revisions(self.spark, f"{self.root}/models/{checked_name(candidate.name)}")
-        settings = {"n_features": candidate.n_features, **candidate.learner.to_dict()}
+        inputs = self.ranking().best(candidate.n_features)
+        settings = {"features": [entry.name for entry in inputs], **candidate.learner.to_dict()}
         if store.exists() and store.newest().manifest["settings"] == settings:
             return RiskModel.load(store)
-        inputs = self.ranking().best(candidate.n_features)
-        model = TrainingSet(in_splits(self.rows, TRAIN), inputs).fit(candidate.learner)
-        model.save(store, settings=settings, caveats=candidate.learner.caveats())
+        rows = TrainingSet(in_splits(self.rows, TRAIN), inputs)
+        model = rows.fit(candidate.learner)
+        model.save(store, settings=settings, caveats=candidate.learner.caveats(rows.sizes))
         return model
 
     def overview(self) -> DataFrame:
@@ -218,26 +237,35 @@ class Experiment:
             values = (as_type(getattr(trial.learner, name)) for name, as_type in types.items())
             return (*values, trial.train_auc, trial.valid_auc, valid_rank(trial, trials))
 
-        settings = ", ".join(f"{name} {_SQL_TYPES[as_type]}" for name, as_type in types.items())
         measures = "train_auc double, valid_auc double, valid_rank int"
-        return small_table(self.spark, map(row, trials), f"{settings}, {measures}")
+        return small_table(self.spark, map(row, trials), f"{_ddl(types)}, {measures}")
 
     def staged_search(self, n_features: int, learner: Learner, stages: Sequence[Grid]) -> DataFrame:
-        """One row per trial of each stage; the ``chosen`` one is where the next stage starts."""
+        """One row per trial of each stage; the ``chosen`` one is where the next stage starts.
+
+        A trial has what its stage varies as text, and a column for every setting of any stage.
+        """
         results = self._tuner(n_features).stages(learner, stages)
+        types = {name: _common_type(values) for grid in stages for name, values in grid.items()}
         rows = []
         for stage_no, (grid, trials) in enumerate(zip(stages, results), start=1):
-            for trial in trials:
-                values = ",".join(str(getattr(trial.learner, name)) for name in grid)
-                chosen = trial is best_trial(trials)
-                rows.append((stage_no, ",".join(grid), values, trial.valid_auc, chosen))
+            for trial_no, trial in enumerate(trials, start=1):
+                varied = ",".join(grid), ",".join(str(getattr(trial.learner, n)) for n in grid)
+                values = (as_type(getattr(trial.learner, name)) for name, as_type in types.items())
+                outcome = trial.train_auc, trial.valid_auc, trial is best_trial(trials)
+                rows.append((stage_no, trial_no, *varied, *values, *outcome))
         return small_table(
             self.spark,
             rows,
-            "stage_no int, param_name string, param_value string, valid_auc double, chosen boolean",
+            f"stage_no int, trial_no int, param_name string, param_value string, {_ddl(types)}, "
+            "train_auc double, valid_auc double, chosen boolean",
         )
 
 
+def _ddl(types: Mapping[str, type]) -> str:
+    return ", ".join(f"{name} {_SQL_TYPES[as_type]}" for name, as_type in types.items())
+
+
 def _common_type(values: Sequence[object]) -> type:
     return next(kind for kind in _SQL_TYPES if any(isinstance(value, kind) for value in values))
 
@@ -298,4 +326,15 @@ def boosted_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_staged_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest tuned one setting at a time, each stage starting from the last one's winner."""
-    return Experiment.prepare(spark, data_dir).staged_search(*SEARCHES["forest"])
+    trials = Experiment.prepare(spark, data_dir).staged_search(*SEARCHES["forest"])
+    return trials.select("stage_no", "param_name", "param_value", "valid_auc", "chosen")
+
+
+def boosted_staged_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted model tuned stage by stage. The stages of L1 and L2 are listed but not fitted."""
+    trials = Experiment.prepare(spark, data_dir).staged_search(*SEARCHES["boosted"])
+    return (
+        trials.drop("param_name", "param_value")
+        .withColumn("min_child_weight", F.col("min_child_weight").cast("double"))
+        .withColumnsRenamed({"n_trees": "n_rounds", "min_child_weight": "child_weight"})
+    )

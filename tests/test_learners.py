@@ -5,9 +5,11 @@ import pytest
 
 from lendlens.operators import learners
 from lendlens.operators.learners import BoostedTrees, DecisionTree, RandomForest, make_learner
-from lendlens.operators.models import TrainingSet, all_inputs
-from lendlens.operators.selection import FeatureRanking
+from lendlens.operators.models import RiskModel, TrainingSet, all_inputs
+from lendlens.operators.sampling import proportional_sizes
+from lendlens.operators.selection import RANKING_FOREST, FeatureRanking
 from lendlens.plans.training import TrainingSettings
+from lendlens.sources.stores import Revisions
 from tests.comparison import rows_of
 
 DDL = "sk_id_curr bigint, target int, features array<double>"
@@ -48,9 +50,46 @@ def test_shares_become_the_counts_and_strategies_of_mllib(spark):
     assert DecisionTree().estimator({0: 9000, 1: 1000}).getMinInstancesPerNode() == 1
 
 
-def test_the_size_of_a_tree_is_bounded_however_many_rows_there_are(spark):
-    leaf_rows = DecisionTree().estimator({0: 9 * 10**9, 1: 10**9}).getMinInstancesPerNode()
-    assert 10**10 / leaf_rows <= learners.MAX_LEAVES_PER_TREE
+@pytest.mark.parametrize("n_rows", [100, 10_001, 10**6, 10**10])
+def test_the_least_leaf_is_one_row_at_any_size(spark, n_rows):
+    for learner in (DecisionTree(), RANKING_FOREST):
+        assert learner.estimator({0: n_rows - 9, 1: 9}).getMinInstancesPerNode() == 1
+
+
+def test_the_ranking_is_fitted_on_a_bounded_draw_that_the_caller_can_lift(spark):
+    rows = spark.range(600).selectExpr(
+        "id AS sk_id_curr",
+        "int(id % 10 = 0) AS target",
+        "array(double(id % 10), if(id < 100, NULL, double(id % 7))) AS features",
+    )
+    bounded, lifted = (FeatureRanking.fit(rows, "ab", DecisionTree(), n) for n in (120, None))
+    assert (bounded.n_complete, bounded.max_rows, lifted.n_complete) == (120, 120, 500)
+    assert bounded.importances == lifted.importances == [1, 0]
+    assert bounded.apply(rows, 1).count() == 600
+
+
+def test_a_draw_keeps_the_class_shares_and_every_class():
+    assert proportional_sizes({0: 900, 1: 100}, 50) == {0: 45, 1: 5}
+    assert proportional_sizes({0: 10**9, 1: 3}, 50) == {0: 49, 1: 1}
+
+
+def test_a_lowered_child_weight_is_reported():
+    few, many = (BoostedTrees().caveats({0: n, 1: n})["min_child_weight"] for n in (10, 1000))
+    assert few.startswith("lowered") and many.startswith("approximated")
+
+
+@pytest.mark.parametrize(("n_rows", "every"), [(5000, 100), (60_000, 30_000)])
+def test_a_rarely_missing_input_is_told_from_its_lowest_values(spark, tmp_path, n_rows, every):
+    rows = spark.range(n_rows).selectExpr(
+        "id AS sk_id_curr",
+        f"int(id % {every} = 0) AS target",
+        "array(double(id % 7), if(target = 1, NULL, double(id))) AS features",
+    )
+    store = Revisions(spark, str(tmp_path))
+    TrainingSet(rows, all_inputs("ab")).fit(DecisionTree(balanced=False)).save(store)
+    model = RiskModel.load(store)
+    assert model.score(rows).where("prob != target").isEmpty()
+    assert model.importances() == [0, 1]
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +120,13 @@ def test_a_fit_does_not_depend_on_how_the_rows_are_stored(rows):
     assert first == pytest.approx(second)
 
 
+def test_a_boosted_model_cut_short_equals_a_shorter_fit(rows):
+    training = TrainingSet(rows, all_inputs("ab"))
+    short, long = (training.fit(BoostedTrees(n_trees=n, row_share=0.8)) for n in (3, 5))
+    assert rows_of(long.first_trees(3).score(rows)) == rows_of(short.score(rows))
+    assert rows_of(long.score(rows)) != rows_of(short.score(rows))
+
+
 def test_ranking_needs_two_classes_among_the_complete_rows(rows):
     with pytest.raises(ValueError, match="complete rows hold fewer than two classes"):
         FeatureRanking.fit(rows, "ab")
