@@ -6,7 +6,7 @@ data and may differ only in case or punctuation, which columns of their own coul
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -36,8 +36,13 @@ class Bounds(NamedTuple):
         """0 at the low bound and 1 at the high one, unclipped. A zero range divides by 1."""
         if self.low is None:
             return F.lit(None).cast("double")
-        span = self.high - self.low or 1.0
-        return F.expr(f"({quoted(self.column)} - {self.low!r}D) / {span!r}D")
+        return F.expr(f"({quoted(self.column)} - {self.low!r}D) / {self._span()!r}D")
+
+    def scaled_value(self, value: float) -> float | None:
+        return None if self.low is None else (value - self.low) / self._span()
+
+    def _span(self) -> float:
+        return self.high - self.low or 1.0
 
 
 class Level(NamedTuple):
@@ -142,9 +147,16 @@ class Encoding:
 
     def apply(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the ``features`` array, in which missing inputs stay null."""
+        return table.select(*keep, self._inputs(b.scaled() for b in self.bounds).alias(FEATURES))
+
+    def unscaled(self) -> Column:
+        """The same array as ``features``, with the numbers in their original units."""
+        return self._inputs(F.col(quoted(b.column)).cast("double") for b in self.bounds)
+
+    def _inputs(self, numbers: Iterable[Column]) -> Column:
         inputs = [
-            *(fitted.scaled() for fitted in self.bounds),
+            *numbers,
             *(level.is_set().cast("double") for level in self.levels),
             *(F.expr(f"CAST({quoted(name)} AS double)") for name in self.passthrough),
         ]
-        return table.select(*keep, F.array(*inputs).cast("array<double>").alias(FEATURES))
+        return F.array(*inputs).cast("array<double>")

@@ -1,11 +1,16 @@
 """The model experiment and the explanation of its final model, on one shared split."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from lendlens.operators.attribution import Attributions
 from lendlens.operators.learners import BoostedTrees, DecisionTree, RandomForest
 from lendlens.operators.sampling import EXPERIMENT_SHARES
+from lendlens.operators.tuning import Trial, Tuner
+from lendlens.plans import experiment, features, preparation
 from lendlens.plans.experiment import (
     BASELINE_TREE,
     BOOSTED_TREES,
@@ -17,7 +22,7 @@ from lendlens.plans.experiment import (
 from lendlens.plans.explanation import ModelExplanation
 from lendlens.sources.stores import StoredTable
 from tests import brute_force
-from tests.comparison import assert_stratified
+from tests.comparison import assert_stratified, rows_of
 
 pytestmark = pytest.mark.slow
 
@@ -62,6 +67,13 @@ def contributions(explanation) -> pd.DataFrame:
     return explanation.contributions().toPandas()
 
 
+@pytest.fixture
+def on_study(spark, small_dir, study, monkeypatch):
+    """Runs a report with its own settings, on the shared dataset instead of a new one."""
+    monkeypatch.setattr(Experiment, "prepare", lambda *_: study)
+    return lambda report: report(spark, small_dir).toPandas()
+
+
 def test_the_dataset_is_scaled_by_its_train_split_and_keeps_missing_values(spark, study):
     pruned = StoredTable(spark, f"{study.root}/pruned").read().toPandas()
     pruned["expected_missing"] = pruned.select_dtypes("number").isna().sum(axis=1)
@@ -152,6 +164,88 @@ def test_each_stage_of_a_search_starts_from_the_last_winner(study):
     assert trials.valid_auc[2] == chosen[0]
 
 
+def test_the_production_features_are_selected_on_all_complete_rows(spark, small_dir):
+    chosen = preparation.select_features(spark, small_dir).toPandas()
+    design = preparation.design_matrix(spark, small_dir).select("feature_no", "feature").distinct()
+    assert list(zip(chosen.feature_no, chosen.feature)) == rows_of(design)
+    assert chosen.importance.min() >= 0 and chosen.importance.sum() == pytest.approx(1)
+    assert set(chosen.index[chosen.selected]) == set(chosen.nlargest(45, "importance").index)
+    assert {"ext_source_2", "ext_source_3"} <= set(chosen.feature[chosen.selected])
+    mart = features.training_mart(spark, small_dir).toPandas()
+    assert set(chosen.n_complete) == {len(mart[mart.columns.intersection(chosen.feature)].dropna())}
+
+
+def test_the_sweep_tries_eighteen_sizes(on_study, study):
+    sweep = on_study(experiment.feature_count_sweep)
+    assert sweep.n_features.tolist() == [20 + 5 * step for step in range(18)]
+    assert (sweep.n_used == sweep.n_features.clip(upper=len(study.names))).all()
+    assert sweep.train_auc.min() > 0.5
+
+
+def test_the_tree_search_tries_its_whole_grid(on_study):
+    trials = on_study(experiment.tree_grid_search)
+    grid = product(("gini", "entropy"), (0.01, 0.02, 0.05, 0.1), (0, 0.0001, 0.001))
+    assert list(zip(trials.criterion, trials.min_leaf_share, trials.min_gain)) == list(grid)
+    assert trials.valid_auc.max() >= 0.58
+
+
+def test_the_boosted_search_tries_its_five_shares(on_study):
+    trials = on_study(experiment.boosted_grid_search)
+    assert trials.feature_share.tolist() == [0.2, 0.4, 0.6, 0.8, 1.0]
+    assert trials.valid_auc.nunique() == 5 and trials.valid_auc.max() >= 0.6
+
+
+def test_the_forest_is_tuned_in_five_stages_that_never_lose(on_study):
+    trials = on_study(experiment.forest_staged_tuning)
+    assert trials.groupby(["stage_no", "param_name"]).param_value.agg(" ".join).to_dict() == {
+        (1, "min_leaf_share"): "0.01 0.02 0.05 0.1",
+        (2, "criterion"): "gini entropy",
+        (3, "n_trees"): "50 100 150 200 250",
+        (4, "feature_share"): "sqrt log2 0.4 0.2 0.3",
+        (5, "row_share"): "0.6 0.7 0.8 0.9 1.0",
+    }
+    chosen = trials[trials.chosen].valid_auc
+    assert chosen.index.tolist() == trials.groupby("stage_no").valid_auc.idxmax().tolist()
+    assert chosen.is_monotonic_increasing and chosen.iloc[-1] >= 0.62
+
+
+def test_a_boosted_staged_search_fits_all_but_the_unsupported_stages(study):
+    stages = [
+        {"n_trees": (2, 4), "learning_rate": (0.1, 0.3)},
+        {"l1": (1, 2)},
+        {"row_share": (0.5, 1)},
+    ]
+    trials = study.staged_search(10, BoostedTrees(max_depth=2), stages).toPandas()
+    assert trials.valid_auc.isna().tolist() == (trials.stage_no == 2).tolist()
+    first, last = trials[trials.chosen].itertuples()
+    assert (last.n_trees, last.learning_rate) == (first.n_trees, first.learning_rate)
+    assert trials.valid_auc.iloc[-1] == first.valid_auc <= last.valid_auc
+
+
+def test_the_booster_is_tuned_over_seventy_settings(on_study, monkeypatch):
+    def made_up_trials(_, setups):
+        """Made-up AUCs in place of the fits: each stage's third trial is the first of the best."""
+        return [Trial(*setup, 1.0, min(i, 2) / 2) for i, setup in enumerate(setups)]
+
+    monkeypatch.setattr(Tuner, "_run", made_up_trials)
+    trials = on_study(experiment.boosted_staged_tuning)
+    rounds, rates = (50, 75, 100, 120, 150, 200), (0.001, 0.005, 0.01, 0.03, 0.1, 0.3)
+    penalties = (0.01, 0.1, 1, 2, 5, 10)
+    expected = [
+        *product([1], rounds, rates, [6], [1], [0], [1], [1], [1]),
+        *product([2], [50], [0.01], (4, 5, 6), (3, 5, 7, 9), [0], [1], [1], [1]),
+        *((3, 50, 0.01, 4, 7, l1, 1, 1, 1) for l1 in penalties),
+        *((4, 50, 0.01, 4, 7, 0, l2, 1, 1) for l2 in penalties),
+        *((5, 50, 0.01, 4, 7, 0, 1, share, 1) for share in (0.6, 0.7, 0.8, 0.9, 1)),
+        *((6, 50, 0.01, 4, 7, 0, 1, 0.8, share) for share in (0.2, 0.4, 0.6, 0.8, 1)),
+    ]
+    settings = """stage_no n_rounds learning_rate max_depth child_weight
+                  l1 l2 row_share feature_share"""
+    assert list(trials[settings.split()].itertuples(index=False)) == expected
+    chosen = trials[trials.chosen]
+    assert list(zip(chosen.stage_no, chosen.trial_no)) == [(1, 3), (2, 3), (5, 3), (6, 3)]
+
+
 def test_a_reopened_experiment_refits_only_what_changed(spark, study):
     stump = Candidate("stump", 3, DecisionTree(max_depth=1))
     fitted = study.model(stump).classifier.uid
@@ -208,6 +302,38 @@ def test_the_worst_misses_are_broken_down_by_size(explanation, predictions):
         assert rows.contribution.abs().is_monotonic_decreasing
 
 
+def test_only_the_worst_misses_are_explained(explanation, contributions, monkeypatch):
+    explain, handed_over = Attributions._explain, []
+
+    def counting(ensemble, rows):
+        handed_over.append(rows.count())
+        return explain(ensemble, rows)
+
+    monkeypatch.setattr(Attributions, "_explain", counting)
+    misses = explanation.worst_misses().toPandas()
+    assert handed_over == [10]
+    both = misses.merge(contributions, on=["sk_id_curr", "feature", "prob", "base_value"])
+    assert len(both) == 450
+    np.testing.assert_allclose(both.contribution_x, both.contribution_y, atol=1e-12)
+
+
+def test_shuffling_the_strongest_feature_costs_validation_auc(explanation, predictions):
+    drops = explanation.permutation_importance().toPandas().sort_values("importance_rank")
+    valid = split_of(predictions[BOOSTED_TREES.name], "valid")
+    assert drops.importance_rank.tolist() == list(range(1, 46))
+    assert set(drops.n_rows) == {len(valid)}
+    np.testing.assert_allclose(drops.base_auc, auc_of(valid))
+    assert drops.mean_drop.is_monotonic_decreasing and "ext_source_2" in set(drops.feature[:3])
+
+
+def test_the_mean_risk_falls_as_the_external_score_rises(explanation, predictions):
+    curves, scored = explanation.partial_dependence().toPandas(), predictions[BOOSTED_TREES.name]
+    assert len(curves) == 63 and set(curves.n_rows) == {3000}
+    np.testing.assert_allclose(curves.base_prob, scored.prob.mean())
+    risk = curves.set_index(["feature", "point_no"]).mean_prob
+    assert risk["ext_source_2", 4] > risk["ext_source_2", 16]
+
+
 def test_the_report_holds_every_view(explanation, contributions, predictions):
     report = explanation.report().toPandas()
     assert set(report.section) == set(explanation.views())

@@ -81,6 +81,21 @@ def test_a_fitted_model_is_explained_exactly(spark, encoded, learner):
         assert ensemble.base_value() == pytest.approx(0.5)
 
 
+def test_a_split_on_a_missing_indicator_is_credited_to_its_input(spark):
+    rows = spark.range(3000).selectExpr(
+        "id AS sk_id_curr",
+        "int(id % 100 = 0 AND id % 3 > 0 OR id > 2800) AS target",
+        "array(double(id % 3), if(id % 100 = 0, NULL, double(id))) AS features",
+    )
+    model = TrainingSet(rows, all_inputs("ab")).fit(DecisionTree(balanced=False, max_depth=4))
+    ensemble = ensemble_of(spark, model)
+    assert model.classifier.featureImportances[2] > 0
+    for row in Attributions.of_model(model, rows.where("sk_id_curr % 50 = 0")).rows.collect():
+        assert row.base_value + sum(row.contributions) == pytest.approx(row.prob, abs=1e-9)
+        expected = brute_force.shapley_values(ensemble, dict(zip("ab", row.features)))
+        assert row.contributions == pytest.approx(expected, abs=1e-9)
+
+
 @pytest.fixture(scope="module")
 def attributions(table):
     """The exact contributions of -3x - z + 0.1c + 2xz, beside a feature that is always missing."""
@@ -108,7 +123,7 @@ def test_interacting_features_find_each_other(attributions):
 
 def test_dependence_takes_the_named_partner_or_the_strongest(attributions):
     view = attributions.dependence({"x": "unknown", "z": "c", "unknown": None})
-    (first,) = attributions.for_applicants([0]).rows.collect()
+    (first,) = attributions.rows.where("sk_id_curr = 0").collect()
     (x, z, c, _), (of_x, of_z, *_) = first.features, first.contributions
     assert rows_of(view.where("sk_id_curr = 0")) == [
         (0, "x", x, of_x, "z", z),
