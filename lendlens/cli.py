@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlens.operators.selection import MAX_RANKING_ROWS
 from lendlens.plans import (
     cleaning,
     experiment,
@@ -18,6 +19,7 @@ from lendlens.plans import (
     exploration,
     features,
     ingestion,
+    lookups,
     preparation,
     score_quality,
     scoring,
@@ -42,6 +44,7 @@ _REPORT_MODULES = (
     scoring,
     experiment,
     explanation,
+    lookups,
 )
 
 _STREAMS = {
@@ -94,6 +97,29 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     return scoring.read_run(store, scoring.score(store, args.data, args.run))
 
 
+def _rescore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge new bureau deliveries, and score the applications that they touch again."""
+    store, bureau = ModelStore(spark, args.store), ingestion.BureauStore(spark, args.loans)
+    refresh = scoring.rescore(store, bureau, args.data, args.after, args.run)
+    return scoring.compare_runs(store, refresh)
+
+
+def _explain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Explain the published model's scores of some applications."""
+    return lookups.explain_scores(ModelStore(spark, args.store), args.data, args.ids)
+
+
+def _loans(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List some applicants' loans at other lenders and their earlier applications."""
+    return lookups.loans_of(spark, args.data, args.ids)
+
+
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read some loans' payments or monthly balances in order."""
+    rows = lookups.histories_of(spark, args.data, args.earlier_loans, args.bureau_loans)
+    return rows.orderBy("table_name", "loan_id", "seq_no")
+
+
 def _predictions(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read the newest stored predictions, or those of a named run."""
     predictions = ModelStore(spark, args.store).predictions
@@ -102,7 +128,7 @@ def _predictions(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _experiment(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a step of the model experiment; its folder keeps what later steps can reuse."""
-    study = experiment.Experiment.prepare(spark, args.data, args.store)
+    study = experiment.Experiment.prepare(spark, args.data, args.store, args.ranking_rows or None)
     steps = {
         "prepare": study.overview,
         "rank": study.ranking_table,
@@ -110,6 +136,8 @@ def _experiment(spark: SparkSession, args: Namespace) -> DataFrame:
         "tune": lambda: study.staged_search(*experiment.SEARCHES[args.model]),
         "compare": study.compare,
         "explain": lambda: explanation.ModelExplanation(study).report(),
+        "permute": lambda: explanation.ModelExplanation(study).permutation_importance(),
+        "vary": lambda: explanation.ModelExplanation(study).partial_dependence(),
     }
     return steps[args.step]()
 
@@ -172,8 +200,23 @@ def build_parser() -> ArgumentParser:
     command("score", _score).add_argument("--run", help="name of the run; a known one is replaced")
     command("predictions", _predictions, data=False).add_argument("--run")
 
+    rescore = command("rescore", _rescore)
+    rescore.add_argument("--loans", required=True, help="store of the loans, as used by 'ingest'")
+    rescore.add_argument("--after", help="run to start from; by default the latest")
+    rescore.add_argument("--run", help="name of the new run")
+
+    command("explain", _explain).add_argument("ids", type=int, nargs="+")
+    command("loans", _loans, store=False).add_argument("ids", type=int, nargs="+")
+    history = command("history", _history, store=False)
+    history.add_argument("--earlier-loans", type=int, nargs="+", default=[], metavar="ID")
+    history.add_argument("--bureau-loans", type=int, nargs="+", default=[], metavar="ID")
+
     study = command("experiment", _experiment)
-    study.add_argument("step", choices=["prepare", "rank", "sweep", "tune", "compare", "explain"])
+    steps = ["prepare", "rank", "sweep", "tune", "compare", "explain", "permute", "vary"]
+    study.add_argument("step", choices=steps)
+    study.add_argument(
+        "--ranking-rows", type=int, default=MAX_RANKING_ROWS, help="most rows to rank on; 0 for all"
+    )
     study.add_argument("--model", choices=list(experiment.SEARCHES), default="tree")
 
     ingest = command("ingest", _ingest)

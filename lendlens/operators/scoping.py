@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ BROADCAST_KEY_LIMIT = 2_000_000
 # In a shuffled join, the rows of one key are dealt out to up to this many tasks.
 SALTS = 4096
 
+# Requested keys: a few given by hand, or a table with the key column.
+Keys = Sequence[int] | DataFrame
+
 
 class KeyScope:
     """A set of keys, counted once to decide whether it may be broadcast."""
@@ -41,3 +46,10 @@ class KeyScope:
     def prefilter(self, table: DataFrame) -> DataFrame:
         """Drop the rows out of scope if that needs no shuffle, else leave it to a later join."""
         return self.restrict(table) if self.is_small else table
+
+
+def only_keys(table: DataFrame, key: str, wanted: Keys, row_id: str | None = None) -> DataFrame:
+    """The rows of the wanted keys, each once. Listed keys become a filter that reaches the scan."""
+    if isinstance(wanted, DataFrame):
+        return KeyScope(wanted, key).restrict(table, row_id)
+    return table.where(F.col(key).isin(list(wanted)))

@@ -38,11 +38,17 @@ def clean_application(spark: SparkSession, data_dir: str) -> DataFrame:
     return melt(cleaned_applications(spark, data_dir), APPLICANT)
 
 
-def clean_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_bureau(spark: SparkSession, data_dir: str, strict_end_dates: bool = False) -> DataFrame:
     """The applicants' usable bureau loans, each with its state settled against its balances."""
     applicants = KeyScope(read_table(spark, data_dir, APPLICATION_TRAIN), APPLICANT)
     loans = applicants.restrict(read_table(spark, data_dir, BUREAU), row_id=BUREAU_LOAN)
-    return cleaning.clean_bureau_loans(loans, read_table(spark, data_dir, BUREAU_BALANCE))
+    months = read_table(spark, data_dir, BUREAU_BALANCE)
+    return cleaning.clean_bureau_loans(loans, months, strict_end_dates=strict_end_dates)
+
+
+def clean_bureau_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable bureau loans without those whose planned end contradicts their settled state."""
+    return clean_bureau(spark, data_dir, strict_end_dates=True)
 
 
 def clean_previous(spark: SparkSession, data_dir: str) -> DataFrame:

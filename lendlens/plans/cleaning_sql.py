@@ -75,6 +75,10 @@ CLEAN_BUREAU_SQL = f"""
     SELECT * FROM {usable_loans()}
     WHERE sk_id_curr IN (SELECT sk_id_curr FROM application_train)"""
 
+CLEAN_BUREAU_STRICT_SQL = f"""
+    SELECT * FROM ({CLEAN_BUREAU_SQL})
+    WHERE ((days_credit_enddate >= 0) = (credit_status = 'Active')) IS NOT FALSE"""
+
 CLEAN_PREVIOUS_SQL = f"""
     SELECT * REPLACE ({", ".join(f"if({c} > 0, NULL, {c}) AS {c}" for c in PLAN_DAY_COLUMNS)})
     FROM {PREVIOUS}

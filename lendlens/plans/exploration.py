@@ -14,6 +14,7 @@ from lendlens.operators.drift import compare_batch
 from lendlens.operators.ordering import number_rows
 from lendlens.operators.profiling import COLUMN_ID, Tables
 from lendlens.operators.pruning import MAX_NULL_SHARE
+from lendlens.operators.scoping import Keys, only_keys
 from lendlens.sources.schemas import (
     APPLICANT,
     APPLICATION_TABLES,
@@ -143,13 +144,20 @@ def suspect_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspects.withColumns({"overpaid": holds(overpaid), "very_late": holds(very_late)})
 
 
-def ordered_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loan's payments numbered in instalment order, to be read through."""
-    payments = read_table(spark, data_dir, INSTALLMENTS_PAYMENTS)
+def number_payments(payments: DataFrame) -> DataFrame:
+    """Number each loan's payments from 1, in instalment order."""
     details = INSTALLMENTS_PAYMENTS.columns_of("int", "double")
     order = [F.asc_nulls_last(name) for name in (*details, APPLICANT)]
     numbered = number_rows(payments, PREVIOUS_LOAN, order, "seq_no")
-    return numbered.select(PREVIOUS_LOAN, F.col("seq_no").cast("int"), APPLICANT, *details)
+    return numbered.select(PREVIOUS_LOAN, "seq_no", APPLICANT, *details)
+
+
+def ordered_history(spark: SparkSession, data_dir: str, loans: Keys | None = None) -> DataFrame:
+    """The payments of all loans, or of the given ones, numbered to be read through."""
+    payments = read_table(spark, data_dir, INSTALLMENTS_PAYMENTS)
+    if loans is not None:
+        payments = only_keys(payments, PREVIOUS_LOAN, loans, "days_instalment")
+    return number_payments(payments).withColumn("seq_no", F.col("seq_no").cast("int"))
 
 
 def scoring_batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.functions.reshape import melt
+from lendlens.functions.reshape import melt, union_all
+from lendlens.operators.history import build_mart, history_for
+from lendlens.operators.loan_updates import touched_applicants
 from lendlens.operators.metrics import PROB, with_decision
+from lendlens.operators.scoping import KeyScope
 from lendlens.plans.features import scoring_mart
+from lendlens.plans.ingestion import BureauStore, merge_deliveries
 from lendlens.plans.training import Predictor, Preparation, prepare_dataset, scratch_store, train
 from lendlens.sources.model_store import ModelStore, ModelVersion, new_version_name
-from lendlens.sources.schemas import APPLICANT
-from lendlens.sources.stores import RunStore
+from lendlens.sources.schemas import APPLICANT, APPLICATION_TEST
+from lendlens.sources.scratch import checkpoint, new_folder
+from lendlens.sources.stores import BatchLog, RunStore
+from lendlens.sources.tables import read_history, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +35,11 @@ def prepare_batch(store: ModelStore, data_dir: str, version: ModelVersion, run:
 
 
 def write_predictions(
-    predictions: RunStore, run: str, scored: DataFrame, threshold: float, version: str | None = None
+    predictions: RunStore | BatchLog,
+    run: str,
+    scored: DataFrame,
+    threshold: float,
+    version: str | None = None,
 ) -> None:
     """Decide on scored applications and store them as a run, noting how it came about."""
     decided = with_decision(scored, threshold).select(APPLICANT, "pred", PROB)
@@ -45,6 +57,75 @@ def score(store: ModelStore, data_dir: str, run: str | None = None) -> str:
     return run
 
 
+class Refresh(NamedTuple):
+    """The run that a refresh started from, the one it stored, and whom it scored again."""
+
+    earlier_run: str
+    run: str
+    touched: DataFrame
+
+
+def rescore(
+    store: ModelStore,
+    bureau: BureauStore,
+    data_dir: str,
+    earlier_run: str | None = None,
+    run: str | None = None,
+) -> Refresh:
+    """Merge new bureau deliveries, and store a run in which those they touch are scored again.
+
+    Everyone else keeps the features and score of ``earlier_run``, by default the latest. A run
+    notes how many intakes it reflects, so a refresh may be repeated, or follow other jobs that
+    merged deliveries, and still misses nobody.
+    """
+    release, earlier_run = store.published(), earlier_run or store.predictions.latest()
+    earlier = store.batch_features.table(earlier_run)
+    notes = earlier.newest().manifest
+    if notes["version"] != release.version:
+        raise ValueError(f"run {earlier_run} is not of the published model; score the batch anew")
+    merge_deliveries(bureau, data_dir)
+    history = read_history(store.spark, data_dir)
+    ever_held = union_all([history.bureau, bureau.reports.read_all()])
+    news = bureau.reports.read_all(skip=notes.get("n_intakes", 0))
+    concerned = KeyScope(checkpoint(touched_applicants(ever_held, news)), APPLICANT)
+    batch = checkpoint(concerned.restrict(read_table(store.spark, data_dir, APPLICATION_TEST)))
+    touched = batch.select(APPLICANT)
+
+    def with_the_untouched(renewed: DataFrame, stored: DataFrame) -> DataFrame:
+        return stored.join(touched, APPLICANT, "left_anti").unionByName(renewed)
+
+    version, run = store.version(release.version), run or new_version_name()
+    mart = build_mart(batch, history_for(replace(history, bureau=bureau.loans.read()), batch))
+    features = checkpoint(Preparation.load(version).replay(mart))
+    store.batch_features.write(
+        run,
+        with_the_untouched(features, earlier.read()),
+        version=version.name,
+        n_intakes=bureau.reports.n_batches(),
+    )
+    earlier_scores = store.predictions.table(earlier_run).read().select(APPLICANT, PROB)
+    scores = with_the_untouched(Predictor.load(version).score(features, APPLICANT), earlier_scores)
+    write_predictions(store.predictions, run, scores, release.threshold, version.name)
+    return Refresh(earlier_run, run, touched)
+
+
+def compare_runs(store: ModelStore, refresh: Refresh) -> DataFrame:
+    """Each application's predictions before and after a refresh, with its loans and debt now."""
+    features = store.batch_features.table(refresh.run).read()
+    shown = {"cnt_active_loan": "bigint", "total_amt_credit_sum_debt": "double"}
+    exposure = [
+        f"CAST({name if name in features.columns else 'NULL'} AS {data_type}) AS {name}"
+        for name, data_type in shown.items()
+    ]
+    before, after = (store.predictions.table(run).read() for run in refresh[:2])
+    return (
+        features.join(refresh.touched.withColumn("touched", F.lit(True)), APPLICANT, "left")
+        .selectExpr(APPLICANT, "touched IS NOT NULL AS touched", *exposure)
+        .join(before.selectExpr(APPLICANT, f"{PROB} AS old_prob", "pred AS old_pred"), APPLICANT)
+        .join(after.select(APPLICANT, PROB, "pred"), APPLICANT)
+    )
+
+
 def read_run(store: ModelStore, run: str) -> DataFrame:
     """A run's predictions, with the threshold that decided them."""
     table = store.predictions.table(run)
@@ -65,3 +146,12 @@ def scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
     train(store, data_dir)
     return read_run(store, score(store, data_dir))
+
+
+def rescoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and score, then apply the bureau deliveries and show which predictions they change."""
+    store = scratch_store(spark)
+    train(store, data_dir)
+    score(store, data_dir)
+    bureau = BureauStore(spark, new_folder(spark, "bureau"))
+    return compare_runs(store, rescore(store, bureau, data_dir))

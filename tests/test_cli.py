@@ -33,6 +33,23 @@ def test_train_score_and_read_the_predictions(run, tiny_dir, tmp_path, capsys):
     assert len(latest) == 50
     assert (latest.pred == (latest.prob > 0.25)).all()
 
+    one = latest.iloc[:1]
+    folders = "--data", tiny_dir, "--store", store
+    run("explain", *one.sk_id_curr, 0, *folders, "--output", tmp_path / "why")
+    assert pd.read_parquet(tmp_path / "why").prob.tolist() == one.prob.tolist() * 5
+    run("rescore", "--data", tiny_dir, "--store", store, "--loans", tmp_path / "loans")
+    assert "old_prob" in capsys.readouterr().out
+
+
+def test_an_applicant_and_a_loan_are_looked_up(run, tiny_dir, tmp_path):
+    payments = pd.read_parquet(f"{tiny_dir}/installments_payments.parquet")
+    loan, applicant = payments.sk_id_prev[0], payments.sk_id_curr[0]
+    run("history", "--earlier-loans", loan, loan, 0, "--data", tiny_dir, "--output", tmp_path / "a")
+    n_payments = (payments.sk_id_prev == loan).sum()
+    assert pd.read_parquet(tmp_path / "a").seq_no.tolist() == list(range(1, n_payments + 1))
+    run("loans", applicant, 0, "--data", tiny_dir, "--output", tmp_path / "b")
+    assert set(pd.read_parquet(tmp_path / "b").sk_id_curr) == {applicant}
+
 
 def test_csv_tables_with_upper_case_headers_are_loaded_unchanged(run, tiny_dir, tmp_path):
     raw = {s.name: pq.read_table(f"{tiny_dir}/{s.name}.parquet") for s in RAW_TABLES}

@@ -7,6 +7,7 @@ import pytest
 from lendlens.operators.sampling import EXPERIMENT_SHARES, SPLIT, assign_splits, in_splits
 from lendlens.plans import cleaning, exploration, features, preparation, score_quality
 from lendlens.sources.stores import StoredTable
+from tests.comparison import rows_of
 
 
 @pytest.fixture
@@ -39,6 +40,14 @@ def test_filters_and_column_lists_reach_the_scan(spark, tiny_dir, plan_of):
     assert "ReadSchema: struct<sk_id_curr:bigint,months_balance:int,sk_dpd:int>" in plan
 
 
+def test_a_requested_loan_is_picked_out_by_the_scan(spark, tiny_dir, plan_of):
+    everything = exploration.ordered_history(spark, tiny_dir)
+    loan = everything.first().sk_id_prev
+    requested = exploration.ordered_history(spark, tiny_dir, [loan])
+    assert re.search(rf"PushedFilters: [^]]*EqualTo\(sk_id_prev,{loan}\)", plan_of(requested))
+    assert rows_of(requested) == rows_of(everything.where(f"sk_id_prev = {loan}"))
+
+
 def test_all_look_backs_share_one_scan_per_table(spark, tiny_dir, plan_of):
     assert plan_of(features.lookback_features(spark, tiny_dir)).count("FileScan") == 4
 

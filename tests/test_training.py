@@ -3,17 +3,20 @@
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from lendlens.operators.sampling import TRAINING_SHARES
-from lendlens.plans import scoring, training
+from lendlens.plans import lookups, scoring, training
+from lendlens.plans.ingestion import BureauStore
 from lendlens.plans.training import Predictor, Preparation
 from lendlens.sources.model_store import ModelStore, Release
+from lendlens.sources.stores import NothingStoredError
 from lendlens.streaming.applications import compare_with_batch
 from tests import brute_force
-from tests.comparison import assert_stratified, rows_of
+from tests.comparison import assert_same_rows, assert_stratified, rows_of
 from tests.made_up import QUICK_SETTINGS, linked_tables
 
 
@@ -84,6 +87,50 @@ class TestProductionModel:
         assert len(both) == both.sk_id_curr.nunique() == 500
         assert (both.prob == both.batch_prob).all()
 
+    def test_it_explains_requested_applications(self, spark, store, small_dir, scored, monkeypatch):
+        monkeypatch.setattr(training, "scratch_store", lambda _: store)
+        monkeypatch.setattr(training, "train", lambda *_: None)
+        rows = lookups.explain_applications(spark, small_dir).toPandas()
+        new = scoring.read_run(store, scoring.score(store, small_dir, "explained")).toPandas()
+        known = pd.concat([scored, new]).set_index("sk_id_curr")
+        overdue = pd.read_parquet(f"{small_dir}/bureau.parquet").query("credit_day_overdue > 90")
+        assert set(rows.sk_id_curr) == set(overdue.sk_id_curr) & set(known.index)
+        for key, own in rows.groupby("sk_id_curr"):
+            prob = known.prob[key]
+            assert sorted(own.contribution_rank) == list(range(1, 46)) and set(own.prob) == {prob}
+            np.testing.assert_equal(own.target.iloc[0], known.target[key])
+            log_odds = own.contribution.sum() + own.base_value.iloc[0]
+            assert log_odds == pytest.approx(np.log(prob / (1 - prob)))
+        score = rows.query("feature == 'ext_source_2'")
+        assert score.contribution.corr(score.raw_value) < 0
+        past = pd.read_parquet(f"{small_dir}/application_train.parquet")
+        given = score.merge(past, on="sk_id_curr")
+        np.testing.assert_array_equal(given.raw_value, given.ext_source_2)
+
+    def test_a_refresh_equals_scoring_everyone_anew(self, spark, store, small_dir, tmp_path):
+        bureau = BureauStore(spark, str(tmp_path / "loans"))
+        first = scoring.score(store, small_dir, "first")
+        refresh = scoring.rescore(store, bureau, small_dir, first, "second")
+        rows = scoring.compare_runs(store, refresh).toPandas()
+        changed = rows.prob != rows.old_prob
+        assert len(rows) == 500 and changed.any() and rows.touched[changed].all()
+        assert not rows.touched.all()
+
+        merged_dir = linked_tables(small_dir, tmp_path / "merged", without="bureau")
+        bureau.loans.read().write.parquet(f"{merged_dir}/bureau.parquet")
+        scoring.score(store, merged_dir, "in_full")
+        scoring.rescore(store, bureau, small_dir, first, "repeated")
+        assert scoring.rescore(store, bureau, small_dir, "second", "no_news").touched.isEmpty()
+        for runs in (store.predictions, store.batch_features):
+            expected = runs.table("in_full").read().toArrow()
+            for run in ("second", "repeated", "no_news"):
+                assert_same_rows(runs.table(run).read().toArrow(), expected)
+
+
+def test_nothing_is_explained_without_a_published_model(spark, tiny_dir, tmp_path):
+    with pytest.raises(NothingStoredError, match="no model is published"):
+        lookups.explain_scores(ModelStore(spark, str(tmp_path)), tiny_dir, [1])
+
 
 def test_a_stopped_run_publishes_nothing_and_goes_on_from_its_stored_steps(
     spark, tiny_dir, tmp_path, monkeypatch
