@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.functions.expressions import sql_array
+from lendlens.functions.reshape import collect_at_most
 from lendlens.operators.encoding import FEATURES
-from lendlens.operators.learners import ClassSizes, Learner, UnsupportedSettingWarning
+from lendlens.operators.learners import Learner, UnsupportedSettingWarning
 from lendlens.operators.metrics import PROB
-from lendlens.operators.sampling import balanced_weights, by_class, class_sizes
+from lendlens.operators.sampling import MAX_CLASSES, balanced_weights, by_class
 from lendlens.sources.schemas import APPLICANT, LABEL
 from lendlens.sources.scratch import checkpoint
 from lendlens.sources.stores import Revisions
@@ -30,7 +31,7 @@ from lendlens.sources.stores import Revisions
 # training also gets a 0/1 indicator, which sets the missing rows apart however few they are.
 MISSING = -1e300
 
-MIN_PARTITIONS = 4
+MIN_PARTITIONS = 2
 MAX_ROWS_PER_PARTITION = 250_000
 
 # Each level of a tree shuffles a set of histograms per partition, at the cost of this many rows.
@@ -58,15 +59,18 @@ def pick_inputs(inputs: Sequence[ModelInput]) -> Column:
     return F.expr(sql_array(f"{FEATURES}[{entry.position}]" for entry in inputs))
 
 
-def _vector(positions: Sequence[int], flagged: Sequence[int]) -> Column:
-    """What a classifier reads: these features, then whether the ``flagged`` of them are missing."""
-    values = [f"coalesce({FEATURES}[{position}], {MISSING!r}D)" for position in positions]
-    values += [f"double({FEATURES}[{positions[i]}] IS NULL)" for i in flagged]
-    # MLlib looks for a number's splits in a sample of the rows, but always knows a binary one's.
-    indicators = [{"idx": i} for i in range(len(positions), len(values))]
-    attributes = {"ml_attr": {"attrs": {"binary": indicators}, "num_attrs": len(values)}}
-    vector = array_to_vector(F.expr(sql_array(values)))
-    return vector.alias(_VECTOR, metadata=attributes if flagged else {})
+def _filled(inputs: Sequence[ModelInput], flagged: Sequence[int]) -> Column:
+    """What a classifier reads: the inputs, then whether the ``flagged`` of them are missing."""
+    values = [f"coalesce({FEATURES}[{entry.position}], {MISSING!r}D)" for entry in inputs]
+    values += [f"double({FEATURES}[{inputs[i].position}] IS NULL)" for i in flagged]
+    return F.expr(sql_array(values))
+
+
+def _with_indicators(n_values: int, n_indicators: int) -> dict[str, Any]:
+    """MLlib seeks a number's splits in a sample of the rows, but always knows a binary one's."""
+    binary = [{"idx": n_values + i} for i in range(n_indicators)]
+    attributes = {"attrs": {"binary": binary}, "num_attrs": n_values + n_indicators}
+    return {"ml_attr": attributes} if binary else {}
 
 
 def _with_columns[Stage](stage: Stage) -> Stage:
@@ -100,7 +104,7 @@ class RiskModel:
 
     def score(self, rows: DataFrame, output: str = PROB) -> DataFrame:
         """Add the probability of payment difficulty to encoded rows, all inside the JVM."""
-        vectors = rows.select("*", _vector([e.position for e in self.inputs], self.flagged))
+        vectors = rows.withColumn(_VECTOR, array_to_vector(_filled(self.inputs, self.flagged)))
         prob = vector_to_array(F.col(_CLASS_SHARES))[1]
         return self.classifier.transform(vectors).select(*rows.columns, prob.alias(output))
 
@@ -138,15 +142,13 @@ class TrainingSet:
     however they were stored.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        inputs: Sequence[ModelInput],
-        what: str = "training rows",
-        sizes: ClassSizes | None = None,
-    ):
+    def __init__(self, rows: DataFrame, inputs: Sequence[ModelInput], what: str = "training rows"):
         self.inputs = list(inputs)
-        self.sizes = sizes or class_sizes(rows)
+        gaps = F.expr(sql_array(f"any({FEATURES}[{entry.position}] IS NULL)" for entry in inputs))
+        by_label = rows.groupBy(LABEL).agg(F.count("*").alias("n"), gaps.alias("gaps"))
+        classes = sorted(collect_at_most(by_label, MAX_CLASSES, "classes"))
+        self.sizes = {row[LABEL]: row.n for row in classes}
+        self._flagged = [i for i in range(len(inputs)) if any(row.gaps[i] for row in classes)]
         if len(self.sizes) < 2:
             raise ValueError(f"the {what} hold fewer than two classes: {self.sizes}")
         self.n_rows = sum(self.sizes.values())
@@ -154,13 +156,10 @@ class TrainingSet:
             APPLICANT,
             F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES),
             by_class(balanced_weights(self.sizes), "double").alias(_WEIGHT),
-            pick_inputs(inputs).alias(FEATURES),
+            _filled(inputs, self._flagged).alias(FEATURES),
         )
         spread = needed.repartition(_partition_count(self.n_rows), APPLICANT)
         self._rows = checkpoint(spread.sortWithinPartitions(APPLICANT))
-        cells = self._rows.select(F.posexplode(FEATURES).alias("input", "value"))
-        ever_missing = cells.where(F.isnull("value")).select("input").distinct()
-        self._flagged = sorted(row.input for row in ever_missing.collect())
 
     def fit(self, learner: Learner, n_inputs: int | None = None) -> RiskModel:
         """Fit on all inputs or the first ``n_inputs``, and warn of settings not honoured."""
@@ -171,5 +170,8 @@ class TrainingSet:
         estimator = _with_columns(learner.estimator(self.sizes)).setLabelCol(LABEL)
         if learner.balanced:
             estimator.setWeightCol(_WEIGHT)
-        rows = self._rows.select(LABEL, _WEIGHT, _vector(range(len(inputs)), flagged))
+        indicators = F.slice(FEATURES, len(self.inputs) + 1, len(flagged))
+        vector = array_to_vector(F.concat(F.slice(FEATURES, 1, len(inputs)), indicators))
+        attributes = _with_indicators(len(inputs), len(flagged))
+        rows = self._rows.select(LABEL, _WEIGHT, vector.alias(_VECTOR, metadata=attributes))
         return RiskModel(estimator.fit(rows), inputs, flagged)

@@ -12,6 +12,7 @@ from lendlens.operators.encoding import FEATURES, count_missing
 from lendlens.operators.learners import Learner, RandomForest
 from lendlens.operators.models import ModelInput, TrainingSet, all_inputs, pick_inputs
 from lendlens.operators.sampling import class_sizes, proportional_sizes, sample_classes
+from lendlens.sources.scratch import checkpoint
 
 RANKING_FOREST = RandomForest()
 
@@ -42,9 +43,8 @@ class FeatureRanking:
         complete = encoded.where(count_missing(F.col(FEATURES)) == 0)
         sizes = class_sizes(complete)
         if max_rows is not None and sum(sizes.values()) > max_rows:
-            sizes = proportional_sizes(sizes, max_rows)
-            complete = sample_classes(complete, sizes)
-        rows = TrainingSet(complete, all_inputs(names), "complete rows", sizes)
+            complete = checkpoint(sample_classes(complete, proportional_sizes(sizes, max_rows)))
+        rows = TrainingSet(complete, all_inputs(names), "complete rows")
         return cls(list(names), rows.fit(learner).importances(), rows.n_rows, max_rows)
 
     def best(self, n: int | None = None) -> list[ModelInput]:
