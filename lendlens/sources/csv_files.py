@@ -37,13 +37,15 @@ READ_OPTIONS = {
 # Files of moderate size are the cheapest to read back: one task each, and no scan for line breaks.
 ROWS_PER_FILE = 1_000_000
 
+Paths = str | list[str]
+
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write ``table`` to a new folder. Null and empty text both become an empty field."""
     table.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def header_schema(spark: SparkSession, path: str, types: Mapping[str, str]) -> StructType:
+def header_schema(spark: SparkSession, path: Paths, types: Mapping[str, str]) -> StructType:
     """The declared types in the order of the files' header; undeclared columns are text.
 
     Spark binds a CSV schema by position, so this is what binds it by name.
@@ -58,8 +60,8 @@ def has_text(schema: StructType) -> bool:
     return any(field.dataType == StringType() for field in schema)
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Read a CSV file or folder with the declared ``types``, binding columns by header name.
+def read_csv(spark: SparkSession, path: Paths, types: Mapping[str, str]) -> DataFrame:
+    """Read CSV files or folders with the declared ``types``, binding columns by header name.
 
     Empty fields and NaN become null, an absent column is an error and further columns are kept.
     A file too large for one task is split, even if its fields span lines. Only one that has such
@@ -67,13 +69,13 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
     """
     schema = header_schema(spark, path, types)
 
-    def read(paths: list[str], whole_files: bool) -> DataFrame:
+    def read(paths: Paths, whole_files: bool) -> DataFrame:
         options = {**READ_OPTIONS, "multiLine": whole_files}
         return spark.read.options(**options).schema(schema).csv(paths)
 
     small, large = _files_by_size(spark, path) if has_text(schema) else (set(), set())
     if not large:
-        return conform(read([path], whole_files=has_text(schema)), types, path)
+        return conform(read(path, whole_files=has_text(schema)), types, str(path))
     broken = csv_records.files_with_line_breaks(spark, _paths(large))
     irregular = broken and csv_records.irregular_files(spark, _paths(broken), schema.names)
     parts = [
@@ -84,14 +86,16 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
     if regular := broken - irregular:
         parsed = F.from_csv("record", schema.toDDL(), READ_OPTIONS).alias("row")
         parts.append(csv_records.records(spark, _paths(regular)).select(parsed).select("row.*"))
-    return conform(reduce(DataFrame.union, parts), types, path)
+    return conform(reduce(DataFrame.union, parts), types, str(path))
 
 
-def _files_by_size(spark: SparkSession, path: str) -> tuple[set[str], set[str]]:
-    """The URIs of the files that fit one task, and of those that do not."""
-    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+def _files_by_size(spark: SparkSession, path: Paths) -> tuple[set[str], set[str]]:
+    """The URIs of the files that Spark would give to one task anyway, and of the larger ones."""
     files = spark.read.format("binaryFile").load(path)
     sizes = dict(files.select("_metadata.file_path", "length").collect())
+    settings = spark._jsparkSession.sessionState().conf()
+    per_core = sum(sizes.values()) / spark.sparkContext.defaultParallelism
+    limit = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes() + per_core)
     small = {file for file, size in sizes.items() if size <= limit}
     return small, sizes.keys() - small
 

@@ -81,5 +81,6 @@ def records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .groupBy("file", F.shiftright("before", 1))
         .agg(F.array_join(in_order["value"], "\n").alias("value"))
     )
-    texts = lines.where(stands_alone).select("value").union(joined.select("value"))
+    # Blanked, not filtered: Spark may run a later filter first, and would then parse fragments.
+    texts = joined.select("value").union(lines.select(F.when(stands_alone, F.col("value"))))
     return texts.select(F.btrim("value", F.lit("\r")).alias("record")).where("trim(record) != ''")

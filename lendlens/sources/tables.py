@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lendlens.concurrency import run_together
@@ -68,27 +69,58 @@ def read_history(spark: SparkSession, data_dir: str) -> CreditHistory:
     return CreditHistory(*read_tables(spark, data_dir, HISTORY_TABLES).values())
 
 
-def _may_span_lines(columns: StructType) -> bool:
-    """A stream cannot look ahead, so it splits files only if their text is one-character codes."""
-    return csv_files.has_text(StructType([c for c in columns if c.name.lower() != "status"]))
+def _watch(
+    spark: SparkSession, reader: DataStreamReader, path: str, files_per_batch: int | None
+) -> DataFrame:
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if FileSystem(spark, path).is_file(path):
+        # A file stream takes folders and patterns only, so a lone file is named by a pattern.
+        folder, _, name = path.rpartition("/")
+        path = f"{folder}/{{{name}}}"
+    return reader.load(path)
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, schema: TableSchema, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    schema: TableSchema,
+    files_per_batch: int | None = None,
+    codes: Sequence[str] = (),
 ) -> DataFrame:
-    """Read a table as a stream: files that are added to its folder become new rows."""
+    """Read a table as a stream: files that are added to its folder become new rows.
+
+    Large CSV files are split among tasks if their only text columns are ``codes``, which hold no
+    line breaks. For tables with free text, use ``stream_batches``.
+    """
     entry, file_format = _locate(spark, data_dir, schema.name)
     path = f"{data_dir}/{entry}"
     reader = spark.readStream.format(file_format)
     if file_format == "csv":
         columns = csv_files.header_schema(spark, path, schema.types)
-        options = {**csv_files.READ_OPTIONS, "multiLine": _may_span_lines(columns)}
+        others = StructType([field for field in columns if field.name.lower() not in codes])
+        options = {**csv_files.READ_OPTIONS, "multiLine": csv_files.has_text(others)}
         reader = reader.options(**options).schema(columns)
     else:
         reader = reader.schema(spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if FileSystem(spark, data_dir).is_file(path):
-        # A file stream takes folders and patterns only, so a lone file is named by a pattern.
-        path = f"{data_dir}/{{{entry}}}"
-    return conform(reader.load(path), schema.types, schema.name)
+    return conform(_watch(spark, reader, path, files_per_batch), schema.types, schema.name)
+
+
+def stream_batches(
+    spark: SparkSession, data_dir: str, schema: TableSchema, files_per_batch: int | None = None
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """A stream for ``foreachBatch``, and the function that gives each batch's rows.
+
+    Of CSV files only the names are streamed, so that each batch can split them like any others.
+    """
+    entry, file_format = _locate(spark, data_dir, schema.name)
+    if file_format != "csv":
+        return stream_table(spark, data_dir, schema, files_per_batch), lambda batch: batch
+
+    def rows_of(batch: DataFrame) -> DataFrame:
+        return csv_files.read_csv(spark, [row.path for row in batch.collect()], schema.types)
+
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length bigint, content binary"
+    )
+    return _watch(spark, reader, f"{data_dir}/{entry}", files_per_batch).select("path"), rows_of

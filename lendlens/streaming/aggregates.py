@@ -26,7 +26,7 @@ def _kept_current(summary: DataFrame, root: str, key: str) -> StreamJob:
 def balance_summary_job(
     spark: SparkSession, data_dir: str, root: str, files_per_batch: int | None = None
 ) -> StreamJob:
-    balances = stream_table(spark, data_dir, BUREAU_BALANCE, files_per_batch)
+    balances = stream_table(spark, data_dir, BUREAU_BALANCE, files_per_batch, codes=["status"])
     return _kept_current(summarize_balances(balances), root, BUREAU_LOAN)
 
 

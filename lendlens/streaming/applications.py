@@ -18,21 +18,21 @@ from lendlens.sources.model_store import ModelStore
 from lendlens.sources.schemas import APPLICANT, APPLICATION_TEST
 from lendlens.sources.scratch import new_folder
 from lendlens.sources.stores import BatchLog, StoredTable
-from lendlens.sources.tables import read_history, stream_table
+from lendlens.sources.tables import read_history, read_table, stream_batches
 from lendlens.streaming.runner import StreamJob
 
 
 class _Arrivals:
-    """The stream of cleaned applications, and the stored history features that they meet."""
+    """The stream of applications, and the stored history features that they meet."""
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str, files_per_batch: int | None):
-        applications = stream_table(spark, data_dir, APPLICATION_TEST, files_per_batch)
-        self.stream = clean_applications(applications)
+        self.stream, self._rows = stream_batches(spark, data_dir, APPLICATION_TEST, files_per_batch)
         self._rollup = StoredTable(spark, f"{root}/history_features")
         self._rollup.write(combined_rollup(read_history(spark, data_dir)))
 
     def enrich(self, batch: DataFrame) -> DataFrame:
-        return attach(batch, KeyScope(batch, APPLICANT).prefilter(self._rollup.read()))
+        cleaned = clean_applications(self._rows(batch))
+        return attach(cleaned, KeyScope(cleaned, APPLICANT).prefilter(self._rollup.read()))
 
 
 def application_features_job(
@@ -75,7 +75,8 @@ def compare_with_batch(models: ModelStore, data_dir: str, root: str) -> DataFram
 def stream_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days employed and the 21 history features, after streaming all new applications."""
     job = application_features_job(spark, data_dir, new_folder(spark, "stream"))
-    return job.catch_up().drop("batch", *job.rows.drop(APPLICANT, "days_employed").columns)
+    as_given = read_table(spark, data_dir, APPLICATION_TEST).drop(APPLICANT, "days_employed")
+    return job.catch_up().drop("batch", *as_given.columns)
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from lendlens.operators.loan_updates import merge_reports
 from lendlens.plans.ingestion import BureauStore
 from lendlens.sources.schemas import BUREAU_FILES
 from lendlens.sources.scratch import new_folder
-from lendlens.sources.tables import stream_table
+from lendlens.sources.tables import stream_batches
 from lendlens.streaming.runner import StreamJob
 
 
@@ -22,15 +22,15 @@ def bureau_upsert_job(
     store = BureauStore(spark, root)
     store.start_loans(data_dir)
     keeps_features = store.features.exists()
+    arrivals, rows_of = stream_batches(spark, data_dir, BUREAU_FILES, files_per_batch)
 
-    def write_batch(files: DataFrame, name: str) -> None:
-        reports = store.take_in(files, name)
+    def write_batch(batch: DataFrame, name: str) -> None:
+        reports = store.take_in(rows_of(batch), name)
         if keeps_features:
             store.refresh_features(data_dir, reports)
         merge_reports(store.loans, reports)
 
-    files = stream_table(spark, data_dir, BUREAU_FILES, files_per_batch)
-    return StreamJob(root, files, write_batch, store.loans.read)
+    return StreamJob(root, arrivals, write_batch, store.loans.read)
 
 
 def stream_bureau_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

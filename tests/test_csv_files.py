@@ -78,6 +78,7 @@ def test_a_large_file_is_parsed_by_several_tasks(spark, configure, tmp_path, not
     (tmp_path / "a 5%.csv").write_bytes(ending.join([*lines, ""]).encode())
     loaded = read_csv(spark, str(tmp_path), {"id": "int", "note": "string"})
     assert rows_of(loaded) == [(i, note) for i in range(len(lines) - 2)]
+    assert rows_of(loaded.where("id = 7")) == [(7, note)]
     assert len(set(loaded.select(F.spark_partition_id()).collect())) > 2
 
 

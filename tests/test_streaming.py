@@ -3,6 +3,7 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -109,3 +110,18 @@ def test_a_lone_csv_file_can_be_streamed(spark, tmp_path):
     assert rows_of(aggregates.stream_balance_summary(spark, str(tmp_path))) == [
         (7, -1, "Closed", 1)
     ]
+
+
+def test_a_streamed_csv_file_with_line_breaks_is_split(spark, configure, tiny_dir, tmp_path):
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": "20000",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    data_dir = linked_tables(tiny_dir, tmp_path / "data", "application_test")
+    batch, note = pq.read_table(Path(tiny_dir, "application_test.parquet")), "made up\n" * 200
+    batch = batch.append_column("note", [[note] * 50])
+    pyarrow.csv.write_csv(batch, f"{data_dir}/application_test.csv")
+    stored = applications.application_features_job(spark, data_dir, str(tmp_path / "s")).catch_up()
+    assert rows_of(stored.select("note")) == [(note,)] * 50 and len(stored.inputFiles()) > 1
