@@ -53,8 +53,8 @@ def decontaminate(
     not matter. A null text has no words and stays null. Items without words match nothing, items
     that share an id count once, and an item without an id is matched but not listed.
 
-    The corpus is never shuffled. The benchmark is measured first and dealt into automata of about
-    ``automaton_bytes`` of text; each is broadcast for one pass over the corpus.
+    The corpus is never shuffled. The benchmark is measured first and dealt into portions of at
+    most ``automaton_bytes`` and one item. Each one's automaton is broadcast for one pass.
     """
     if window_words < 1 or not 0 < item_coverage <= 1:
         raise ValueError("window_words must be positive and item_coverage within (0, 1]")
@@ -63,11 +63,10 @@ def decontaminate(
         return min(window_words, math.ceil(item_coverage * n_words))
 
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
-    size = items.agg(F.sum(F.length("text") + 8)).first()[0] or 1
-    n_passes = math.ceil(size / automaton_bytes)
+    n_passes = _count_portions(items, automaton_bytes)
     rows = docs.withColumn(_FOUND, F.lit(None).cast(from_arrow_type(_OVERLAP)))
     for number in range(n_passes):
-        dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == number)
+        dealt = items.where(_portion(n_passes) == number)
         automaton = ItemAutomaton([(i, bytes(text)) for i, text in dealt.collect()], window_of)
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
         # Storing each pass keeps a task from holding several automata at once.
@@ -79,6 +78,21 @@ def decontaminate(
     return rows.withColumns(added).drop(_FOUND)
 
 
+def _portion(n_portions: int) -> Column:
+    return F.pmod(F.xxhash64("item_id", "text"), F.lit(n_portions))
+
+
+def _count_portions(items: DataFrame, limit: int) -> int:
+    """Enough portions that none exceeds ``limit`` bytes by more than its largest item."""
+    size, n_portions = F.length("text") + 8, 1
+    while True:
+        sizes = items.groupBy(_portion(n_portions)).agg((F.sum(size) - F.max(size)).alias("size"))
+        largest = sizes.agg(F.max("size")).first()[0] or 0
+        if largest <= limit:
+            return n_portions
+        n_portions = math.ceil(n_portions * largest / limit)
+
+
 def _search(automaton: Broadcast[ItemAutomaton]) -> Column:
     @F.arrow_udf(from_arrow_type(_OVERLAP))
     def benchmark_overlap(texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> pa.Array:

@@ -55,7 +55,7 @@ def test_the_query_equals_brute_force_without_a_shuffle(spark, small_dir):
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 100])
+@pytest.mark.parametrize("automaton_bytes", [1 << 20, 16])
 def test_odd_rows_with_one_automaton_or_several(documents, table, automaton_bytes):
     item, long = words(14, "item"), prose(200_000, "long")
     items = [(10, " ".join(item)), (9, "two words"), (9, "two words")]

@@ -33,6 +33,7 @@ def assert_gapless(pieces, window):
     assert ends.max() <= window and in_order["length"].min() > 0
 
 
+# Made-up fragments on which normalising, splitting and special tokens tend to go wrong.
 AWKWARD = [*" \t\n\r\x0b\x1c\0\xa0́ΣİÉéßA7.,!'", "the", "'s", "'LL"]
 AWKWARD += ["<|endoftext|>", "<|EndOfText|>"]
 awkward_texts = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=20).map("".join)

@@ -74,6 +74,7 @@ def test_only_the_allowed_number_of_rows_is_fitted(documents, table, monkeypatch
 
 
 def test_odd_rows(documents, table):
+    # The spam is made up for the test.
     good, junk = prose(200_000, "long"), " BUY!!! NOW$$$" * 400_000
     rows = [(i, prose(40, i) if i % 2 else junk[: 90 + i]) for i in range(60)]
     rows += [(1, rows[1][1]), (None, "no id"), (70, None), (71, ""), (72, good), (73, good + junk)]
