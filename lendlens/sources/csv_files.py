@@ -37,6 +37,9 @@ READ_OPTIONS = {
 # Files of moderate size are the cheapest to read back: one task each, and no scan for line breaks.
 ROWS_PER_FILE = 1_000_000
 
+# Below this size, one task reads a file sooner than several find its records.
+_WORTH_SPLITTING_BYTES = 32 << 20
+
 Paths = str | list[str]
 
 
@@ -90,12 +93,12 @@ def read_csv(spark: SparkSession, path: Paths, types: Mapping[str, str]) -> Data
 
 
 def _files_by_size(spark: SparkSession, path: Paths) -> tuple[set[str], set[str]]:
-    """The URIs of the files that Spark would give to one task anyway, and of the larger ones."""
+    """The URIs of the files that are best left to one task, and of the larger ones."""
     files = spark.read.format("binaryFile").load(path)
     sizes = dict(files.select("_metadata.file_path", "length").collect())
     settings = spark._jsparkSession.sessionState().conf()
     per_core = sum(sizes.values()) / spark.sparkContext.defaultParallelism
-    limit = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes() + per_core)
+    limit = min(settings.filesMaxPartitionBytes(), max(_WORTH_SPLITTING_BYTES, per_core))
     small = {file for file, size in sizes.items() if size <= limit}
     return small, sizes.keys() - small
 
