@@ -37,6 +37,7 @@ _HEADER = np.dtype(
 )
 _PLACE_BITS = np.uint64(0xFFFF)
 _WINDOWS_AT_ONCE = 1 << 15
+_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 
 
 class Suffixes(NamedTuple):
@@ -180,16 +181,15 @@ def _repeated_windows(
 
 def _pack(headers: np.ndarray, tails: np.ndarray, lefts: np.ndarray) -> bytes:
     """Headers go byte column by byte column and apart from the text, which compresses best."""
-    columns = zstandard.compress(headers.view(np.uint8).reshape(len(headers), -1).T.tobytes(), 1)
-    letters = zstandard.compress(tails.tobytes() + lefts.tobytes(), 1)
+    columns = _COMPRESSOR.compress(headers.view(np.uint8).reshape(len(headers), -1).T.tobytes())
+    letters = _COMPRESSOR.compress(tails.tobytes() + lefts.tobytes())
     return len(columns).to_bytes(4) + columns + letters
 
 
 def _unpack(run: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     split = 4 + int.from_bytes(run[:4])
-    columns, letters = (
-        np.frombuffer(zstandard.decompress(part), np.uint8) for part in (run[4:split], run[split:])
-    )
+    parts = map(_DECOMPRESSOR.decompress, (run[4:split], run[split:]))
+    columns, letters = (np.frombuffer(part, np.uint8) for part in parts)
     headers = np.frombuffer(columns.reshape(_HEADER.itemsize, -1).T.tobytes(), _HEADER)
     n_in_tails = len(letters) - int(headers["left"].sum())
     return headers, letters[:n_in_tails], letters[n_in_tails:]
