@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
