@@ -67,8 +67,9 @@ def scan_secrets(
     that overlap share one mask.
 
     Every row comes back, also with a null or repeated id, and repeats change no count. All null
-    owners count as one, as do an owner's null repositories. Texts are searched whole; a null
-    text has no secrets and stays null.
+    owners count as one, as do an owner's null repositories. Texts are searched whole, in time
+    linear in their length; a null text has no secrets and stays null. In a text with secrets,
+    bytes that are not UTF-8 become U+FFFD.
     """
     found = checkpoint(_candidates(docs, repository, owner))
     widely_held = (F.col("n_owners") >= example_owners) & (
@@ -99,19 +100,23 @@ def _per_rule(values: list[Column]) -> Column:
 
 
 def _candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
-    """A row per match. Its end is the total length of all gaps and matches up to it."""
+    """A row per match. Its end is the total length of all gaps and matches up to it.
+
+    ``start`` and ``end`` count code points, ``byte_start`` and ``byte_end`` bytes.
+    """
     holder = ["key", "repository", "owner"]
     text = F.col("text")
     matches = F.array(*(F.regexp_extract_all(text, F.lit(rule.pattern), 0) for rule in RULES))
     gaps = _per_rule([F.split(text, rule.pattern) for rule in RULES])
     value = _per_rule([F.regexp_extract("part.matches", r.pattern, r.group) for r in RULES])
+    passed = F.concat("part.gaps", "part.matches")
     so_far = Window.partitionBy(*holder, "rule").orderBy("position")
     return (
         docs.select(
             _text_key().alias("key"),
             F.col(repository).alias("repository"),
             F.col(owner).alias("owner"),
-            text_or_empty().alias("text"),
+            F.make_valid_utf8(text_or_empty()).alias("text"),
         )
         .select(*holder, "text", F.posexplode(matches).alias("rule", "matches"))
         .where(F.size("matches") > 0)
@@ -123,15 +128,20 @@ def _candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
             *holder,
             "rule",
             "position",
-            (F.length("part.gaps") + F.length("part.matches")).alias("advance"),
+            F.length(passed).alias("advance"),
+            F.octet_length(passed).alias("byte_advance"),
             F.length("value").alias("length"),
+            F.octet_length("value").alias("byte_length"),
             _per_rule([F.col("value").rlike(rule.shape) for rule in RULES]).alias("well_formed"),
             F.unhex(F.sha2("value", 256)).alias("digest"),
         )
         .distinct()
         .withColumn("end", F.sum("advance").over(so_far))
+        .withColumn("byte_end", F.sum("byte_advance").over(so_far))
         .where("well_formed")
-        .select(*holder, "rule", (F.col("end") - F.col("length")).alias("start"), "end", "digest")
+        .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("byte_start", F.col("byte_end") - F.col("byte_length"))
+        .select(*holder, "rule", "start", "end", "byte_start", "byte_end", "digest")
     )
 
 
@@ -148,29 +158,38 @@ def _ownership(found: DataFrame) -> DataFrame:
 
 
 def _gather(judged: DataFrame) -> DataFrame:
-    """Per text, its ``secrets``, the stretches to ``keep`` before each mask, and the last end."""
+    """Per text, its ``secrets``, the bytes to ``keep`` before each mask, and the last end."""
     facts = ["start", "end", "verdict", "n_repositories", "n_owners"]
     earlier = Window.partitionBy("key").orderBy("start", "rule")
-    reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    reach = F.max("byte_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     secret = F.struct(_per_rule([F.lit(rule.kind) for rule in RULES]).alias("kind"), *facts)
     mask = F.create_map(*(F.lit(part) for pair in MASKS.items() for part in pair))[F.col("verdict")]
-    stretch = F.struct("reach", "start", mask.alias("mask"))
+    stretch = F.struct("reach", "byte_start", mask.alias("mask"))
+    opens_mask = F.col("reach") <= F.col("byte_start")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", secret.alias("secret"))))
     return (
-        judged.select("key", "rule", *facts)
+        judged.select("key", "rule", "byte_start", "byte_end", *facts)
         .distinct()
         .withColumn("reach", F.coalesce(reach, F.lit(0)))
         .groupBy("key")
         .agg(
             in_order["secret"].alias("secrets"),
-            F.sort_array(F.collect_list(F.when(F.expr("reach <= start"), stretch))).alias("keep"),
-            F.max("end").alias("last_end"),
+            F.sort_array(F.collect_list(F.when(opens_mask, stretch))).alias("keep"),
+            F.max("byte_end").alias("last_end"),
         )
     )
 
 
 def _masked(text: str) -> Column:
-    pieces = F.transform(
-        "keep", lambda s: F.concat(F.substr(text, s.reach + 1, s.start - s.reach), s.mask)
-    )
-    return F.concat(F.array_join(pieces, ""), F.substr(text, F.col("last_end") + 1))
+    """Cuts bytes, because each cut of a string would count code points from its beginning."""
+
+    def assemble(data: Column) -> Column:
+        def up_to_mask(stretch: Column) -> Column:
+            kept = F.substr(data, stretch.reach + 1, stretch.byte_start - stretch.reach)
+            return F.concat(kept.cast("string"), stretch.mask)
+
+        rest = F.substr(data, F.col("last_end") + 1).cast("string")
+        return F.concat(F.array_join(F.transform("keep", up_to_mask), ""), rest)
+
+    # As the argument of a lambda, the text is converted once and not for every cut.
+    return F.transform(F.array(F.make_valid_utf8(text).cast("binary")), assemble)[0]

@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from lendlens.llm.queries import secret_findings
 from lendlens.llm.secret_scan import scan_secrets
 from tests.llm import brute_force
@@ -75,5 +77,22 @@ def test_odd_rows(documents):
     assert sorted(outcome, key=repr) == sorted(expected, key=repr)
 
 
+def test_a_long_list_of_checksums_is_masked_whole(documents):
+    names = [f"résumé-{i}" for i in range(100_000)]
+    listing = "".join(f"{name} {i:032x}\n" for i, name in enumerate(names))
+    result = scan_secrets(documents({1: listing}))
+    masked, last = result.select("masked_text", F.element_at("secrets", -1)).first()
+    assert masked.splitlines() == [f"{name} <SECRET>" for name in names]
+    assert (last.start, last.end) == (len(listing) - 33, len(listing) - 1)
+
+
+def test_broken_utf8_does_not_shift_a_mask(documents):
+    # The bytes are corrupted on purpose, made up for the test.
+    broken = b"\xff\xf0 \xe2\x82 " + ACCESS.encode() + b" end"
+    docs = documents({1: ""}).withColumn("text", F.lit(broken).cast("string"))
+    masked = scan_secrets(docs).select("masked_text").first()[0]
+    assert masked == broken.decode(errors="replace").replace(ACCESS, "<SECRET>")
+
+
 def test_no_documents(documents):
     assert scan_secrets(documents([])).collect() == []
