@@ -52,7 +52,7 @@ def shard_documents(docs: DataFrame, n_shards: int, tolerance: float = TOLERANCE
     by_text = F.xxhash64(text_or_empty()).bitwiseAND(~id_bits)
     key = by_text.bitwiseOR(F.xxhash64("doc_id").bitwiseAND(id_bits))
     size = F.octet_length(text_or_empty()).cast("bigint") + ROW_OVERHEAD_BYTES
-    return histogram_sort(docs, key, size, n_shards, tolerance)
+    return histogram_sort(docs, key, size, n_shards, tolerance, then_by=["doc_id"])
 
 
 def histogram_sort(
@@ -62,13 +62,14 @@ def histogram_sort(
     n_shards: int,
     tolerance: float = TOLERANCE,
     part_bytes: int = PART_BYTES,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``size``, ``shard`` from 0 and the gapless ``slot`` in it, by rising bigint ``key``.
 
     Each shard is within the share ``tolerance`` of the mean size, unless single keys are larger
-    than that: rows with equal keys stay together, in no set order, and a boundary then takes the
-    nearer side. Shards may be empty. Null keys come first, a null size is 0, and input columns
-    with the three new names are replaced.
+    than that: rows with equal keys stay together, ordered by the columns ``then_by``, and a
+    boundary takes the nearer side. Shards may be empty. Null keys come first, a null size is 0,
+    and input columns with the three new names are replaced.
     """
     if n_shards < 1 or tolerance < 0:
         raise ValueError("n_shards must be positive and tolerance not negative")
@@ -87,7 +88,7 @@ def histogram_sort(
     slack = min(tolerance * whole.n_bytes / n_shards / 2, whole.n_bytes / n_parts / 4)
     splitters, rows_below = _find_splitters(sizes, whole, n_parts, slack)
     first_slots = [n - rows_below[part - part % per_shard] for part, n in enumerate(rows_below)]
-    place = F.row_number().over(Window.partitionBy(_PART).orderBy(_KEY)) - 1
+    place = F.row_number().over(Window.partitionBy(_PART).orderBy(_KEY, *then_by)) - 1
     return (
         _with_part(keyed, splitters)
         .repartitionById(n_parts, _PART)

@@ -49,6 +49,14 @@ def test_a_hot_text_is_divided_and_the_layout_of_the_input_does_not_matter(docum
     assert rows_of(again.select(placed.columns)) == rows_of(placed)
 
 
+def test_copies_whose_keys_collide_keep_their_slots_in_any_row_order(spark):
+    def placed(doc_id: str) -> dict[int, tuple]:
+        docs = spark.range(20_000).selectExpr(f"{doc_id} AS doc_id", "'copy' AS text")
+        return {row.doc_id: (row.shard, row.slot) for row in shard_documents(docs, 1).collect()}
+
+    assert placed("id") == placed("19999 - id")
+
+
 def test_odd_rows(documents):
     rows = [(1, None), (2, ""), (3, "é"), (3, "é"), (None, "no id"), (4, "x" * 2_000_000)]
     docs = documents(rows)
