@@ -56,10 +56,15 @@ def _secrets(table: Tables, args: Namespace) -> DataFrameWriter:
 
 def _tokens(table: Tables, args: Namespace) -> DataFrameWriter:
     """Book the documents into a ledger of token totals, or out of it, and give the totals."""
-    counts = token_ledger.count_tokens(table("documents"), args.tokenizer)
-    signed = token_ledger.deleted if args.delete else token_ledger.inserted
-    ledger = token_ledger.TokenLedger(counts.sparkSession, args.ledger)
-    ledger.commit(signed(counts), args.batch)
+    docs = table("documents")
+    if args.replaces:
+        before = read(docs.sparkSession, args.replaces)
+        changes = token_ledger.changes_between(before, docs, args.tokenizer)
+    else:
+        signed = token_ledger.deleted if args.delete else token_ledger.inserted
+        changes = signed(token_ledger.count_tokens(docs, args.tokenizer))
+    ledger = token_ledger.TokenLedger(docs.sparkSession, args.ledger)
+    ledger.commit(changes, args.batch)
     return ledger.totals().write
 
 
@@ -103,7 +108,9 @@ def build_parser() -> ArgumentParser:
     job(_copies, shingle_words=Similarity.shingle_words)
     job(_decontaminate, words=WINDOW_WORDS, coverage=1.0)
     job(_secrets, repository="doc_id", owner="source")
-    job(_tokens, tokenizer=str, ledger=str, batch=int).add_argument("--delete", action="store_true")
+    booking = job(_tokens, tokenizer=str, ledger=str, batch=int).add_mutually_exclusive_group()
+    booking.add_argument("--delete", action="store_true", help="book the documents out")
+    booking.add_argument("--replaces", help="data folder of the booked snapshot that these follow")
     job(_pack, tokenizer=str, tokens=SEQUENCE_TOKENS, end_id=END_ID)
     job(_shard, shards=int)
     job(_search, queries=str, k=int)

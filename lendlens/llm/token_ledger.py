@@ -14,6 +14,8 @@ from lendlens.functions.reshape import small_table
 from lendlens.llm.corpus import text_bytes
 from lendlens.llm.kernels.arrays import text_chunks
 from lendlens.llm.kernels.tokenizer import load_encoder, tokenizer_version
+from lendlens.operators.scoping import KeyScope
+from lendlens.sources.scratch import checkpoint
 from lendlens.sources.stores import StoredTable
 
 KEYS = ("source", "lang", "tokenizer_version")
@@ -68,6 +70,22 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
     return deleted(before).unionByName(inserted(after))
 
 
+def changes_between(before: DataFrame, after: DataFrame, tokenizer_file: str) -> DataFrame:
+    """The inserts, deletes and revisions that lead from one snapshot of a corpus to the next.
+
+    Rows are compared by a fingerprint of their id, source, language and whole text, and only
+    those that differ are encoded. Either snapshot may be empty. Nulls, repeated rows and other
+    columns are as in ``count_tokens``.
+    """
+    names = F.to_json(F.struct("doc_id", "source", "lang"))
+    fingerprint = F.xxhash64(names, text_bytes()).alias("fingerprint")
+    old, new = (d.select("doc_id", "text", "source", "lang", fingerprint) for d in (before, after))
+    signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+    balance = signed.groupBy("fingerprint").agg(F.sum("sign").alias("gain"))
+    changed = KeyScope(checkpoint(balance.where("gain != 0")), "fingerprint")
+    return revised(*(count_tokens(changed.restrict(docs), tokenizer_file) for docs in (old, new)))
+
+
 class TokenLedger:
     """Stored totals, to which batches numbered from 0 are each applied exactly once.
 

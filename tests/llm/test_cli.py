@@ -39,7 +39,8 @@ def test_shards_are_folders_in_slot_order(run, tmp_path):
         assert slots == list(range(len(slots)))
 
 
-def test_documents_are_booked_in_and_out(run):
+def test_documents_are_booked_in_and_out(run, tiny_dir):
     book = "tokens --tokenizer {tokenizer} --ledger {folder}/ledger --batch"
     assert run(f"{book} 0", "first").n_docs.sum() == run(f"{book} 0", "again").n_docs.sum() == 200
-    assert run(f"{book} 1 --delete").empty
+    assert run(f"{book} 1 --replaces {tiny_dir}", "unchanged").n_docs.sum() == 200
+    assert run(f"{book} 2 --delete").empty

@@ -7,6 +7,7 @@ from lendlens.llm.kernels.tokenizer import Encoder, tokenizer_path, tokenizer_ve
 from lendlens.llm.queries import token_totals
 from lendlens.llm.token_ledger import (
     TokenLedger,
+    changes_between,
     count_tokens,
     deleted,
     estimate_tokens,
@@ -51,6 +52,21 @@ def test_inserts_deletes_and_revisions_add_up(spark, documents, tmp_path):
     ]
 
 
+def test_a_new_snapshot_is_booked_from_the_rows_that_changed(spark, documents, tmp_path):
+    same = [(i, prose(20, i), "web") for i in range(10, 40)] + [(None, None, None)]
+    before = [(1, "goes away", "books"), (2, "old text", "web"), (3, "moves", "web")]
+    after = [(2, "a new and longer text", "web"), (3, "moves", None), (4, "arrives", "news")]
+    old = documents([*same, *before, *[(5, "repeated", "web")] * 2])
+    new = documents([*same, *after, (5, "repeated", "web")])
+    ledger, recount = (TokenLedger(spark, str(tmp_path / name)) for name in ("kept", "recount"))
+    ledger.commit(changes_between(documents([]), old, tokenizer_path()), 0)
+    changes = changes_between(old, new, tokenizer_path())
+    assert changes.count() == len(before) + len(after) + 3
+    ledger.commit(changes, 1)
+    recount.commit(inserted(count_tokens(new, tokenizer_path())), 0)
+    assert rows_of(ledger.totals()) == rows_of(recount.totals())
+
+
 def test_a_batch_counts_once_despite_stops_and_repeats(spark, documents, tmp_path):
     batch = inserted(estimate_tokens(documents({1: "four"})))
     assert TokenLedger(spark, str(tmp_path)).commit(batch, 0)
