@@ -80,8 +80,8 @@ class Similarity:
     def screen(self, tile: list[dict]) -> Iterator[tuple]:
         """The documents of a tile whose signatures say that they may be similar to one another.
 
-        A pair is taken up only in the first band that it shares, and only if its ``label``s do
-        not already connect it. Yields ``(tile, doc_id, label, partners)``.
+        A pair is taken up only if its ``label``s do not already connect it, and only in the first
+        band that it shares or in a negative one. Yields ``(tile, doc_id, label, partners)``.
         """
         ids, labels, sizes, on_left, on_right = (
             np.array([doc[name] for doc in tile])
@@ -103,7 +103,9 @@ class Similarity:
             )
             equal = signatures[others] == signatures[row]
             close = equal.sum(axis=(1, 2)) >= least_equal
-            others = others[close][equal[close].all(axis=2).argmax(axis=1) == tile[row]["band"]]
+            others, band = others[close], tile[row]["band"]
+            if band >= 0:
+                others = others[equal[close].all(axis=2).argmax(axis=1) == band]
             if len(others):
                 partners[row] = ids[others]
                 needed[row] = needed[others] = True

@@ -5,7 +5,11 @@ into pairs. Its members are first compared with its smallest document, the pivot
 group of copies in linear time. What is still unconnected after that is compared block against
 block, so no link within a bucket is lost.
 
-Either way a task sees one tile, two blocks of bounded size, at a time. It screens the tile by
+Pages made from one template fill buckets without being similar, and no pivot settles those.
+The members of such crowded buckets are bucketed anew by their rarest shingles, which loses no
+link either, and then take the same two steps.
+
+In each step a task sees one tile, two blocks of bounded size, at a time. It screens the tile by
 signatures, and only the documents that pass have their texts fetched for the exact comparison.
 """
 
@@ -13,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,6 +30,7 @@ from lendlens.llm.corpus import identified_texts
 from lendlens.llm.groups import map_small_groups, with_group_least
 from lendlens.llm.kernels.arrays import text_chunks
 from lendlens.llm.kernels.shingles import MINIMUM_TYPE, Similarity
+from lendlens.llm.prefix_filter import rare_shingle_buckets
 from lendlens.operators.scoping import KeyScope
 from lendlens.sources.scratch import checkpoint
 
@@ -32,6 +38,9 @@ from lendlens.sources.scratch import checkpoint
 BLOCK_DOCS = 500
 _SHINGLES_PER_DOC = 2000
 
+# A bucket is crowded if more blocks than this lie outside its largest component.
+CROWD_BLOCKS = 2
+
 _BUCKET = ["pivot", "band"]
 _SKETCHES = pa.schema(
     {
@@ -72,11 +81,19 @@ def find_near_duplicates(
         .agg(F.min("doc_id").alias("doc_id"))
         .drop("digest")
     )
-    members = checkpoint(_bucket_members(distinct, similarity, block_docs))
+    members = _members(_band_buckets(distinct, similarity), block_docs)
     links_in = partial(_links, distinct=distinct, texts=texts, similarity=similarity)
     by_pivots = connected_components(links_in(_pivot_tiles(members)))
-    labelled = _follow(members.withColumn("label", F.col("doc_id")), by_pivots)
-    by_blocks = connected_components(links_in(_unsettled_tiles(labelled)))
+    unsettled = _unsettled(members, by_pivots)
+    if unsettled.crowding():
+        crowd = checkpoint(_within(members, unsettled.crowded()).select("doc_id").distinct())
+        regrouped = _members(_shingle_buckets(crowd, texts, similarity), block_docs)
+        by_pivots = connected_components(by_pivots.union(links_in(_pivot_tiles(regrouped))))
+        with_outsiders = _within(members, members.join(crowd, "doc_id", "left_anti"))
+        # Texts made of common passages alone have no rare shingles, and are better off in bands.
+        choices = with_outsiders.unionByName(regrouped), members
+        unsettled = min((_unsettled(each, by_pivots) for each in choices), key=_Unsettled.crowding)
+    by_blocks = connected_components(links_in(_block_tiles(unsettled)))
 
     copies = with_group_least(worded.drop("signature"), "digest", "doc_id")
     linked = _follow(_follow(copies.withColumnRenamed("least", "label"), by_pivots), by_blocks)
@@ -95,15 +112,19 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
             yield pa.record_batch([batch["doc_id"][rows], sizes, digests, signatures], _SKETCHES)
 
 
-def _bucket_members(distinct: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
-    """Everyone but the pivot of each bucket, with its ``load`` and the bucket's, in blocks."""
+def _weight() -> Column:
+    return F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOC)
+
+
+def _band_buckets(distinct: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that share a band, each with its ``weight`` and its bucket's ``total``."""
     width = similarity.band_size * MINIMUM_TYPE.itemsize
     band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band")
     banded = distinct.select("*", band).select(
         "band",
         F.substring("signature", F.col("band") * width + 1, F.lit(width)).alias("minima"),
         "doc_id",
-        F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOC).alias("weight"),
+        _weight().alias("weight"),
     )
     # Once stored, the buckets meet the bands in a plain join, whose hot keys Spark splits.
     buckets = checkpoint(
@@ -113,10 +134,19 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity, block_docs: int
         )
         .where("n > 1")
     )
-    return (
-        banded.join(buckets, ["band", "minima"])
-        .where("doc_id != pivot")
-        .select(
+    return banded.join(buckets, ["band", "minima"])
+
+
+def _shingle_buckets(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Like ``_band_buckets``, by rare shingles. Each one counts as a negative band."""
+    buckets = rare_shingle_buckets(KeyScope(crowd, "doc_id").restrict(texts), similarity, _weight())
+    return buckets.withColumn("band", F.col("shingle").bitwiseOR(-(2**63)))
+
+
+def _members(buckets: DataFrame, block_docs: int) -> DataFrame:
+    """Everyone but the pivot of each bucket, with its ``load`` and the bucket's, in blocks."""
+    return checkpoint(
+        buckets.where("doc_id != pivot").select(
             *_BUCKET,
             "doc_id",
             (F.col("weight") / block_docs).alias("load"),
@@ -125,6 +155,11 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity, block_docs: int
     )
 
 
+def _within(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """The members of the buckets that ``rows`` name."""
+    return members.join(checkpoint(rows.select(_BUCKET).distinct()), _BUCKET, "left_semi")
+
+
 def _block_among(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), n_blocks)
 
@@ -153,10 +188,25 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     return _tile_rows(rows.withColumn("label", F.col("doc_id")), F.lit(-1), F.col("right"))
 
 
-def _unsettled_tiles(members: DataFrame) -> DataFrame:
-    """Members outside their bucket's largest component, against all of its members."""
-    unsettled = checkpoint(
-        members.groupBy(*_BUCKET, "label")
+class _Unsettled(NamedTuple):
+    """Members with their component's ``label``, and the buckets that hold several labels."""
+
+    members: DataFrame
+    buckets: DataFrame
+
+    def crowded(self) -> DataFrame:
+        return self.buckets.where(F.col("outer_blocks") > CROWD_BLOCKS)
+
+    def crowding(self) -> int:
+        """About how many tiles the crowded buckets would take."""
+        tiles = F.expr("sum(outer_blocks * (outer_blocks + main_blocks))")
+        return self.crowded().agg(tiles).first()[0] or 0
+
+
+def _unsettled(members: DataFrame, components: DataFrame) -> _Unsettled:
+    labelled = _follow(members.withColumn("label", F.col("doc_id")), components)
+    buckets = checkpoint(
+        labelled.groupBy(*_BUCKET, "label")
         .agg(F.sum("load").alias("load"))
         .groupBy(*_BUCKET)
         .agg(
@@ -167,11 +217,16 @@ def _unsettled_tiles(members: DataFrame) -> DataFrame:
         )
         .where("n_labels > 1")
     )
+    return _Unsettled(labelled, buckets)
+
+
+def _block_tiles(unsettled: _Unsettled) -> DataFrame:
+    """Members outside their bucket's largest component, against all of its members."""
     main, outer = F.col("main_blocks"), F.col("outer_blocks")
     inside = F.col("label") == F.col("main_label")
     block = F.when(inside, outer + _block_among(main)).otherwise(_block_among(outer))
     opposite = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + main) - 1)
-    rows = members.join(unsettled, _BUCKET).select(
+    rows = unsettled.members.join(unsettled.buckets, _BUCKET).select(
         "*", block.alias("block"), F.explode(opposite).alias("opposite")
     )
     return _tile_rows(rows, F.least("block", "opposite"), F.greatest("block", "opposite"))

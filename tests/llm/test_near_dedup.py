@@ -19,11 +19,26 @@ def outcome(result):
     return {row.doc_id: (row.n_shingles, row.component_id) for row in rows}
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many rows each step of a search places in tiles."""
+    counts, links = [], near_dedup._links
+
+    def counting(tiles, **inputs):
+        counts.append(tiles.count())
+        return links(tiles, **inputs)
+
+    monkeypatch.setattr(near_dedup, "_links", counting)
+    return counts
+
+
 def test_the_query_equals_brute_force(spark, tiny_dir, tiny_texts):
     assert outcome(near_duplicates(spark, tiny_dir)) == brute_force.near_duplicates(tiny_texts)
 
 
-def test_links_that_bypass_the_pivot_are_found_across_blocks(documents):
+@pytest.mark.parametrize("crowd_blocks", [near_dedup.CROWD_BLOCKS, 1000])
+def test_links_that_bypass_the_pivot_are_found_across_blocks(documents, monkeypatch, crowd_blocks):
+    monkeypatch.setattr(near_dedup, "CROWD_BLOCKS", crowd_blocks)
     base = prose(120, "base")
     texts = {i: edited(base, 5, i) for i in range(30)}
     texts |= {100 + i: edited(texts[10 + i], 3, -i) for i in range(20)}
@@ -67,14 +82,18 @@ def test_no_documents(documents):
     assert find_near_duplicates(documents([])).collect() == []
 
 
-def test_a_large_group_of_near_copies_costs_linear_work(documents, monkeypatch):
-    base, compared, links = prose(300, "base"), [], near_dedup._links
+def test_pages_of_one_template_cost_linear_work_and_keep_their_links(documents, compared):
+    template = prose(100, "template")
+    texts = {i: f"{template} {prose(25, i)}" for i in range(400)}
+    texts |= {1000 + i: edited(texts[300 + i], 3, -i) for i in range(40)}
+    expected = brute_force.near_duplicates(texts)
+    assert len({root for _, root in expected.values()}) == 400
+    assert outcome(find_near_duplicates(documents(texts), block_docs=2)) == expected
+    assert len(compared) == 3 and sum(compared[1:]) < 2 * len(texts)
 
-    def counting(tiles, **inputs):
-        compared.append(tiles.count())
-        return links(tiles, **inputs)
 
-    monkeypatch.setattr(near_dedup, "_links", counting)
+def test_a_large_group_of_near_copies_costs_linear_work(documents, compared):
+    base = prose(300, "base")
     result = find_near_duplicates(documents({i: edited(base, 1, i) for i in range(1500)}))
     assert {root for _, root in outcome(result).values()} == {0}
     assert compared[0] < 6 * 1500 and compared[1] == 0
