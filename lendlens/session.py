@@ -12,7 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Checkpoint files go away with the last DataFrame that needs them.
+    # Checkpoints go away with the last DataFrame that needs them, working folders at the end.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression is slow on tables of 120 columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

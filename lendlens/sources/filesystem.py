@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,14 @@ class FileSystem:
         joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
+    def create_temporary_folder(self, parent: str) -> str:
+        """Make a folder with a new name, which is removed when the application ends."""
+        folder = f"{parent}/lendlens-{uuid.uuid4().hex}"
+        if not self._hadoop.mkdirs(self._path(folder)):
+            raise OSError(f"could not create {folder}")
+        self._hadoop.deleteOnExit(self._path(folder))
+        return folder
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

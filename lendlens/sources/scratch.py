@@ -9,7 +9,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlens.sources.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANING_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,8 +40,14 @@ def _temporary_folder() -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for a job that was given no store of its own."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for a job that was given no store of its own.
+
+    Where Spark is set to clean up its checkpoints, this goes too when the application ends.
+    """
+    parent = shared_folder(spark)
+    if spark.conf.get(CLEANING_SETTING, "false").lower() == "true":
+        parent = FileSystem(spark, parent).create_temporary_folder(parent)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -136,6 +136,13 @@ def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     assert scratch.new_folder(spark, "job").startswith(spark.conf.get(scratch.CHECKPOINT_SETTING))
 
 
+def test_only_a_jobs_own_folder_is_marked_for_removal(spark):
+    own = spark._jvm.org.apache.hadoop.fs.Path(scratch.new_folder(spark, "job")).getParent()
+    hadoop = own.getFileSystem(spark._jsc.hadoopConfiguration())
+    assert own.getParent().toString() == scratch.shared_folder(spark)
+    assert hadoop.cancelDeleteOnExit(own) and not hadoop.cancelDeleteOnExit(own.getParent())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
