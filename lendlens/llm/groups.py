@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
@@ -13,9 +14,37 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendlens.llm.kernels.arrays import record_batch
 
+# A join cuts a group into pieces of at least this many rows, and cuts fewer groups than this.
+PIECE_ROWS = 128
+MAX_HOT_GROUPS = 100_000
+
 _ROWS_AT_ONCE = 1024
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: list[str], sizes: DataFrame | None = None
+) -> DataFrame:
+    """Inner join of ``rows`` with ``groups``, which has one row per key, with large groups salted.
+
+    ``sizes``, by default ``groups`` itself, is a stored table that gives each key's number of
+    rows as ``n``. It may leave out small groups, and it decides the layout but never the result.
+    A piece has at least one part in ``MAX_HOT_GROUPS`` of all rows, so fewer groups than that
+    can be larger than a piece. Only their keys are broadcast.
+    """
+    sizes = groups if sizes is None else sizes
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    piece = max(math.ceil(total / MAX_HOT_GROUPS), PIECE_ROWS)
+    hot = sizes.where(F.col("n") > piece).select(*keys, F.ceil(F.col("n") / piece).alias("pieces"))
+    n_pieces = F.coalesce("pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), keys, "left").withColumn("salt", salt).drop("pieces")
+
+    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_pieces))
+    copied = salted(groups, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    return spread.join(copied, [*keys, "salt"]).drop("salt")
+
+
 def with_group_least(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Add ``least``, the smallest ``value`` in the row's ``group``. Neither may be null.
 

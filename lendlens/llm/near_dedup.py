@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from lendlens.llm.components import connected_components
 from lendlens.llm.corpus import identified_texts
-from lendlens.llm.groups import map_small_groups, with_group_least
+from lendlens.llm.groups import join_groups, map_small_groups
 from lendlens.llm.kernels.arrays import text_chunks
 from lendlens.llm.kernels.shingles import MINIMUM_TYPE, Similarity
 from lendlens.llm.prefix_filter import rare_shingle_buckets
@@ -76,27 +76,28 @@ def find_near_duplicates(
     sketches = checkpoint(texts.mapInArrow(sketch, from_arrow_schema(_SKETCHES)))
     # Of documents with the very same set, only the first takes part in the search.
     worded = sketches.where("n_shingles > 0")
-    distinct = checkpoint(
-        worded.groupBy("digest", "n_shingles", "signature")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .drop("digest")
+    sets = checkpoint(
+        worded.groupBy("digest", "n_shingles", "signature").agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("n")
+        )
     )
+    distinct = sets.drop("digest", "n")
     members = _members(_band_buckets(distinct, similarity), block_docs)
     links_in = partial(_links, distinct=distinct, texts=texts, similarity=similarity)
     by_pivots = connected_components(links_in(_pivot_tiles(members)))
     unsettled = _unsettled(members, by_pivots)
     if unsettled.crowding():
-        crowd = checkpoint(_within(members, unsettled.crowded()).select("doc_id").distinct())
+        crowd = checkpoint(unsettled.within(unsettled.crowded()).select("doc_id").distinct())
         regrouped = _members(_shingle_buckets(crowd, texts, similarity), block_docs)
         by_pivots = connected_components(by_pivots.union(links_in(_pivot_tiles(regrouped))))
-        with_outsiders = _within(members, members.join(crowd, "doc_id", "left_anti"))
+        with_outsiders = unsettled.within(members.join(crowd, "doc_id", "left_anti"))
         # Texts made of common passages alone have no rare shingles, and are better off in bands.
         choices = with_outsiders.unionByName(regrouped), members
         unsettled = min((_unsettled(each, by_pivots) for each in choices), key=_Unsettled.crowding)
-    by_blocks = connected_components(links_in(_block_tiles(unsettled)))
+    components = connected_components(by_pivots.union(links_in(_block_tiles(unsettled))))
 
-    copies = with_group_least(worded.drop("signature"), "digest", "doc_id")
-    linked = _follow(_follow(copies.withColumnRenamed("least", "label"), by_pivots), by_blocks)
+    rooted = _follow(sets.select("digest", F.col("doc_id").alias("label")), components)
+    linked = join_groups(worded.drop("signature"), rooted, ["digest"], sizes=sets)
     blank = sketches.where("n_shingles = 0").withColumn("label", F.col("doc_id"))
     columns = ["doc_id", "n_shingles", F.col("label").alias("component_id")]
     result = linked.select(columns).unionByName(blank.select(columns))
@@ -126,7 +127,6 @@ def _band_buckets(distinct: DataFrame, similarity: Similarity) -> DataFrame:
         "doc_id",
         _weight().alias("weight"),
     )
-    # Once stored, the buckets meet the bands in a plain join, whose hot keys Spark splits.
     buckets = checkpoint(
         banded.groupBy("band", "minima")
         .agg(
@@ -134,7 +134,7 @@ def _band_buckets(distinct: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .where("n > 1")
     )
-    return banded.join(buckets, ["band", "minima"])
+    return join_groups(banded, buckets, ["band", "minima"])
 
 
 def _shingle_buckets(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -155,11 +155,6 @@ def _members(buckets: DataFrame, block_docs: int) -> DataFrame:
     )
 
 
-def _within(members: DataFrame, rows: DataFrame) -> DataFrame:
-    """The members of the buckets that ``rows`` name."""
-    return members.join(checkpoint(rows.select(_BUCKET).distinct()), _BUCKET, "left_semi")
-
-
 def _block_among(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), n_blocks)
 
@@ -189,11 +184,16 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
 
 
 class _Unsettled(NamedTuple):
-    """Members with their component's ``label``, and the buckets that hold several labels."""
+    """Members with their component's ``label``, and how many labels each bucket holds."""
 
     members: DataFrame
     buckets: DataFrame
 
+    def within(self, rows: DataFrame) -> DataFrame:
+        """The members of the buckets that ``rows`` name, without their labels."""
+        named = checkpoint(rows.select(_BUCKET).distinct())
+        return join_groups(self.members.drop("label"), named, _BUCKET, sizes=self.buckets)
+
     def crowded(self) -> DataFrame:
         return self.buckets.where(F.col("outer_blocks") > CROWD_BLOCKS)
 
@@ -207,15 +207,16 @@ def _unsettled(members: DataFrame, components: DataFrame) -> _Unsettled:
     labelled = _follow(members.withColumn("label", F.col("doc_id")), components)
     buckets = checkpoint(
         labelled.groupBy(*_BUCKET, "label")
-        .agg(F.sum("load").alias("load"))
+        .agg(F.sum("load").alias("load"), F.count("*").alias("n"))
         .groupBy(*_BUCKET)
         .agg(
+            F.sum("n").alias("n"),
             F.count("*").alias("n_labels"),
             F.max_by("label", "load").alias("main_label"),
             F.ceil(F.max("load")).alias("main_blocks"),
             F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
         )
-        .where("n_labels > 1")
+        .where("n > 1")
     )
     return _Unsettled(labelled, buckets)
 
@@ -226,7 +227,8 @@ def _block_tiles(unsettled: _Unsettled) -> DataFrame:
     inside = F.col("label") == F.col("main_label")
     block = F.when(inside, outer + _block_among(main)).otherwise(_block_among(outer))
     opposite = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + main) - 1)
-    rows = unsettled.members.join(unsettled.buckets, _BUCKET).select(
+    divided = unsettled.buckets.where("n_labels > 1")
+    rows = join_groups(unsettled.members, divided, _BUCKET, sizes=unsettled.buckets).select(
         "*", block.alias("block"), F.explode(opposite).alias("opposite")
     )
     return _tile_rows(rows, F.least("block", "opposite"), F.greatest("block", "opposite"))
@@ -242,6 +244,6 @@ def _links(
 
 
 def _follow(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Replace each ``label`` by its root."""
+    """Replace each ``label``, the id of a single document and so no hot key, by its root."""
     rooted = rows.join(components.withColumnRenamed("node", "label"), "label", "left")
     return rooted.withColumn("label", F.coalesce("root", "label")).drop("root")

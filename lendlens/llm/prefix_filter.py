@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lendlens.llm.groups import join_groups
 from lendlens.llm.kernels.arrays import text_chunks
 from lendlens.llm.kernels.shingles import Similarity
 from lendlens.sources.scratch import checkpoint
@@ -33,20 +34,19 @@ def rare_shingle_buckets(texts: DataFrame, similarity: Similarity, weight: Colum
     shingles = texts.mapInArrow(
         partial(_shingles, similarity=similarity), from_arrow_schema(_SHINGLES)
     )
-    # Stored, both sides of each join below are plain shuffles, whose hot keys Spark splits.
-    shared = checkpoint(shingles.groupBy("shingle").count().where("count > 1"))
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
+    shared = checkpoint(shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"))
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n"), "shingle")
     percent, rank, size = similarity.percent, F.col("rank"), F.col("n_shingles")
     # At their rarest common shingle, the slacks of two similar documents add up to 0 or more.
     slack = (100 + percent) * rank - 2 * percent * size
     prefixes = checkpoint(
-        shingles.join(shared, "shingle")
+        join_groups(shingles, shared, ["shingle"])
         .withColumn("rank", F.row_number().over(commonest_first).cast("bigint"))
         .where(100 * rank >= percent * size)
         .select("shingle", "doc_id", weight.alias("weight"), slack.alias("slack"))
     )
     return (
-        prefixes.join(checkpoint(_buckets(prefixes)), "shingle")
+        join_groups(prefixes, checkpoint(_buckets(prefixes)), ["shingle"], sizes=shared)
         .where("slack + pivot_slack >= 0")
         .select("shingle", "pivot", "doc_id", "weight", "total")
     )

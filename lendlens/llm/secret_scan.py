@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.llm.corpus import text_or_empty
+from lendlens.llm.groups import join_groups
 from lendlens.sources.scratch import checkpoint
 
 
@@ -77,9 +78,8 @@ def scan_secrets(
     )
     one_owner = F.col("n_owners") == 1
     verdict = F.when(widely_held, "example").when(one_owner, "live").otherwise("shared")
-    # Stored, both sides of each join below are plain shuffles, whose hot keys Spark splits.
     ownership = checkpoint(_ownership(found).withColumn("verdict", verdict))
-    judged = found.join(ownership, "digest").where(
+    judged = join_groups(found.drop("repository", "owner"), ownership, ["digest"]).where(
         (F.col("rule") != RULES.index(OPAQUE)) | (F.col("verdict") != "example")
     )
     per_text = checkpoint(_gather(judged))
@@ -146,14 +146,18 @@ def _candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
 
 
 def _ownership(found: DataFrame) -> DataFrame:
-    """Counts in steps, each pre-aggregated, so no task gathers all holders of a popular value."""
+    """Each value's ``n`` matches, ``n_repositories`` and ``n_owners``.
+
+    Counts in steps, each pre-aggregated, so no task gathers all holders of a popular value.
+    """
+    matches = F.sum("n").alias("n")
     return (
-        found.select("digest", "owner", "repository")
-        .distinct()
+        found.groupBy("digest", "owner", "repository")
+        .agg(F.count("*").alias("n"))
         .groupBy("digest", "owner")
-        .count()
+        .agg(matches, F.count("*").alias("owned"))
         .groupBy("digest")
-        .agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
+        .agg(matches, F.sum("owned").alias("n_repositories"), F.count("*").alias("n_owners"))
     )
 
 
