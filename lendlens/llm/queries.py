@@ -1,4 +1,4 @@
-"""Each corpus operator applied with its usual settings to the tables of a data folder.
+"""Corpus operators applied with their usual settings to the tables of a data folder.
 
 Long outputs, such as cleaned texts and token ids, are reported as digests.
 """
@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.llm import token_ledger
 from lendlens.llm.corpus import read, text_bytes
 from lendlens.llm.decontamination import decontaminate
 from lendlens.llm.kernels.tokenizer import tokenizer_path
@@ -20,7 +19,6 @@ from lendlens.llm.secret_scan import KNOWN_FORMATS, OPAQUE, scan_secrets
 from lendlens.llm.sharding import shard_documents
 from lendlens.llm.suffix_dedup import remove_repeated_passages
 from lendlens.llm.vector_search import top_k_neighbours
-from lendlens.sources.scratch import checkpoint, new_folder
 
 N_SHARDS = 24
 N_NEIGHBOURS = 5
@@ -102,17 +100,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens by source and language: booked by estimate at first, then revised to exact counts."""
-    docs = read(spark, data_dir)
-    ledger = token_ledger.TokenLedger(spark, new_folder(spark, "token-ledger"))
-    estimates = checkpoint(token_ledger.estimate_tokens(docs))
-    ledger.commit(token_ledger.inserted(estimates), batch=0)
-    exact = token_ledger.count_tokens(docs, tokenizer_path())
-    ledger.commit(token_ledger.revised(estimates, exact), batch=1)
-    return ledger.totals()
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack_documents(read(spark, data_dir), tokenizer_path()).select(

@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lendlens.llm.kernels.tokenizer import Encoder, tokenizer_path, tokenizer_version
-from lendlens.llm.queries import token_totals
 from lendlens.llm.token_ledger import (
     TokenLedger,
     changes_between,
@@ -23,8 +22,8 @@ def n_tokens(texts, name="word_bpe_49k.json"):
     return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
 
-def test_the_query_equals_a_direct_count(spark, tiny_dir):
-    docs = pd.read_parquet(f"{tiny_dir}/documents.parquet")
+def direct_totals(data_dir):
+    docs = pd.read_parquet(f"{data_dir}/documents.parquet")
     docs = docs.assign(
         version=tokenizer_version(tokenizer_path()),
         n_docs=1,
@@ -32,7 +31,15 @@ def test_the_query_equals_a_direct_count(spark, tiny_dir):
         n_tokens=n_tokens(docs.text),
     )
     totals = docs.groupby(["source", "lang", "version"])[["n_docs", "n_bytes", "n_tokens"]].sum()
-    assert rows_of(token_totals(spark, tiny_dir)) == list(totals.reset_index().itertuples(False))
+    return list(totals.reset_index().itertuples(False))
+
+
+def test_revised_estimates_equal_a_direct_count(spark, tiny_dir, tmp_path):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    ledger = TokenLedger(spark, str(tmp_path))
+    ledger.commit(inserted(estimate_tokens(docs)), 0)
+    ledger.commit(revised(estimate_tokens(docs), count_tokens(docs, tokenizer_path())), 1)
+    assert rows_of(ledger.totals()) == direct_totals(tiny_dir)
 
 
 def test_inserts_deletes_and_revisions_add_up(spark, documents, tmp_path):
