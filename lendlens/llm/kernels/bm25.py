@@ -2,20 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, pairwise
 
 import numpy as np
 
-from lendlens.llm.kernels.arrays import bounds_of, ranges, run_heads
+from lendlens.llm.kernels.arrays import bounds_of, owners, ranges
 from lendlens.llm.kernels.words import ALPHANUMERIC, Words
 
 TERM_BITS = 20
 N_TERMS = 1 << TERM_BITS
+BAG_TYPE = np.dtype("<u4")
 
 # The usual saturation of term frequency and weight of document length.
 K1, B = 1.2, 0.75
 
+# Weights are whole multiples of this, so a score does not depend on the order of its additions.
+SCORE_UNIT = 2.0**-32
+
+# A term goes into a shard's matrix if so many of its texts, and such a share of them, hold it.
+_DENSE_TEXTS, _DENSE_SHARE = 32, 0.08
+_SEEDS_AT_ONCE = 128
+
+
+def term_bags(texts: Sequence[bytes]) -> list[tuple[bytes, bytes]]:
+    """Each text's distinct terms and their counts, both as ``BAG_TYPE``."""
+    text, term, count = Words(texts, ALPHANUMERIC).bag(TERM_BITS)
+    term, count = term.astype(BAG_TYPE), count.astype(BAG_TYPE)
+    bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+    return [(term[a:b].tobytes(), count[a:b].tobytes()) for a, b in pairwise(bounds)]
+
 
 @dataclass(frozen=True)
 class TermStatistics:
@@ -25,56 +42,42 @@ class TermStatistics:
     n_docs: int
     n_words: int
 
-    def weigh(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(text, term, weight)`` in the order of texts and terms."""
-        words = Words(texts, ALPHANUMERIC)
-        text, term, count = words.bag(TERM_BITS)
-        holders = self.docs_with_term[term]
+    def weigh(self, text: np.ndarray, term: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """The weights of all postings of some texts, in ``SCORE_UNIT``."""
+        holders, n_words = self.docs_with_term[term], np.bincount(text, count)
         rarity = np.log1p((self.n_docs - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * words.counts * (self.n_docs / max(self.n_words, 1)))
-        return text, term, rarity * count * (K1 + 1) / (count + damping[text])
-
-    def key_terms(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Each text's weightiest term that some other document has too; -1 if there is none."""
-        text, term, weight = self.weigh(texts)
-        weight[self.docs_with_term[term] < 2] = -1
-        best, keys = np.zeros(len(texts)), np.full(len(texts), -1)
-        np.maximum.at(best, text, weight)
-        is_best = weight == best[text]
-        np.maximum.at(keys, text[is_best], term[is_best])
-        return keys
+        damping = K1 * (1 - B + B * n_words * (self.n_docs / max(self.n_words, 1)))
+        return np.rint(rarity * count * (K1 + 1) / (count + damping[text]) / SCORE_UNIT)
 
 
 class ShardIndex:
-    """Postings of one shard's texts, from which texts are taken as they are used."""
-
-    def __init__(self, texts: Sequence[bytes], statistics: TermStatistics):
-        text, term, weight = statistics.weigh(texts)
-        by_term = np.argsort(term)
-        numbered = np.cumsum(run_heads(term[by_term])) - 1
-        self.unused = np.ones(len(texts), bool)
-        self._terms = np.empty_like(numbered)
-        self._terms[by_term] = numbered
-        self._term_bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-        self._n_terms = numbered.max(initial=-1) + 1
-        self._postings = numbered, text[by_term], weight[by_term]
-        self._drop_used()
-
-    def _drop_used(self) -> None:
-        live = self.unused[self._postings[1]]
-        self._postings = tuple(column[live] for column in self._postings)
-        self._lengths = np.bincount(self._postings[0], minlength=self._n_terms)
+    """The weights of one shard's texts: a matrix for frequent terms and postings for the rest."""
+
+    def __init__(self, terms: Sequence[bytes], counts: Sequence[bytes], statistics: TermStatistics):
+        text = owners(bounds_of([len(own) // BAG_TYPE.itemsize for own in terms]))
+        term, count = (np.frombuffer(b"".join(column), BAG_TYPE) for column in (terms, counts))
+        weight = statistics.weigh(text, term, count)
+        self._lengths = np.bincount(term, minlength=N_TERMS)
+        frequent = np.flatnonzero(self._lengths >= max(_DENSE_TEXTS, _DENSE_SHARE * len(terms)))
+        self._lengths[frequent] = 0
         self._starts = bounds_of(self._lengths)
-        self._n_indexed = np.count_nonzero(self.unused)
-
-    def neighbours(self, seed: int) -> tuple[np.ndarray, np.ndarray]:
-        """All unused texts and their scores for the seed's terms, best first and then in order."""
-        candidates = np.flatnonzero(self.unused)
-        if 3 * len(candidates) < 2 * self._n_indexed:
-            self._drop_used()
-        _, text, weight = self._postings
-        terms = self._terms[self._term_bounds[seed] : self._term_bounds[seed + 1]]
-        cells = ranges(self._starts[terms], self._lengths[terms])
-        scores = np.bincount(text[cells], weight[cells], len(self.unused))[candidates]
-        ranking = np.argsort(-scores, kind="stable")
-        return candidates[ranking], scores[ranking]
+        # Row 0 of the matrix stays empty and stands for all other terms.
+        self._rows = np.zeros(N_TERMS, np.int32)
+        self._rows[frequent] = 1 + np.arange(len(frequent))
+        row = self._rows[term]
+        dense, rest = np.flatnonzero(row), np.flatnonzero(row == 0)
+        self._matrix = np.zeros((1 + len(frequent), len(terms)))
+        self._matrix[row[dense], text[dense]] = weight[dense]
+        by_term = rest[np.argsort(term[rest])]
+        self._texts, self._weights = text[by_term], weight[by_term]
+
+    def scores(self, seeds: Sequence[bytes]) -> Iterator[np.ndarray]:
+        """For the terms of each seed, the score of every text in ``SCORE_UNIT``."""
+        for block in batched((np.frombuffer(seed, BAG_TYPE) for seed in seeds), _SEEDS_AT_ONCE):
+            asked = np.zeros((len(block), len(self._matrix)))
+            for own, terms in zip(asked, block):
+                own[self._rows.take(terms)] = 1
+            for scores, terms in zip(asked @ self._matrix, block):
+                cells = ranges(self._starts.take(terms), self._lengths.take(terms))
+                np.add.at(scores, self._texts.take(cells), self._weights.take(cells))
+                yield scores

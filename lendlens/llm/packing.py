@@ -1,38 +1,59 @@
 """Pack documents into training sequences, so that each sequence holds related texts.
 
-One pass counts terms over the whole corpus. A second sends each document to a lane by its most
-telling term, and that is the only shuffle of the texts. A lane is cut into shards, each with its
-own BM25 index. There, a seed document's best unused neighbours fill the rest of its sequence; the
-one that overflows is cut and seeds the next. So only the last sequence of a lane needs padding.
+A seed document's best unused BM25 neighbours in the whole corpus fill the rest of its sequence;
+the one that overflows is cut and seeds the next. Such a chain of sequences is a lane. Many lanes
+grow side by side, so that one pass over the index serves a block of seeds. When no document is
+left, the lanes' unfinished sequences are joined, and only the very last sequence needs padding.
+The texts are shuffled once, to meet their places.
 """
 
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendlens.llm.corpus import identified_texts
-from lendlens.llm.kernels.arrays import record_batch, text_chunks
-from lendlens.llm.kernels.bm25 import N_TERMS, TERM_BITS, ShardIndex, TermStatistics
+from lendlens.llm.kernels.arrays import bounds_of, record_batch, text_chunks
+from lendlens.llm.kernels.bm25 import N_TERMS, SCORE_UNIT, TERM_BITS, TermStatistics, term_bags
 from lendlens.llm.kernels.tokenizer import ID_TYPE, load_encoder
 from lendlens.llm.kernels.words import ALPHANUMERIC, Words
+from lendlens.llm.retrieval import HIT_COLUMNS, CorpusIndex
+from lendlens.sources.scratch import new_folder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 SHARD_BYTES = 2 << 20
-LANE_BYTES = 32 << 20
+LANE_BYTES = 128 << 10
 
-# A term that more documents hold than this is spread over several lanes.
-_DOCS_PER_SALT = 1000
+# These bound one pass over the index. A seed that runs out of hits asks for more in a later pass.
+_MAX_LANES = 4096
+_HITS_PER_PASS = 1 << 19
+_MIN_DEPTH = 64
+
+_PLACES_AT_ONCE = 100_000
 _ROW_BYTES = 16
+_BAGS = pa.schema(
+    {"doc_id": pa.int64(), "n_tokens": pa.int64(), "terms": pa.binary(), "counts": pa.binary()}
+)
+_PLACES = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "lane": pa.int64(),
+        "position": pa.int64(),
+        "seed_id": pa.int64(),
+        "bm25": pa.float64(),
+    }
+)
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -61,8 +82,11 @@ def pack_documents(
     A piece is ``length`` ids from ``start`` of its document's ``doc_tokens``, and lies at
     ``offset`` in sequence ``sequence_id``. ``token_ids`` holds them as little-endian unsigned
     32-bit numbers. ``seed_id`` is the document whose search found this one with the score
-    ``bm25``; both are null where a shard's chain of searches starts. Equal scores go to the
-    document that comes first in the shard, by key term and ``doc_id``.
+    ``bm25``; both are null where a lane starts. Equal scores go to the smallest ``doc_id``.
+
+    Every seed is scored against every unused document, so time grows with the square of the
+    corpus. ``shard_bytes`` is how much of the index a task holds at once and does not affect the
+    result. One lane is started for every ``lane_bytes`` of text, up to 4,096.
 
     A null or empty text is the end id alone, a long one runs over as many sequences as it needs,
     and other columns are ignored. Null and repeated ids follow ``one_row_per_id``. No documents
@@ -70,30 +94,27 @@ def pack_documents(
     """
     if sequence_tokens < 1:
         raise ValueError("sequence_tokens must be positive")
-    context = docs.sparkSession.sparkContext
-    texts = identified_texts(docs)
+    spark, texts = docs.sparkSession, identified_texts(docs)
     statistics, size = _count_terms(texts)
-    shared = context.broadcast(statistics)
-    busy_cores = min(context.defaultParallelism, math.ceil(size / shard_bytes))
-    n_lanes = max(math.ceil(size / lane_bytes), busy_cores, 1)
-    salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("key.n_docs") / _DOCS_PER_SALT))
-    lane = F.pmod(F.xxhash64("key.term", salt), F.lit(n_lanes)).cast("int")
-    pack = partial(
-        _pack_lane,
-        statistics=shared,
+    if not statistics.n_docs:
+        return spark.createDataFrame([], from_arrow_schema(_PIECES))
+    describe = partial(_describe, tokenizer_file=tokenizer_file)
+    bags = texts.mapInArrow(describe, from_arrow_schema(_BAGS))
+    index = CorpusIndex(bags, statistics, shard_bytes)
+    lanes = _start_lanes(index, min(math.ceil(size / lane_bytes), _MAX_LANES))
+    folder = new_folder(spark, "places")
+    for rows in batched(_retrieval_order(index, lanes, sequence_tokens), _PLACES_AT_ONCE):
+        table = pa.Table.from_batches([record_batch(rows, _PLACES)])
+        spark.createDataFrame(table).write.parquet(folder, mode="append")
+    cut = partial(
+        _cut_pieces,
+        lane_tokens=np.array([lane.placed for lane in lanes]),
         tokenizer_file=tokenizer_file,
         window=sequence_tokens,
         end_id=end_id,
-        shard_bytes=shard_bytes,
-        n_lanes=n_lanes,
-    )
-    return (
-        texts.withColumn("key", _key_term(shared))
-        .select("doc_id", "text", "key.term", lane.alias("lane"))
-        .repartitionById(n_lanes, "lane")
-        .sortWithinPartitions("term", "doc_id")
-        .mapInArrow(pack, from_arrow_schema(_PIECES))
     )
+    placed = texts.join(spark.read.parquet(folder).hint("shuffle_hash"), "doc_id")
+    return placed.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 def _count_terms(texts: DataFrame) -> tuple[TermStatistics, int]:
@@ -118,63 +139,85 @@ def _count_terms(texts: DataFrame) -> tuple[TermStatistics, int]:
     return TermStatistics(counters[:N_TERMS], n_docs, n_words), n_bytes + _ROW_BYTES * n_docs
 
 
-def _key_term(statistics: Broadcast[TermStatistics]) -> Column:
-    """A text's key ``term``, and ``n_docs``, the most documents that can have the same one."""
-
-    @F.arrow_udf("struct<term: bigint, n_docs: bigint>")
-    def key_term(texts: pa.Array) -> pa.Array:
-        known, terms = statistics.value, np.empty(len(texts), np.int64)
-        for rows, chunk in text_chunks(texts):
-            terms[rows] = known.key_terms(chunk)
-        n_docs = np.where(terms < 0, known.n_docs, known.docs_with_term[terms])
-        return pa.StructArray.from_arrays([terms, n_docs], ["term", "n_docs"])
-
-    return key_term("text")
-
-
-def _pack_lane(
+def _describe(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
+    """Each document's number of ids, the end id included, and its term bag."""
+    encoder = load_encoder(tokenizer_file)
+    for batch in batches:
+        for rows, texts in text_chunks(batch["text"]):
+            docs = zip(batch["doc_id"][rows].to_pylist(), encoder.encode(texts), term_bags(texts))
+            yield record_batch([(doc_id, len(ids) + 1, *bag) for doc_id, ids, bag in docs], _BAGS)
+
+
+@dataclass
+class _Lane:
+    """It holds ``placed`` ids so far, and its seed will ask for ``depth`` hits."""
+
+    number: int
+    seed_id: int
+    seed_address: int
+    placed: int
+    depth: int = _MIN_DEPTH
+
+    def fill(self, hits: np.ndarray, index: CorpusIndex, window: int) -> Iterator[tuple]:
+        """Take the best hits that no other lane took meanwhile, until the sequence is full."""
+        full_at = (self.placed // window + 1) * window
+        for rank in np.flatnonzero(index.unused.holds(hits[:, 2])).tolist():
+            score, doc_id, address, n_tokens = hits[rank].tolist()
+            index.unused.remove(address)
+            yield doc_id, self.number, self.placed, self.seed_id, score * SCORE_UNIT
+            self.placed += n_tokens
+            if self.placed >= full_at:
+                self.seed_id, self.seed_address = doc_id, address
+                self.depth = min(max(2 * rank, _MIN_DEPTH), _HITS_PER_PASS)
+                return
+        self.depth = min(4 * self.depth, _HITS_PER_PASS)
+
+
+def _start_lanes(index: CorpusIndex, n_lanes: int) -> list[_Lane]:
+    drawn = index.rows.select(*HIT_COLUMNS).orderBy(F.xxhash64("doc_id"), "doc_id").take(n_lanes)
+    return [_Lane(number, *row) for number, row in enumerate(drawn)]
+
+
+def _retrieval_order(index: CorpusIndex, lanes: Sequence[_Lane], window: int) -> Iterator[tuple]:
+    """Every document's row of ``_PLACES``, as the lanes take turns to fill a sequence."""
+    for lane in lanes:
+        index.unused.remove(lane.seed_address)
+        yield lane.seed_id, lane.number, 0, None, None
+    waiting = deque(lanes)
+    while index.unused.count:
+        block, room = [], _HITS_PER_PASS
+        while waiting and waiting[0].depth <= room:
+            room -= waiting[0].depth
+            block.append(waiting.popleft())
+        hits = index.search({lane.seed_address: lane.depth for lane in block})
+        for lane in block:
+            yield from lane.fill(hits[lane.seed_address], index, window)
+        waiting.extend(block)
+
+
+def _cut_pieces(
     batches: Iterator[pa.RecordBatch],
-    statistics: Broadcast[TermStatistics],
+    lane_tokens: np.ndarray,
     tokenizer_file: str,
     window: int,
     end_id: int,
-    shard_bytes: int,
-    n_lanes: int,
 ) -> Iterator[pa.RecordBatch]:
-    encoder, placed = load_encoder(tokenizer_file), 0
+    """The full sequences are numbered lane by lane, and the lanes' remainders follow them."""
+    encoder = load_encoder(tokenizer_file)
     ending, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+    full = (lane_tokens // window * window).tolist()
+    origins = bounds_of(full).tolist()
+    remainder_origins = (origins[-1] + bounds_of(lane_tokens % window)[:-1] - full).tolist()
     for batch in batches:
-        for rows, texts in text_chunks(batch["text"], shard_bytes):
-            doc_ids, lane = batch["doc_id"][rows].to_pylist(), batch["lane"][0].as_py()
-            encoded = [ids.tobytes() + ending for ids in encoder.encode(texts)]
-            lengths = [len(ids) // width for ids in encoded]
-            index, pieces = ShardIndex(texts, statistics.value), []
-            for doc, seed, score in _retrieval_order(index, lengths, window, placed):
-                found_by, start = (None if seed is None else doc_ids[seed], score), 0
-                while start < lengths[doc]:
-                    number, offset = divmod(placed, window)
-                    n = min(lengths[doc] - start, window - offset)
-                    ids = encoded[doc][start * width : (start + n) * width]
-                    place = number * n_lanes + lane, offset
-                    pieces.append((doc_ids[doc], start, n, lengths[doc], *place, *found_by, ids))
-                    start, placed = start + n, placed + n
+        for rows, texts in text_chunks(batch["text"]):
+            places, pieces = zip(*(batch[name][rows].to_pylist() for name in _PLACES.names)), []
+            for (doc_id, lane, position, *found_by), ids in zip(places, encoder.encode(texts)):
+                encoded, length, start = ids.tobytes() + ending, len(ids) + 1, 0
+                while start < length:
+                    origin = origins if position + start < full[lane] else remainder_origins
+                    number, offset = divmod(origin[lane] + position + start, window)
+                    n = min(length - start, window - offset)
+                    own = encoded[start * width : (start + n) * width]
+                    pieces.append((doc_id, start, n, length, number, offset, *found_by, own))
+                    start += n
             yield record_batch(pieces, _PIECES)
-
-
-def _retrieval_order(
-    index: ShardIndex, lengths: Sequence[int], window: int, placed: int
-) -> Iterator[tuple[int, int | None, float | None]]:
-    """Every text of a shard with its seed and score, in the order in which they fill sequences."""
-    seed = 0
-    index.unused[seed] = False
-    placed += lengths[seed]
-    yield seed, None, None
-    while index.unused.any():
-        full_at = (placed // window + 1) * window
-        for doc, score in zip(*index.neighbours(seed)):
-            index.unused[doc] = False
-            placed += lengths[doc]
-            yield doc, seed, score
-            if placed >= full_at:
-                seed = doc
-                break

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from itertools import combinations, groupby
 
 Texts = Mapping[int, str | None]
@@ -116,3 +116,19 @@ def best_products(vectors: Mapping[int, list | None], query_ids: Iterable[int],
         scored = sorted((-sum(a * b for a, b in zip(usable[query], usable[i])), i) for i in others)
         result += [(query, rank, i, -loss) for rank, (loss, i) in enumerate(scored[:k], 1)]
     return result
+
+
+def bm25(texts: Texts) -> Callable[[int, int], float]:
+    """Gives the score of a document for the distinct words of a seed."""
+    word = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+    bags = {i: Counter(re.findall(word, lower_ascii(text))) for i, text in texts.items()}
+    holders = Counter(term for bag in bags.values() for term in bag)
+    rarity = {term: math.log(1 + (len(bags) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
+    mean_words = sum(bag.total() for bag in bags.values()) / len(bags)
+
+    def score(seed_id: int, doc_id: int) -> float:
+        bag = bags[doc_id]
+        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean_words)
+        return sum(rarity[term] * bag[term] * 2.2 / (bag[term] + damping) for term in bags[seed_id])
+
+    return score

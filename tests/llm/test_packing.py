@@ -7,10 +7,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lendlens.llm.corpus import identified_texts
-from lendlens.llm.kernels.bm25 import ShardIndex
+from lendlens.llm.kernels.bm25 import SCORE_UNIT, ShardIndex, term_bags
 from lendlens.llm.kernels.tokenizer import Encoder, tokenizer_path
 from lendlens.llm.packing import _count_terms, pack_documents
 from lendlens.llm.queries import packed_pieces
+from tests.llm import brute_force
 from tests.llm.made_up import edited, prose
 
 
@@ -86,13 +87,36 @@ def test_documents_on_one_topic_end_up_side_by_side(documents):
 def test_the_index_scores_by_bm25_with_statistics_of_the_whole_corpus(documents):
     texts = ["red fox", "red red hen", "fox", "a blue hen", "red sky", "red sea"]
     statistics, _ = _count_terms(identified_texts(documents(list(enumerate(texts)))))
-    index = ShardIndex([text.encode() for text in texts[:4]], statistics)
-    index.unused[0] = False
+    terms, counts = zip(*term_bags([text.encode() for text in texts[:4]]))
+    index = ShardIndex(terms[1:], counts[1:], statistics)
 
     def weight(holders, count, n_words):
         rarity = np.log(1 + (6 - holders + 0.5) / (holders + 0.5))
         return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * n_words * 6 / 13))
 
-    found, scores = index.neighbours(0)
-    assert found.tolist() == [2, 1, 3]
-    assert scores == pytest.approx([weight(2, 1, 1), weight(4, 2, 3), 0])
+    scores = next(index.scores(terms[:1])) * SCORE_UNIT
+    ranking = np.argsort(-scores)
+    assert (ranking + 1).tolist() == [2, 1, 3]
+    assert scores[ranking] == pytest.approx([weight(2, 1, 1), weight(4, 2, 3), 0])
+
+
+def test_a_seed_takes_its_best_unused_neighbours_from_all_shards(documents):
+    texts = {i: edited(prose(12, ("topic", i % 7)), 6, i % 120) for i in range(150)}
+    docs = documents(texts).repartition(3)
+    pieces = pack_documents(docs, tokenizer_path(), 4096, shard_bytes=900).toPandas()
+    first, *rest = pieces.query("start == 0").sort_values(["sequence_id", "offset"]).itertuples()
+    score, unused = brute_force.bm25(texts), set(texts) - {first.doc_id}
+    for piece in rest:
+        best = min(unused, key=lambda i: (-round(score(piece.seed_id, i), 6), i))
+        assert (piece.doc_id, piece.bm25) == (best, pytest.approx(score(piece.seed_id, best)))
+        unused.remove(best)
+    assert not unused
+
+
+def test_lanes_that_want_the_same_documents_place_each_once(documents, ids_of):
+    texts = dict.fromkeys(range(400), "red fox")
+    pieces = pack_documents(documents(texts), tokenizer_path(), 100, lane_bytes=1500).toPandas()
+    assert_gapless(pieces, 100)
+    n_ids = len(ids_of("red fox"))
+    assert pieces.groupby("doc_id")["length"].sum().to_dict() == dict.fromkeys(texts, n_ids)
+    assert (pieces.groupby("sequence_id")["length"].sum().iloc[:-1] == 100).all()
