@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
@@ -23,11 +23,21 @@ from lendlens.llm.kernels.arrays import merge_spans, record_batch, text_chunks,
 UNIT_BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[ \t\r]*\n)+")}
 SENTENCE_BREAK = re.compile(r"[.!?]\s+")
 
-# Anything shorter, such as "Yes." or a stock phrase, repeats by chance.
+# Anything shorter, such as "Yes." or a stock phrase, may repeat by chance.
 MIN_UNIT_CHARS = 20
 MIN_PASSAGE_CHARS = 60
+# A unit that so many documents hold is boilerplate, however short it is.
+MIN_HOLDERS = 10
 
-_OCCURRENCES = pa.schema({"digest": pa.binary(), "doc_id": pa.int64(), "span": pa.int64()})
+_OCCURRENCES = pa.schema(
+    {
+        "digest": pa.binary(),
+        "doc_id": pa.int64(),
+        "span": pa.int64(),
+        "short": pa.bool_(),
+        "whole_text": pa.bool_(),
+    }
+)
 _RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -44,11 +54,15 @@ def remove_repeated_units(
     unit: str = "line",
     min_chars: int = MIN_UNIT_CHARS,
     min_passage_chars: int | None = MIN_PASSAGE_CHARS,
+    min_holders: int = MIN_HOLDERS,
 ) -> DataFrame:
     """Keep each line or paragraph only where it first occurs, by ``doc_id`` and then by offset.
 
     Units are compared in Unicode form NFKC, without regard to case or the amount of white space.
-    Blank ones, and those of fewer than ``min_chars`` characters in that form, are not compared.
+    Blank ones are not compared. A repeat of fewer than ``min_chars`` characters in that form is
+    spared as chance only if fewer than ``min_holders`` documents hold it, no other repeat adjoins
+    it (white space aside), and it is not the whole text of both its document and an earlier one.
+
     A passage pasted into the middle of a line is no line of its own, so the shortest runs of
     whole sentences that have ``min_passage_chars`` are units too. None turns that off.
 
@@ -57,22 +71,31 @@ def remove_repeated_units(
     A null text is empty, a text of any length is taken whole, and other columns are ignored.
     Null and repeated ids follow ``one_row_per_id``. No documents give no rows.
 
-    Only each digest's winner travels back to its document. Nothing is joined on the digest, so a
-    line that most documents hold costs one row per task.
+    Only each digest's winner, and the few holders of a rare short unit, travel back to their
+    documents. Nothing is joined on the digest, so a line that most documents hold costs
+    ``min_holders`` rows per task.
     """
     if unit not in UNIT_BREAKS:
         raise ValueError(f"unit must be one of {sorted(UNIT_BREAKS)}")
     texts = identified_texts(docs)
-    units = _Units(UNIT_BREAKS[unit], max(min_chars, 1), min_passage_chars)
-    winners = (
+    units = _Units(UNIT_BREAKS[unit], min_chars, min_passage_chars)
+    holders = Window.partitionBy("digest").orderBy("doc_id")
+    all_holders = holders.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    few_holders = F.count("*").over(all_holders) < min_holders
+    copied = F.col("whole_text") & (F.count_if("whole_text").over(holders) > 1)
+    marks = (
         texts.mapInArrow(units.occurrences, from_arrow_schema(_OCCURRENCES))
-        .groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "span")).alias("first"))
-        .select("first.*")
+        .withColumn("rank", F.row_number().over(holders))
+        .where(F.col("rank") <= max(min_holders, 1))
+        .withColumn("rare", F.col("short") & few_holders & ~copied)
+        .where("rank = 1 OR rare")
         .groupBy("doc_id")
-        .agg(F.collect_list("span").alias("winners"))
+        .agg(
+            F.collect_list(F.when(F.col("rank") == 1, F.col("span"))).alias("winners"),
+            F.collect_list(F.when(F.col("rare"), F.col("span"))).alias("rare"),
+        )
     )
-    marked = texts.join(winners.hint("shuffle_hash"), "doc_id", "left")
+    marked = texts.join(marks.hint("shuffle_hash"), "doc_id", "left")
     return marked.mapInArrow(units.rewrite, from_arrow_schema(_RESULT))
 
 
@@ -84,41 +107,50 @@ class _Units:
     min_chars: int
     min_passage_chars: int | None
 
-    def _spans(self, text: str) -> Iterator[tuple[int, int]]:
+    def _units(self, text: str) -> Iterator[tuple[int, int, str]]:
+        """The span and normal form of every unit that is not blank, ordered by start."""
         for start, end in pairwise([0, *(m.end() for m in self.breaks.finditer(text)), len(text)]):
-            yield start, end
+            if normal := _normal(text[start:end]):
+                yield start, end, normal
             if self.min_passage_chars:
                 edges = [start, *(m.end() for m in SENTENCE_BREAK.finditer(text, start, end)), end]
                 for first in edges:
                     if first + self.min_passage_chars <= end:
-                        yield first, edges[bisect_left(edges, first + self.min_passage_chars)]
-
-    def _digest(self, unit: str) -> bytes | None:
-        normal = " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
-        return xxh3_128_digest(normal.encode()) if len(normal) >= self.min_chars else None
+                        last = edges[bisect_left(edges, first + self.min_passage_chars)]
+                        if len(normal := _normal(text[first:last])) >= max(self.min_chars, 1):
+                            yield first, last, normal
 
     def occurrences(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in _decoded(batches):
-            found = [
-                (digest, doc["doc_id"], start << 32 | end)
-                for doc, text in docs
-                for start, end in self._spans(text)
-                if (digest := self._digest(text[start:end]))
-            ]
+            found = [row for doc, text in docs for row in self._firsts(doc["doc_id"], text)]
             yield record_batch(found, _OCCURRENCES)
 
+    def _firsts(self, doc_id: int, text: str) -> Iterator[tuple]:
+        """One row for each distinct unit of a document, so that rows count holders."""
+        seen, content = set(), text.strip()
+        for start, end, normal in self._units(text):
+            if (digest := xxh3_128_digest(normal.encode())) not in seen:
+                seen.add(digest)
+                short = len(normal) < self.min_chars
+                whole_text = short and text[start:end].strip() == content
+                yield digest, doc_id, start << 32 | end, short, whole_text
+
     def rewrite(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in _decoded(batches):
-            results = [(doc["doc_id"], *self._cut(text, doc["winners"])) for doc, text in docs]
+            results = [
+                (doc["doc_id"], *self._cut(text, set(doc["winners"] or ()), set(doc["rare"] or ())))
+                for doc, text in docs
+            ]
             yield record_batch(results, _RESULT)
 
-    def _cut(self, text: str, winners: list[int] | None) -> tuple:
-        won = set(winners or ())
-        lost = [
-            (start, end)
-            for start, end in self._spans(text)
-            if start << 32 | end not in won and self._digest(text[start:end])
-        ]
+    def _cut(self, text: str, winners: set[int], rare: set[int]) -> tuple:
+        repeats, rare_units = [], set()
+        for start, end, normal in self._units(text):
+            if start << 32 | end in rare:
+                rare_units.add(normal)
+            if start << 32 | end not in winners:
+                repeats.append((start, end, normal in rare_units))
+        lost = list(_beyond_chance(text, repeats))
         if not lost:
             return text, 0, 0, []
         starts, ends = merge_spans(*np.array(lost).T)
@@ -126,6 +158,23 @@ class _Units:
         return without_spans(text, removed), (ends - starts).sum(), (ends - starts).max(), removed
 
 
+def _normal(unit: str) -> str:
+    return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
+
+
+def _beyond_chance(text: str, repeats: list[tuple[int, int, bool]]) -> Iterator[tuple[int, int]]:
+    """The spans of ordered ``(start, end, rare)`` repeats, without rare ones that stand alone."""
+    reach = 0
+    for i, (start, end, rare) in enumerate(repeats):
+        if (
+            not rare
+            or (i > 0 and not text[reach:start].strip())
+            or (i + 1 < len(repeats) and not text[end : repeats[i + 1][0]].strip())
+        ):
+            yield start, end
+        reach = max(reach, end)
+
+
 def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple[dict, str]]]:
     """Chunks of documents, each as its other columns and its text."""
     for batch in batches:

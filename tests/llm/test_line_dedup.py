@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -17,13 +18,21 @@ def outcome(result):
 
 
 def test_whole_lines_equal_brute_force(spark, tiny_dir, tiny_texts):
-    seen, expected = set(), {}
+    lines = {i: re.findall(r"[^\n]*\n?", text) for i, text in tiny_texts.items()}
+    normals = {i: [" ".join(line.casefold().split()) for line in own] for i, own in lines.items()}
+    holders = Counter(normal for own in normals.values() for normal in set(own))
+    seen, seen_texts, expected = set(), set(), {}
     for doc_id, text in sorted(tiny_texts.items()):
-        removed = []
-        for line in re.findall(r"[^\n]*\n?", text):
-            normal = " ".join(line.casefold().split())
-            removed += [len(normal) >= 20 and normal in seen] * len(line)
+        filled, repeated = tuple(filter(None, normals[doc_id])), []
+        for normal in filled:
+            repeated.append(normal in seen)
             seen.add(normal)
+        around, removed = zip([False, *repeated], repeated, [*repeated[1:], False]), []
+        for line, normal in zip(lines[doc_id], normals[doc_id]):
+            before, again, after = next(around) if normal else [False] * 3
+            sure = len(normal) >= 20 or holders[normal] >= 10 or filled in seen_texts
+            removed += [again and (sure or before or after)] * len(line)
+        seen_texts.add(filled)
         kept = "".join(char for char, gone in zip(text, removed) if not gone)
         expected[doc_id] = kept, brute_force.true_runs(removed)
     assert outcome(remove_repeated_units(read(spark, tiny_dir), min_passage_chars=None)) == expected
@@ -40,7 +49,29 @@ def test_the_query_empties_copies_and_its_offsets_restore_the_text(spark, tiny_d
         assert restored == original
         assert row.n_removed_chars == len(original) - len(row.text)
         if first_with[original] != row.doc_id:
-            assert all(len(line) < 20 for line in row.text.splitlines())
+            assert not row.text.strip()
+
+
+def test_a_short_header_goes_once_many_documents_hold_it(documents):
+    bodies = {i: prose(8, i) for i in range(19)}
+    texts = {i: ("Home\n" if i < 10 else "Yes.\n") + body for i, body in bodies.items()}
+    texts[18] += "\nYes."
+    result = outcome(remove_repeated_units(documents(texts).repartition(3)))
+    expected = texts | {i: bodies[i] for i in range(1, 10)}
+    assert {i: text for i, (text, _) in result.items()} == expected
+
+
+def test_a_rare_short_line_goes_beside_another_repeat_or_as_a_copy(documents):
+    cases = [
+        (f"Top\n{NOTICE}\nEnd", f"Top\n{NOTICE}\nEnd"),
+        (f"one\nTop\n\n{NOTICE}\nEnd", "one\n\n"),
+        (f"Top\ntwo\n{NOTICE}", "Top\ntwo\n"),
+        ("Top\nEnd", ""),
+        ("End", "End"),
+        ("End", ""),
+    ]
+    result = outcome(remove_repeated_units(documents({i: c[0] for i, c in enumerate(cases)})))
+    assert [result[i][0] for i in range(len(cases))] == [kept for _, kept in cases]
 
 
 def test_a_passage_pasted_into_a_line_is_removed(documents):
@@ -71,7 +102,7 @@ def test_odd_rows(documents):
         (None, NOTICE),
     ]
     assert outcome(remove_repeated_units(documents(rows))) == {
-        1: (f"Yes.\n{NOTICE}\n\nYes.", [(36, 66)]),
+        1: (f"Yes.\n{NOTICE}\n\n", [(36, 70)]),
         2: ("😀é\nend", [(3, 37)]),
         3: ("", []),
         4: ("", []),
