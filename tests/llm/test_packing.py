@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 from tokenizers import Tokenizer
 
 from lendlens.llm.corpus import identified_texts
@@ -120,3 +121,22 @@ def test_lanes_that_want_the_same_documents_place_each_once(documents, ids_of):
     n_ids = len(ids_of("red fox"))
     assert pieces.groupby("doc_id")["length"].sum().to_dict() == dict.fromkeys(texts, n_ids)
     assert (pieces.groupby("sequence_id")["length"].sum().iloc[:-1] == 100).all()
+
+
+def test_long_seeds_go_out_in_bounded_requests_and_find_the_same(documents, monkeypatch):
+    texts = {i: " ".join(f"w{(7 * i + n) % 300}" for n in range(100)) for i in range(60)}
+    broadcast, sent = SparkContext.broadcast, []
+
+    def measuring(context, value):
+        if isinstance(value, tuple):
+            sent.append(sum(len(terms) for _, terms, _ in value[0]))
+        return broadcast(context, value)
+
+    def pack(**settings):
+        pieces = pack_documents(documents(texts), tokenizer_path(), lane_bytes=1000, **settings)
+        return pieces.orderBy("doc_id", "start").collect()
+
+    at_once = pack()
+    monkeypatch.setattr(SparkContext, "broadcast", measuring)
+    assert pack(shard_bytes=1000) == at_once
+    assert sum(sent) > 10_000 and max(sent) <= 4000
