@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lendlens.functions.expressions import sql_array
 from lendlens.operators.encoding import Bounds, Encoding
 from lendlens.operators.learners import DecisionTree
 from lendlens.operators.models import TrainingSet, all_inputs
@@ -43,3 +45,26 @@ def test_partial_dependence_steps_through_original_units(rows, model):
         ("telling", 1, 140, 200, 0, 0.25),
         ("telling", 2, 190, 200, 1, 0.25),
     ]
+
+
+def test_a_variant_scores_like_the_changed_row(spark):
+    rows = spark.range(120).selectExpr(
+        "id AS sk_id_curr",
+        "int(id % 5 = 0 OR id % 3 = 2) AS target",
+        "array(if(id % 5 = 0, NULL, id / 120), 7D, double(id % 3)) AS features",
+    )
+    first, _, last = all_inputs("abc")
+    model = TrainingSet(rows, [last, first]).fit(DecisionTree())
+    positions, values = [-1, 0, 0, 1, 2, 2], ["1D", "NULL", "0.5D", "NULL", "2D", "NULL"]
+    scored = model.score_variants(rows, positions, F.expr(f"{sql_array(values)}[variant]"))
+    for variant, (position, value) in enumerate(zip(positions, values)):
+        changed = F.expr(f"transform(features, (own, i) -> if(i = {position}, {value}, own))")
+        expected = model.score(rows.withColumn("features", changed))["sk_id_curr", "prob"]
+        own = scored.where(F.col("variant") == variant)["sk_id_curr", "prob"]
+        assert rows_of(own) == rows_of(expected)
+
+
+def test_grid_points_are_scored_without_rebuilding_the_features(rows, model, capsys):
+    encoding = Encoding([Bounds("unused", 0, 1), Bounds("telling", 0, 1)], [], [])
+    partial_dependence(model, rows, encoding, encoding.bounds).explain()
+    assert "lambdafunction" not in capsys.readouterr().out
