@@ -136,3 +136,12 @@ def test_a_malformed_number_or_a_differing_header_stops_the_load(spark, tmp_path
     (tmp_path / "2.csv").write_text(second_file)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path), {"a": "int", "b": "int"}).collect()
+
+
+@pytest.mark.usefixtures("any_task_size")
+def test_gzip_files_are_smaller_and_hold_the_same_rows(spark, table, tmp_path):
+    written = table(enumerate(AWKWARD * 20), "id int, text string")
+    write_csv(written.coalesce(2), str(tmp_path / "t"), gzip=True)
+    sizes = [file.stat().st_size for file in (tmp_path / "t").glob("part-*")]
+    assert min(sizes) > 1000 and sum(sizes) < 100_000
+    assert rows_of(read_csv(spark, str(tmp_path / "t"), dict(written.dtypes))) == rows_of(written)
