@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from lendlens.functions.expressions import all_of, quoted
 from lendlens.functions.reshape import union_all
 
+# Nearly every row is a group of its own, so a task holds about as many cells as it is dealt.
+CELLS_PER_TASK = 2_000_000
+
 
 def count_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: the table's rows against its distinct keys. Null is a key value like any other."""
@@ -21,13 +25,27 @@ def count_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
     return totals.withColumn("is_unique", F.col("n_rows") == F.col("n_keys"))
 
 
-def repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keys with several rows. ``n_versions`` is 1 if those are copies, more if they conflict."""
+def repeated_keys(
+    table: DataFrame, key: Sequence[str], cells_per_task: int = CELLS_PER_TASK
+) -> DataFrame:
+    """Keys with several rows. ``n_versions`` is 1 if those are copies, more if they conflict.
+
+    A larger table gets more tasks, not larger ones, and the versions of a key are spread over them.
+    """
+    columns = list(map(quoted, table.columns))
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(table.count() * len(columns) / cells_per_task), n_cores)
     return (
-        table.groupBy(*map(quoted, table.columns))
+        table.withColumn("_salt", F.pmod(F.xxhash64(*columns), F.lit(n_tasks)))
+        .repartition(n_tasks, *key, "_salt")
+        .groupBy(*columns, "_salt")
         .agg(F.count("*").alias("_copies"))
+        .groupBy(*key, "_salt")
+        .agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_versions"))
+        .drop("_salt")
+        .repartition(n_tasks, *key)
         .groupBy(*key)
-        .agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_versions"))
+        .agg(F.sum("_rows").alias("n_rows"), F.sum("_versions").alias("n_versions"))
         .where(F.col("n_rows") > 1)
     )
 
