@@ -1,15 +1,19 @@
+import weakref
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import SparkContext
 from tokenizers import Tokenizer
 
+from lendlens.llm import retrieval
 from lendlens.llm.corpus import identified_texts
 from lendlens.llm.kernels.bm25 import SCORE_UNIT, ShardIndex, term_bags
-from lendlens.llm.kernels.tokenizer import Encoder, tokenizer_path
+from lendlens.llm.kernels.tokenizer import Encoder, load_encoder, tokenizer_path
 from lendlens.llm.packing import _count_terms, pack_documents
 from lendlens.llm.queries import packed_pieces
 from tests.llm import brute_force
@@ -140,3 +144,21 @@ def test_long_seeds_go_out_in_bounded_requests_and_find_the_same(documents, monk
     monkeypatch.setattr(SparkContext, "broadcast", measuring)
     assert pack(shard_bytes=1000) == at_once
     assert sum(sent) > 10_000 and max(sent) <= 4000
+
+
+def test_a_search_task_frees_the_encoder_and_answers_in_small_batches(documents):
+    texts = {i: " ".join(f"w{(7 * i + n) % 2100}" for n in range(40 + i % 9)) for i in range(300)}
+    statistics, _ = _count_terms(identified_texts(documents(texts)))
+    terms, counts = zip(*term_bags([text.encode() for text in texts.values()]))
+    bags = {"terms": terms, "counts": counts, "term_bytes": list(map(len, terms))}
+    batch = pa.record_batch(dict.fromkeys(retrieval.HIT_COLUMNS, list(texts)) | bags)
+    request = [(i, terms[i], 3) for i in texts], retrieval._Unused([len(texts)])
+    shared = SimpleNamespace(value=request), SimpleNamespace(value=statistics)
+    encoder = weakref.ref(load_encoder(tokenizer_path()))
+    answers = list(retrieval._search(iter([batch]), *shared, shard_bytes=40_000))
+    assert encoder() is None and max(map(len, answers)) <= 128
+    score, rows = brute_force.bm25(texts), pa.Table.from_batches(answers).to_pylist()
+    assert [row["seed"] for row in rows] == list(texts)
+    for row in rows[::7]:
+        best = sorted(texts, key=lambda i: (-round(score(row["seed"], i), 6), i))[:3]
+        assert retrieval._as_hits(row["hits"])[:, 1].tolist() == best
