@@ -1,7 +1,7 @@
 import pytest
 
-from lendlens.operators.learners import DecisionTree
-from lendlens.operators.models import TrainingSet, all_inputs
+from lendlens.operators.learners import DecisionTree, RandomForest
+from lendlens.operators.models import RiskModel, TrainingSet, all_inputs
 from lendlens.operators.tuning import Tuner
 
 
@@ -25,3 +25,27 @@ def test_trees_that_differ_in_their_least_gain_come_from_one_fit(spark, monkeypa
     trials = Tuner(rows, rows, inputs).grid(tree, {"min_gain": gains})
     assert [trial.valid_auc for trial in trials] == pytest.approx(expected, abs=1e-12)
     assert len(set(expected)) > 2 and fitted == [tree]
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    return spark.range(500).selectExpr(
+        "id AS sk_id_curr",
+        "int(pmod(hash(id), 60) < id % 31 + id % 23) AS target",
+        "array(double(id % 31), double(id % 23)) AS features",
+    )
+
+
+def test_a_search_by_validation_auc_alone_scores_no_train_row(rows, monkeypatch):
+    setup = rows.where("sk_id_curr < 400"), rows.where("sk_id_curr >= 400"), all_inputs("ab")
+    search = RandomForest(n_trees=3), {"max_depth": [2]}
+    (whole,) = Tuner(*setup).grid(*search)
+    score, scored = RiskModel.score, []
+
+    def counting(model, batch, output):
+        scored.append(batch.count())
+        return score(model, batch, output)
+
+    monkeypatch.setattr(RiskModel, "score", counting)
+    (trial,) = Tuner(*setup, measure_train=False).grid(*search)
+    assert (trial.train_auc, trial.valid_auc, scored) == (None, whole.valid_auc, [100])
