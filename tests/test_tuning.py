@@ -1,8 +1,13 @@
+import threading
+
 import pytest
 
+from lendlens import concurrency
 from lendlens.operators.learners import DecisionTree, RandomForest
 from lendlens.operators.models import RiskModel, TrainingSet, all_inputs
+from lendlens.operators.selection import FeatureRanking
 from lendlens.operators.tuning import Tuner
+from lendlens.plans.experiment import Candidate, Experiment
 
 
 def test_trees_that_differ_in_their_least_gain_come_from_one_fit(spark, monkeypatch):
@@ -49,3 +54,31 @@ def test_a_search_by_validation_auc_alone_scores_no_train_row(rows, monkeypatch)
     monkeypatch.setattr(RiskModel, "score", counting)
     (trial,) = Tuner(*setup, measure_train=False).grid(*search)
     assert (trial.train_auc, trial.valid_auc, scored) == (None, whole.valid_auc, [100])
+
+
+@pytest.fixture
+def fitting_threads(monkeypatch) -> set[int]:
+    """The threads that fit models, in a session with memory for just one fit of the rows."""
+    fit, threads = TrainingSet.fit, set()
+
+    def recording(*arguments):
+        threads.add(threading.get_ident())
+        return fit(*arguments)
+
+    monkeypatch.setattr(TrainingSet, "fit", recording)
+    monkeypatch.setattr(concurrency, "_storage_bytes", lambda spark: 200_000)
+    return threads
+
+
+def test_fewer_actions_run_together_the_more_they_cache(spark):
+    sizes = 0, concurrency._storage_bytes(spark) // 7, 10**15
+    assert [concurrency.room_for(spark, size) for size in sizes] == [6, 2, 1]
+
+
+def test_candidates_take_turns_when_memory_holds_only_one(spark, rows, tmp_path, fitting_threads):
+    study = Experiment(spark, str(tmp_path))
+    split = "if(sk_id_curr < 400, 'train', if(sk_id_curr < 450, 'valid', 'test')) AS split_name"
+    study.rows = rows.selectExpr("*", split)
+    study.ranking = lambda: FeatureRanking(["a", "b"], [0.6, 0.4], n_complete=1)
+    candidates = [Candidate(f"depth_{n}", 2, DecisionTree(max_depth=n)) for n in (1, 2)]
+    assert len(study.compare(candidates).collect()) == 5 and len(fitting_threads) == 1
