@@ -3,7 +3,7 @@ import threading
 import pytest
 
 from lendlens import concurrency
-from lendlens.operators.learners import DecisionTree, RandomForest
+from lendlens.operators.learners import BoostedTrees, DecisionTree, RandomForest
 from lendlens.operators.models import RiskModel, TrainingSet, all_inputs
 from lendlens.operators.selection import FeatureRanking
 from lendlens.operators.tuning import Tuner
@@ -82,3 +82,9 @@ def test_candidates_take_turns_when_memory_holds_only_one(spark, rows, tmp_path,
     study.ranking = lambda: FeatureRanking(["a", "b"], [0.6, 0.4], n_complete=1)
     candidates = [Candidate(f"depth_{n}", 2, DecisionTree(max_depth=n)) for n in (1, 2)]
     assert len(study.compare(candidates).collect()) == 5 and len(fitting_threads) == 1
+
+
+def test_a_grids_fits_take_turns_when_memory_holds_only_one(rows, fitting_threads):
+    booster, grid = BoostedTrees(n_trees=2, max_depth=2), {"feature_share": (0.5, 1.0)}
+    trials = Tuner(rows, rows, all_inputs("ab")).grid(booster, grid)
+    assert min(trial.valid_auc for trial in trials) > 0.6 and len(fitting_threads) == 1
