@@ -68,6 +68,23 @@ def test_the_ranking_is_fitted_on_a_bounded_draw_that_the_caller_can_lift(spark)
     assert bounded.apply(rows, 1).count() == 600
 
 
+def test_the_ranking_reads_its_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(600, numPartitions=2).selectExpr(
+        "id AS sk_id_curr",
+        "int(id % 10 = 0) AS target",
+        "array(double(id % 10), if(id < 100, NULL, double(id % 7))) AS features",
+    )
+    ranking = FeatureRanking.fit(rows.mapInArrow(counting, DDL), "ab", DecisionTree(), 120)
+    assert (ranking.n_complete, ranking.importances, seen.value) == (120, [1, 0], 600)
+
+
 def test_a_draw_keeps_the_class_shares_and_every_class():
     assert proportional_sizes({0: 900, 1: 100}, 50) == {0: 45, 1: 5}
     assert proportional_sizes({0: 10**9, 1: 3}, 50) == {0: 49, 1: 1}
