@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from lendlens.functions.expressions import sql_array
 from lendlens.operators.encoding import Bounds, Encoding
 from lendlens.operators.learners import DecisionTree
-from lendlens.operators.models import TrainingSet, all_inputs
+from lendlens.operators.models import RiskModel, TrainingSet, all_inputs
 from lendlens.operators.perturbation import auc_drops, partial_dependence, with_donors
 from tests import brute_force
 from tests.comparison import rows_of
@@ -36,6 +36,33 @@ def test_the_drops_are_those_of_true_permutations(rows, model):
     assert unused == (2, "unused", 200, 1, 0, 0)
 
 
+def test_only_the_models_inputs_move_and_only_changed_rows_are_scored_again(spark, monkeypatch):
+    rows = spark.range(120).selectExpr(
+        "id AS sk_id_curr",
+        "int(id % 5 = 0 OR id % 3 = 2) AS target",
+        "array(if(id % 5 = 0, NULL, 1D), id / 120, double(id % 3)) AS features",
+    )
+    first, _, last = all_inputs("abc")
+    model = TrainingSet(rows, [last, first]).fit(DecisionTree())
+    losses, n_changed = {"a": [], "c": []}, 0
+    for _, shuffled in with_donors(rows, 5).toPandas().groupby("shuffle"):
+        own, donors = (np.array(list(shuffled[c]), float) for c in ("features", "donor"))
+        gap, dealt_gap = np.isnan(own[:, 0]), np.isnan(donors[:, 0])
+        n_changed += (gap != dealt_gap).sum() + (own[:, 2] != donors[:, 2]).sum()
+        for name, flagged in ("a", dealt_gap | (own[:, 2] == 2)), ("c", gap | (donors[:, 2] == 2)):
+            losses[name].append(1 - brute_force.auc(shuffled.target, flagged.astype(float)))
+    score, widths = RiskModel.score, []
+
+    def measuring(model, batch):
+        widths.extend(len(row.features) for row in batch.collect())
+        return score(model, batch)
+
+    monkeypatch.setattr(RiskModel, "score", measuring)
+    drops = dict(auc_drops(model, rows).select("feature", "mean_drop").collect())
+    assert drops == pytest.approx({name: np.mean(own) for name, own in losses.items()})
+    assert widths == [2] * (120 + n_changed)
+
+
 def test_partial_dependence_steps_through_original_units(rows, model):
     encoding = Encoding([Bounds("unused", 0, 1), Bounds("telling", 100, 200)], [], [])
     ranges = [Bounds("telling", 90, 190), Bounds("pruned", 0, 2), Bounds("empty", None, None)]
