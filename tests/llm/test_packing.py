@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark import SparkContext
 from tokenizers import Tokenizer
 
-from lendlens.llm import retrieval
+from lendlens.llm import packing, retrieval
 from lendlens.llm.corpus import identified_texts
 from lendlens.llm.kernels.bm25 import SCORE_UNIT, ShardIndex, term_bags
 from lendlens.llm.kernels.tokenizer import Encoder, load_encoder, tokenizer_path
@@ -146,6 +146,30 @@ def test_long_seeds_go_out_in_bounded_requests_and_find_the_same(documents, monk
     assert sum(sent) > 10_000 and max(sent) <= 4000
 
 
+def test_few_places_wait_as_tuples_and_no_hits_outlive_their_pass(documents, monkeypatch):
+    convert, search = packing.record_batch, retrieval.CorpusIndex.search
+    converted, answers, still_held = [], [], []
+
+    def counting(rows, schema):
+        converted.append(len(rows))
+        return convert(rows, schema)
+
+    def watching(index, depths):
+        still_held.append(sum(answer() is not None for answer in answers))
+        hits = search(index, depths)
+        answers.extend(map(weakref.ref, hits.values()))
+        return hits
+
+    monkeypatch.setattr(packing, "record_batch", counting)
+    monkeypatch.setattr(retrieval.CorpusIndex, "search", watching)
+    docs = documents(dict.fromkeys(range(3000), ""))
+    pieces = pack_documents(docs, tokenizer_path()).toPandas()
+    assert_gapless(pieces, 2048)
+    assert sorted(pieces.doc_id) == list(range(3000))
+    assert sum(converted) == 3000 and max(converted) <= 2048
+    assert len(still_held) > 1 and not any(still_held)
+
+
 def test_a_search_task_frees_the_encoder_and_answers_in_small_batches(documents):
     texts = {i: " ".join(f"w{(7 * i + n) % 2100}" for n in range(40 + i % 9)) for i in range(300)}
     statistics, _ = _count_terms(identified_texts(documents(texts)))
