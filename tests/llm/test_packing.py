@@ -1,3 +1,4 @@
+import gc
 import weakref
 import zlib
 from types import SimpleNamespace
@@ -186,3 +187,31 @@ def test_a_search_task_frees_the_encoder_and_answers_in_small_batches(documents)
     for row in rows[::7]:
         best = sorted(texts, key=lambda i: (-round(score(row["seed"], i), 6), i))[:3]
         assert retrieval._as_hits(row["hits"])[:, 1].tolist() == best
+
+
+def test_what_a_request_leaves_behind_is_freed_before_the_next(spark, documents, monkeypatch):
+    answer, cycles, objects, still_held = retrieval.CorpusIndex._answer, [], [], []
+    lang = spark.sparkContext._jvm.java.lang
+
+    class Cycle:
+        def __init__(self):
+            self.itself = self
+
+    def littering(index, depths):
+        still_held.extend(cycle() is not None for cycle in cycles)
+        still_held.extend(not reference.refersTo(None) for reference in objects)
+        hits, left = answer(index, depths), lang.Object()
+        cycles.append(weakref.ref(Cycle()))
+        objects.append(lang.ref.WeakReference(left))
+        spark.sparkContext._gateway._gateway_client.garbage_collect_object(left._target_id, False)
+        return hits
+
+    monkeypatch.setattr(retrieval.CorpusIndex, "_answer", littering)
+    monkeypatch.setattr(retrieval, "_BYTES_PER_RELEASE", 1, raising=False)
+    gc.disable()
+    try:
+        pieces = pack_documents(documents(dict.fromkeys(range(3), "red fox")), tokenizer_path(), 2)
+    finally:
+        gc.enable()
+    assert_gapless(pieces.toPandas(), 2)
+    assert still_held == [False, False]
